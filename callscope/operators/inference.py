@@ -134,7 +134,11 @@ def model_call(column: Column, backend: Backend, policy: CallPolicy = CallPolicy
     backend's are shipped with the plan (see ``ship_by_value``).
     """
     ship_by_value(__name__)
-    ship_by_value(type(backend).__module__)
+    modules = {type(backend).__module__}
+    fields = vars(backend) if hasattr(backend, "__dict__") else {}
+    modules |= {getattr(v, "__module__", None) for v in fields.values() if callable(v)}
+    for module in modules - {None}:
+        ship_by_value(module)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         fn = backend.open()
