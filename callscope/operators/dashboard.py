@@ -89,28 +89,28 @@ def detail_table(dash: DataFrame) -> DataFrame:
 def filter_options(dash: DataFrame) -> DataFrame:
     """Choices of the filters: distinct topics and sentiments with row counts, and the date range.
 
-    All three come from one pre-aggregation by (topic, sentiment, date), whose
-    exchange Spark reuses for each branch.
+    One pre-aggregation by (topic, sentiment, date) is unpivoted to (filter, option,
+    rows) and summed; the label options and the two date bounds both come from that
+    single result, so the detail rows are read and joined once.
     """
     combos = dash.groupBy("topic", "sentiment", "_ingested_date").agg(F.count("*").alias("n"))
-
-    def labels(column: str) -> DataFrame:
-        return (combos.filter(F.col(column).isNotNull()).groupBy(column)
-                .agg(F.sum("n").cast("long").alias("rows"))
-                .select(F.lit(column).alias("filter_name"), F.col(column).alias("option"), "rows"))
-
-    per_date = (combos.filter(F.col("_ingested_date").isNotNull()).groupBy("_ingested_date")
-                .agg(F.sum("n").cast("long").alias("rows")))
-    bounds = per_date.agg(F.min_by(F.struct("_ingested_date", "rows"), "_ingested_date").alias("lo"),
-                          F.max_by(F.struct("_ingested_date", "rows"), "_ingested_date").alias("hi"))
+    options = combos.select(F.inline(F.array(
+        F.struct(F.lit("topic").alias("filter_name"), F.col("topic").alias("option"), F.col("n")),
+        F.struct(F.lit("sentiment").alias("filter_name"), F.col("sentiment").alias("option"), F.col("n")),
+        F.struct(F.lit("date").alias("filter_name"),
+                 F.date_format(F.col("_ingested_date"), "yyyy-MM-dd").alias("option"), F.col("n")))))
+    tallied = (options.filter(F.col("option").isNotNull()).groupBy("filter_name", "option")
+               .agg(F.sum("n").cast("long").alias("rows")))
+    labels = tallied.filter(F.col("filter_name") != "date")
+    bounds = tallied.filter(F.col("filter_name") == "date").agg(
+        F.min_by(F.struct("option", "rows"), "option").alias("lo"),
+        F.max_by(F.struct("option", "rows"), "option").alias("hi"))
     dates = bounds.select(F.inline(F.array(
-        F.struct(F.lit("date_min").alias("filter_name"),
-                 F.date_format(F.col("lo._ingested_date"), "yyyy-MM-dd").alias("option"),
+        F.struct(F.lit("date_min").alias("filter_name"), F.col("lo.option").alias("option"),
                  F.col("lo.rows").alias("rows")),
-        F.struct(F.lit("date_max").alias("filter_name"),
-                 F.date_format(F.col("hi._ingested_date"), "yyyy-MM-dd").alias("option"),
+        F.struct(F.lit("date_max").alias("filter_name"), F.col("hi.option").alias("option"),
                  F.col("hi.rows").alias("rows"))))).filter(F.col("option").isNotNull())
-    return labels("topic").unionByName(labels("sentiment")).unionByName(dates)
+    return labels.unionByName(dates)
 
 
 DASH_DETAIL_SQL = WITH_DETAIL + r"""

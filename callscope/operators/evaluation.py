@@ -196,12 +196,16 @@ def judge_metrics(verdicts: DataFrame) -> DataFrame:
         F.count_if(F.col("passed").isNull()).alias("unreadable"))
 
 
-def new_run_rows(metrics: DataFrame, history: DataFrame, run_name: str, source: str,
+def next_run_id(history: DataFrame) -> int:
+    """A run id above every logged one (a small action over the history's run ids)."""
+    return int(history.agg(F.coalesce(F.max("run_id"), F.lit(0)) + F.lit(1)).first()[0])
+
+
+def new_run_rows(metrics: DataFrame, run_id: int, run_name: str, source: str,
                  clock: Column | None = None) -> DataFrame:
-    """History rows of a new run: one fresh run id (above every logged one) and one clock value."""
+    """History rows of a new run: one run id and one clock value for all its metrics."""
     clock = F.current_timestamp() if clock is None else clock
-    next_id = history.agg(F.coalesce(F.max("run_id"), F.lit(0)) + F.lit(1)).scalar()
-    return metrics.select(next_id.cast("long").alias("run_id"), F.lit(run_name).alias("run_name"),
+    return metrics.select(F.lit(run_id).cast("long").alias("run_id"), F.lit(run_name).alias("run_name"),
                           F.lit(source).alias("source_table"), "metric",
                           F.col("value").cast("double").alias("value"),
                           F.col("n_scored").cast("long").alias("n_scored"),

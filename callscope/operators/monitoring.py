@@ -186,7 +186,11 @@ QUALITY_RULES = ("null_text", "invalid_sentiment", "invalid_topic", "no_entities
 
 
 def quality_violations(detail: DataFrame) -> DataFrame:
-    """Detail rows breaking each data-quality rule, and their share of all rows."""
+    """Detail rows breaking each data-quality rule, and their share of all rows.
+
+    One pass: a per-path aggregation (partial, so a hot path is combined before
+    the shuffle) counts copies and rule hits, then one global sum gives every rule.
+    """
     all_null = F.lit(True)
     for label in ENTITY_LABELS:
         all_null = all_null & F.col(f"entities_{label}").isNull()
@@ -199,16 +203,17 @@ def quality_violations(detail: DataFrame) -> DataFrame:
         "clock_skew": (F.col("_transcribed_at") < F.col("_ingested_at"))
                       | (F.col("_analyzed_at") < F.col("_transcribed_at")),
     }
-    counts = detail.agg(*[F.count_if(rule).alias(name) for name, rule in row_rules.items()])
-    per_rule = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.col(name).alias("violations")) for name in row_rules])))
-    duplicated = (detail.groupBy("path").agg(F.count("*").alias("copies"))
-                  .filter(F.col("copies") > 1)
-                  .agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("violations"))
-                  .select(F.lit("duplicate_path").alias("rule"), "violations"))
-    total = detail.agg(F.count("*")).scalar()
-    return (per_rule.unionByName(duplicated)
-            .withColumn("share", F.try_divide(F.col("violations"), total).cast("double")))
+    per_path = detail.groupBy("path").agg(
+        F.count("*").alias("copies"), *[F.count_if(rule).alias(name) for name, rule in row_rules.items()])
+    totals = per_path.agg(
+        F.sum("copies").alias("_total"),
+        F.sum(F.when(F.col("copies") > 1, F.col("copies"))).alias("duplicate_path"),
+        *[F.sum(name).alias(name) for name in row_rules])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"),
+                 F.coalesce(F.col(rule), F.lit(0)).cast("long").alias("violations"),
+                 F.try_divide(F.coalesce(F.col(rule), F.lit(0)), F.col("_total")).cast("double").alias("share"))
+        for rule in QUALITY_RULES])))
 
 
 def _sql_failed(status: str = "status_code") -> str:

@@ -17,9 +17,14 @@ def total_transcriptions(detail: DataFrame) -> DataFrame:
 
 
 def sentiment_distribution(detail: DataFrame) -> DataFrame:
-    """Rows per stored sentiment and their share of all rows."""
-    total = detail.agg(F.count("*")).scalar()
-    return (detail.groupBy("sentiment").agg(F.count("*").alias("transcriptions"))
+    """Rows per stored sentiment and their share of all rows.
+
+    The total is summed from the grouped rows in a scalar subquery, which reuses
+    the grouping's shuffle instead of scanning the detail rows again.
+    """
+    grouped = detail.groupBy("sentiment").agg(F.count("*").alias("transcriptions"))
+    total = grouped.agg(F.sum("transcriptions")).scalar()
+    return (grouped
             .select("sentiment", "transcriptions",
                     (F.col("transcriptions") / total).cast("double").alias("share"))
             .orderBy(F.desc("transcriptions"), F.col("sentiment").asc_nulls_first()))

@@ -92,10 +92,9 @@ def append_eval_run(spark: SparkSession, metrics: DataFrame, history_root: str,
         history = stored if history is None else history.unionByName(stored)
     if history is None:
         history = spark.createDataFrame([], EVAL_HISTORY)
-    rows = ev.new_run_rows(metrics, history, run_name, source, clock)
-    run_id = rows.select("run_id").first()
-    rows.write.mode("append").parquet(target)
-    run_id = run_id[0] if run_id else None
+    run_id = ev.next_run_id(history)
+    # The metrics (and any judge calls behind them) are evaluated once, by this write.
+    ev.new_run_rows(metrics, run_id, run_name, source, clock).write.mode("append").parquet(target)
     return read_table(spark, history_root, "eval_history").filter(F.col("run_id") == F.lit(run_id))
 
 

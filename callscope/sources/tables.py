@@ -63,12 +63,28 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(path).select(*schema.fieldNames())
 
 
+def cluster_by_range(df: DataFrame, partition_by: str, *keys: str) -> DataFrame:
+    """Range-partition rows by the table's partition column, then ``keys``.
+
+    Each task then holds a contiguous key range and writes few files, and a date
+    holding many rows is split over several tasks.  Range partitioning samples its
+    input first, so it belongs before any model call, never after one.
+    """
+    return df.repartitionByRange(partition_by, *keys)
+
+
 def write_table(df: DataFrame, root: str, name: str, partition_by: str | None = None,
                 sort_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write a batch table (default: replace it), optionally partitioned and sorted for skipping."""
+    """Write a batch table (default: replace it), optionally partitioned and sorted for skipping.
+
+    Partitioned writes are range-clustered on the partition column and sort keys
+    first, so each output folder gets few, sorted files.
+    """
     path = table_path(root, name)
+    if partition_by:
+        df = cluster_by_range(df, partition_by, *(sort_by or []))
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        df = df.sortWithinPartitions(*([partition_by] if partition_by else []), *sort_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -86,3 +86,33 @@ def test_judge_scores_every_record(spark, sf001):
             assert r.passed == (r.rationale.strip().lower() == r.rationale)
     metrics = ev.judge_metrics(verdicts).first()
     assert metrics.n_scored + metrics.unreadable == len(rows)
+
+
+class _FileCountingJudge:
+    """Judge that records every request as a file, to count calls."""
+
+    def __init__(self, folder):
+        self.name = "counting-judge"
+        self.folder = folder
+
+    def open(self):
+        import os
+        import uuid
+
+        def call(prompts):
+            for _ in prompts:
+                open(os.path.join(self.folder, uuid.uuid4().hex), "w").close()
+            return [('{"verdict": "pass", "rationale": "ok"}', None) for _ in prompts]
+        return call
+
+
+def test_evaluation_calls_each_judge_once_per_record(spark, sf0001):
+    import os
+    calls = tempfile.mkdtemp(prefix="judge-calls-")
+    out = tempfile.mkdtemp(prefix="eval-")
+    compared = pipeline.evaluate_enrichments(spark, sf0001, _FileCountingJudge(calls), out_root=out)
+    records = sum(ev.eval_records(read_table(spark, sf0001, s)).count() for s in ("nlp_task", "nlp_prompt"))
+    assert len(os.listdir(calls)) == 3 * records
+    metrics = {r.metric: r for r in compared.collect()}
+    assert set(metrics) == set(ev.RULE_METRICS) | set(ev.JUDGES)
+    assert metrics["summary_quality"].nlp_task == 1.0
