@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callscope.operators import enrich, evaluation as ev, gold, ingest
 from callscope.operators.inference import Backend, CallPolicy
-from callscope.schemas import EVAL_HISTORY, TABLES, check_source
+from callscope.schemas import EVAL_HISTORY, check_source
 from callscope.sources.landing import landing_stream
 from callscope.sources.tables import (path_exists, read_table, stream_table, table_path, work_root,
                                       write_table)
@@ -170,18 +170,20 @@ def ingest_landing_folder(spark: SparkSession, folder: str, out_root: str,
 
 
 def transcribe_stage(spark: SparkSession, out_root: str, backend: Backend,
-                     policy: CallPolicy = CallPolicy()) -> DataFrame:
-    """Transcribe new bronze rows under ``out_root``; write results, transcripts and the log."""
+                     policy: CallPolicy = CallPolicy(), base64_payload: bool = False) -> DataFrame:
+    """Transcribe new bronze rows under ``out_root``: store the call results, then the transcripts."""
     settings = _settings(out_root)
     bronze = stream_table(spark, out_root, "bronze_audio_files_raw")
-    stages.run(stages.start_transcription(bronze, out_root, settings, backend, policy))
+    stages.run(stages.start_transcription(bronze, out_root, settings, backend, policy, base64_payload))
+    results = stream_table(spark, out_root, stages.TRANSCRIPTION_RESULTS, schema=stages.RESULTS_SCHEMA)
+    stages.run(stages.start_transcripts(results, out_root, settings))
+    return read_table(spark, out_root, "transcripts")
 
-    def results() -> DataFrame:
-        return stream_table(spark, out_root, stages.TRANSCRIPTION_RESULTS, schema=stages.RESULTS_SCHEMA)
 
-    stages.run(stages.start_transcripts(results(), out_root, settings))
-    stages.run(stages.start_inference_log(results(), out_root, settings))
-    return read_table(spark, out_root, "transcripts")
+def speech_log(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every speech request attempt with its status and error, from the stored call results."""
+    return stages.log_from_results(
+        read_table(spark, out_root, stages.TRANSCRIPTION_RESULTS, stages.RESULTS_SCHEMA))
 
 
 def transcribe_audio(spark: SparkSession, root: str, backend: Backend, out_root: str | None = None,
@@ -228,14 +230,13 @@ def incremental_run(spark: SparkSession, root: str, speech_backend: Backend, cha
                                               settings, chat_backend, policy))
     gold_counts = refresh_gold(spark, out_root, out_root, gold_source)
     evaluate(spark, out_root, out_root, judge_backend, n=eval_sample_size)
-    silver = ["bronze_audio_files_raw", "transcripts", stages.INFERENCE_LOG, "nlp_task", "nlp_prompt",
-              "eval_history"]
-    schemas = {stages.INFERENCE_LOG: stages.INFERENCE_LOG_SCHEMA}
+    tables = {name: read_table(spark, out_root, name) for name in
+              ("bronze_audio_files_raw", "transcripts", "nlp_task", "nlp_prompt", "eval_history")}
+    tables["speech_log"] = speech_log(spark, out_root)
     out = gold_counts
-    for name in silver:
-        counted = (read_table(spark, out_root, name, schemas.get(name, TABLES.get(name)))
-                   .agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-        out = out.unionByName(counted)
+    for name, table in tables.items():
+        out = out.unionByName(table.agg(F.count("*").alias("row_count"))
+                              .select(F.lit(name).alias("table_name"), "row_count"))
     return out
 
 

@@ -53,3 +53,22 @@ def test_search_matches_brute_force(spark):
     ranked = sorted(((s, p) for p, s in scores.items() if s > 0), key=lambda x: (-x[0], x[1]))
     assert got == [(i + 1, p, s) for i, (s, p) in enumerate(ranked)]
     assert ("/a", 0) not in [(p, s) for _, p, s in got]
+
+
+def test_approximate_latency_ranks_within_one_percent(spark, sf001):
+    from callscope.plans import reports
+    from callscope.sources.tables import read_table
+    approx = reports.latency_percentiles_approx(spark, sf001).collect()
+    calls = read_table(spark, sf001, "model_calls").filter(F.col("latency_ms").isNotNull())
+    groups = {}
+    for r in calls.select("endpoint", "task", "latency_ms").collect():
+        groups.setdefault((r.endpoint, r.task), []).append(r.latency_ms)
+    assert len(approx) == len(groups)
+    for row in approx:
+        values = sorted(groups[(row.endpoint, row.task)])
+        n = len(values)
+        assert row.requests == n and row.max_ms == values[-1]
+        for q, got in ((0.5, row.p50_ms), (0.9, row.p90_ms), (0.99, row.p99_ms)):
+            ranks = [i for i, v in enumerate(values) if v == got]
+            assert ranks, (row, q)
+            assert min(abs(r - q * n) for r in ranks) <= max(1.0, 0.01 * n)

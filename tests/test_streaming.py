@@ -84,7 +84,7 @@ def test_transcription_stage(spark, sf0001):
     assert "content" not in transcripts.columns
     again = pipeline.transcribe_audio(spark, sf0001, SPEECH, out_root=out)
     assert again.count() == transcripts.count()
-    log = read_table(spark, out, "inference_log", pipeline.stages.INFERENCE_LOG_SCHEMA)
+    log = pipeline.speech_log(spark, out)
     assert log.count() == transcripts.count()
     assert log.filter(F.col("status") != "ok").count() == 0
 
