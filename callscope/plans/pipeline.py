@@ -54,7 +54,9 @@ def refresh_gold(spark: SparkSession, silver_root: str, out_root: str,
     write_table(detail, out_root, GOLD_TABLES[0], partition_by="_ingested_date",
                 sort_by=["topic", "sentiment"])
     stored = read_table(spark, out_root, GOLD_TABLES[0])
-    write_table(gold.daily_stats(stored), out_root, GOLD_TABLES[1], partition_by="_ingested_date")
+    # The daily table has one row per date and label pair, so one task per date suffices.
+    daily = gold.daily_stats(stored).repartition("_ingested_date")
+    daily.write.mode("overwrite").partitionBy("_ingested_date").parquet(table_path(out_root, GOLD_TABLES[1]))
     write_table(gold.sentiment_by_topic(stored).coalesce(1), out_root, GOLD_TABLES[2])
     counts = [read_table(spark, out_root, name).agg(F.count("*").alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in GOLD_TABLES]
