@@ -117,3 +117,14 @@ def test_refresh_gold_counts(spark, sf0001):
     assert counts["gold_audio_sentiment_by_topic"] == reports.build_sentiment_by_topic(spark, sf0001).count()
     stored = read_table(spark, out, "gold_audio_sentiment_analysis")
     assert stored.columns == reports.detail(spark, sf0001).columns
+
+
+def test_base64_payload_has_no_line_breaks(spark):
+    import base64
+
+    from callscope.streaming.stages import speech_payload
+    blob = bytes(range(256)) * 40
+    df = spark.createDataFrame([(blob,)], "content binary")
+    text = df.select(speech_payload(F.col("content"), base64_payload=True)).first()[0]
+    assert "\n" not in text and "\r" not in text
+    assert base64.b64decode(text) == blob
