@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from callscope.functions import baselines as bl
 from callscope.functions import text as tx
 from callscope.functions.entities import parse_entities
-from callscope.operators.inference import Backend, CallPolicy, model_call, prompt_text
+from callscope.operators.inference import Backend, CallPolicy, model_call, prompt_calls, prompt_text
 from callscope.schemas import ENTITY_LABELS, TASK_MODEL_NAME, TOPICS
 
 TRANSCRIPT_COLUMNS = ("path", "file_name", "file_extension", "transcription_text", "_ingested_date",
@@ -110,15 +110,13 @@ def enrich_prompts(transcripts: DataFrame, backend: Backend, policy: CallPolicy
                    clock: Column | None = None, model_name: str | None = None) -> DataFrame:
     """The prompt-path table: five requests per non-blank transcript, replies stored unvalidated.
 
-    The five calls sit in one projection, so Spark evaluates them in a single
-    Python pass over each Arrow batch.
+    The text is shipped to Python once per row and the five prompts are sent to
+    the backend together (``prompt_calls``).
     """
     clock = F.current_timestamp() if clock is None else clock
-    text = F.col("transcription_text")
-    calls = [model_call(prompt_text(PROMPTS[c], text), backend, policy).alias(f"_{c}")
-             for c in OUTPUT_COLUMNS]
-    called = nonblank_transcripts(transcripts).select(*TRANSCRIPT_COLUMNS, *calls)
-    outputs = {c: F.col(f"_{c}.reply") for c in OUTPUT_COLUMNS}
+    calls = prompt_calls(F.col("transcription_text"), [PROMPTS[c] for c in OUTPUT_COLUMNS], backend, policy)
+    called = nonblank_transcripts(transcripts).select(*TRANSCRIPT_COLUMNS, calls.alias("_calls"))
+    outputs = {c: F.col("_calls")[i].getField("reply") for i, c in enumerate(OUTPUT_COLUMNS)}
     outputs["entities"] = parse_entities(outputs["entities"])
     return called.select(*TRANSCRIPT_COLUMNS, *[outputs[c].alias(c) for c in OUTPUT_COLUMNS],
                          clock.alias("_analyzed_at"),

@@ -134,10 +134,7 @@ def model_call(column: Column, backend: Backend, policy: CallPolicy = CallPolicy
     backend's are shipped with the plan (see ``ship_by_value``).
     """
     ship_by_value(__name__)
-    modules = {type(backend).__module__}
-    fields = vars(backend) if hasattr(backend, "__dict__") else {}
-    modules |= {getattr(v, "__module__", None) for v in fields.values() if callable(v)}
-    for module in modules - {None}:
+    for module in _backend_modules(backend):
         ship_by_value(module)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -167,6 +164,44 @@ def model_call(column: Column, backend: Backend, policy: CallPolicy = CallPolicy
     return udf(column)
 
 
+def prompt_calls(text: Column, instructions: Sequence[str], backend: Backend,
+                 policy: CallPolicy = CallPolicy()) -> Column:
+    """One request per instruction for each text, as an array of call results in instruction order.
+
+    The text crosses to Python once; the prompts (instruction, blank line, text) are
+    built in the worker, and all prompts of an Arrow batch go to the backend together.
+    A NULL text gives results with NULL replies and no request.
+    """
+    ship_by_value(__name__)
+    for module in _backend_modules(backend):
+        ship_by_value(module)
+    heads = [instruction + "\n\n" for instruction in instructions]
+    width = len(heads)
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        fn = backend.open()
+        for series in batches:
+            texts = series.tolist()
+            prompts = [None if t is None else head + t for t in texts for head in heads]
+            results = []
+            for i in range(0, len(prompts), policy.batch_size):
+                results.extend(_call_batch(fn, prompts[i:i + policy.batch_size], policy))
+            for r in results:
+                if r["requested_at"] is not None:
+                    r["requested_at"] = r["requested_at"].to_pydatetime()
+            yield pd.Series([results[i * width:(i + 1) * width] for i in range(len(texts))])
+
+    udf = F.pandas_udf(run, T.ArrayType(CALL_RESULT)).asNondeterministic()
+    return udf(text)
+
+
+def _backend_modules(backend: Backend) -> set[str]:
+    modules = {type(backend).__module__}
+    fields = vars(backend) if hasattr(backend, "__dict__") else {}
+    modules |= {getattr(v, "__module__", None) for v in fields.values() if callable(v)}
+    return modules - {None}
+
+
 def prompt_text(instruction: str, text: Column) -> Column:
     """A single-turn prompt: the instruction, a blank line, then the text unchanged."""
     return F.concat(F.lit(instruction + "\n\n"), text)
