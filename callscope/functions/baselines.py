@@ -105,9 +105,9 @@ def task_summary(text: Column, max_words: int = 30) -> Column:
 _NAME = "\\p{Lu}[\\p{L}'-]+"
 ENTITY_PATTERNS: dict[str, str] = {
     "person": f"\\b({_NAME} {_NAME}) of \\p{{Lu}}",
-    "organization": (f"\\b((?:{_NAME} )*{_NAME} (?:Ltd|LLP|LLC|Inc|Bank|Insurance|Credit Union|"
-                     f"Logistics|Group|Partners|Health|Clinic|Legal|Telecom|Energy))\\b"),
-    "location": f"\\bfrom ({_NAME}(?: {_NAME})*)[.,]",
+    "organization": (f"\\b((?:{_NAME} (?:& )?)*{_NAME} (?:Ltd|LLP|LLC|Inc|Bank|Insurance|Credit Union|"
+                     f"Logistics|Group|Partners|Health|Clinic|Legal|Telecom|Energy|Co))\\b"),
+    "location": f"\\b(?:called|calling|ringing|based|located|living) (?:from|in) ({_NAME}(?: {_NAME})*)",
     "date": ("\\b((?:January|February|March|April|May|June|July|August|September|October|"
              "November|December) \\d{1,2}, \\d{4}|\\d{4}-\\d{2}-\\d{2})\\b"),
     "amount": "(\\$\\d[\\d,]*(?:\\.\\d+)?|\\b\\d[\\d,]*(?:\\.\\d+)? (?:dollars|euros|USD|EUR)\\b)",
