@@ -6,9 +6,10 @@ import time
 
 from pyspark.sql import functions as F
 
-from callscope.operators import enrich, ingest
+from callscope.operators import enrich, ingest, monitoring
 from callscope.operators.inference import FunctionBackend
 from callscope.plans import pipeline
+from callscope.schemas import MODEL_CALLS
 from callscope.sources.tables import read_table, table_path
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -85,8 +86,11 @@ def test_transcription_stage(spark, sf0001):
     again = pipeline.transcribe_audio(spark, sf0001, SPEECH, out_root=out)
     assert again.count() == transcripts.count()
     log = pipeline.speech_log(spark, out)
+    assert log.columns == MODEL_CALLS.fieldNames()
     assert log.count() == transcripts.count()
-    assert log.filter(F.col("status") != "ok").count() == 0
+    assert log.filter(F.col("status_code") != 200).count() == 0
+    usage = monitoring.inference_usage(log).agg(F.sum("requests"), F.sum("failures")).first()
+    assert tuple(usage) == (transcripts.count(), 0)
 
 
 def test_task_stream_equals_batch(spark, sf001):
@@ -128,3 +132,26 @@ def test_base64_payload_has_no_line_breaks(spark):
     text = df.select(speech_payload(F.col("content"), base64_payload=True)).first()[0]
     assert "\n" not in text and "\r" not in text
     assert base64.b64decode(text) == blob
+
+
+def test_failed_speech_calls_are_logged_and_kept(spark, sf0001):
+    from callscope.operators.inference import CallPolicy
+
+    def flaky():
+        def transcribe(blob):
+            if len(blob) % 3 == 0:
+                raise TimeoutError("speech endpoint timed out")
+            return "ok"
+        return transcribe
+
+    out = _fresh("run-")
+    policy = CallPolicy(max_retries=1, backoff_seconds=0.0, capture_errors=True)
+    transcripts = pipeline.transcribe_audio(spark, sf0001, FunctionBackend("flaky", flaky), out, policy)
+    failed = transcripts.filter(F.col("transcription_text").isNull()).count()
+    assert failed == transcripts.filter(F.col("file_size_bytes") % 3 == 0).count() > 0
+    log = pipeline.speech_log(spark, out)
+    assert log.filter(F.col("status_code").isNull()).count() == 2 * failed
+    assert log.filter(F.col("retry_of").isNotNull()).count() == failed
+    assert log.select("call_id").distinct().count() == log.count()
+    errors = {r.status_code: r.calls for r in monitoring.transcription_errors(log).collect()}
+    assert errors[None] == 2 * failed
