@@ -77,12 +77,13 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: str | None =
                 sort_by: list[str] | None = None, mode: str = "overwrite") -> str:
     """Write a batch table (default: replace it), optionally partitioned and sorted for skipping.
 
-    Partitioned writes are range-clustered on the partition column and sort keys
-    first, so each output folder gets few, sorted files.
+    Partitioned writes are rebalanced on the partition column first: adaptive
+    execution splits a partition value holding many rows and merges small ones, so
+    each output folder gets files of a sensible size, without sampling the input.
     """
     path = table_path(root, name)
     if partition_by:
-        df = cluster_by_range(df, partition_by, *(sort_by or []))
+        df = df.hint("rebalance", partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*([partition_by] if partition_by else []), *sort_by)
     writer = df.write.mode(mode)
