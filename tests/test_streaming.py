@@ -155,3 +155,43 @@ def test_failed_speech_calls_are_logged_and_kept(spark, sf0001):
     assert log.select("call_id").distinct().count() == log.count()
     errors = {r.status_code: r.calls for r in monitoring.transcription_errors(log).collect()}
     assert errors[None] == 2 * failed
+
+
+def test_failed_run_resumes_without_duplicates(spark, sf0001):
+    import pytest
+
+    from callscope.operators.inference import CallPolicy
+
+    def broken():
+        def transcribe(blob):
+            if len(blob) % 5 == 0:
+                raise ConnectionError("speech endpoint unreachable")
+            return "ok"
+        return transcribe
+
+    out = _fresh("run-")
+    policy = CallPolicy(max_retries=0, backoff_seconds=0.0)
+    with pytest.raises(Exception):
+        pipeline.transcribe_audio(spark, sf0001, FunctionBackend("broken", broken), out, policy)
+    resumed = pipeline.transcribe_audio(spark, sf0001, SPEECH, out, policy)
+    bronze = read_table(spark, out, "bronze_audio_files_raw")
+    kept = bronze.filter(F.col("file_size_bytes") > 0).filter(
+        F.lower(F.substring_index("path", ".", -1)).isin("wav", "mp3", "flac", "m4a", "ogg", "mp4"))
+    assert resumed.count() == kept.count()
+    assert resumed.groupBy("path").count().filter("count > 1").count() == 0
+    assert resumed.filter(F.col("transcription_text") == "ok").count() == 0
+
+
+def _upper_chat():
+    return lambda prompt: prompt.partition("\n\n")[2][:40].upper()
+
+
+def test_prompt_stream_equals_batch_and_schemas_agree(spark, sf0001):
+    chat = FunctionBackend("upper-chat", _upper_chat)
+    out = _fresh("enrich-")
+    streamed = pipeline.enrich_prompt_path(spark, sf0001, chat, out)
+    batch = enrich.enrich_prompts(read_table(spark, sf0001, "transcripts"), chat)
+    assert_same_rows(spark_rows(streamed.drop("_analyzed_at")), spark_rows(batch.drop("_analyzed_at")))
+    task = enrich.enrich_tasks(read_table(spark, sf0001, "transcripts"))
+    assert streamed.schema.simpleString() == task.schema.simpleString()
+    assert pipeline.enrich_prompt_path(spark, sf0001, chat, out).count() == batch.count()
