@@ -1,6 +1,6 @@
 """Built-in task-path functions, written as Column expressions.
 
-These keep the output contract of the task path (label sets, struct shape,
+These keep the output shape of the task path (label sets, struct fields,
 one string per row) and run entirely in the JVM.  They are rule baselines,
 not language models: lexicon counts for sentiment and topic, the lead sentence
 as the summary, patterns for entities and a word glossary for translation.

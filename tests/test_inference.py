@@ -1,4 +1,4 @@
-"""The model-call operator: NULL pass-through, retries, capture, batch contract, call counts."""
+"""The model-call operator: NULL pass-through, retries, capture, batch size rule, call counts."""
 
 import os
 import tempfile

@@ -8,7 +8,7 @@ from callscope.schemas import ENTITY_LABELS, SENTIMENTS, TOPICS
 from callscope.sources.tables import read_table
 
 
-def test_outputs_keep_their_contract(spark, sf001):
+def test_outputs_keep_their_shape(spark, sf001):
     rows = enrich.enrich_tasks(read_table(spark, sf001, "transcripts")).collect()
     assert rows
     for r in rows:
