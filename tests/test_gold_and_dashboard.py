@@ -22,6 +22,7 @@ def test_daily_counts_sum_to_detail(spark, folder):
     assert sum(cells) == valid
 
 
+# Enrichment and transcript rows below are made up for the tests.
 def _row(path, text="a b", sentiment="Neutral", topic="Legal", day=dt.date(2026, 1, 5)):
     ts = dt.datetime(2026, 1, 5, 12, 0)
     return (path, path.rsplit("/", 1)[-1], "wav", text, day, ts, ts, sentiment, "s", None, topic, "t", ts,

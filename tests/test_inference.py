@@ -85,6 +85,7 @@ def test_prompt_path_five_requests_per_nonblank_row(spark):
     folder = tempfile.mkdtemp(prefix="calls-")
     import datetime as dt
     ts = dt.datetime(2026, 1, 1)
+    # Transcripts made up for the test, including blank ones.
     rows = [(f"/q/{i}.wav", f"{i}.wav", "wav", 1, ts, text, ts, ts, dt.date(2026, 1, 1))
             for i, text in enumerate(["hello there", "   ", None, "\n", "bye"])]
     transcripts = spark.createDataFrame(rows, TRANSCRIPTS)

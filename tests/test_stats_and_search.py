@@ -33,6 +33,7 @@ def test_query_terms():
 def test_search_matches_brute_force(spark):
     import datetime as dt
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    # Transcript snippets made up for the test.
     rows = [("/a", "Invoice invoice billing", t0), ("/a", "nothing here", t1),
             ("/b", "The invoice, the BILLING; invoices", t0), ("/c", "café cafe", t0),
             ("/d", None, t1), ("/d", "billing", t0), ("/e", "zzz", t0),

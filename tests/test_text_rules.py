@@ -41,6 +41,7 @@ def test_python_strip_set(spark):
 
 
 def test_entity_replies(spark):
+    # Model replies made up for the test, well-formed and malformed.
     replies = ['{"person":["x"]}', '{"person":["x"]} and some prose', '  {"person":["x"]}',
                '{"person":"x","location":["y"]}', '{"amount":[120, 2.5]}', '```json\n{"person":["x"]}\n```',
                'Here: {"person":["x"]}', '{"Person":["x"]}', '[{"person":["x"]}]', "null", "", None]
@@ -55,6 +56,7 @@ def test_entity_replies(spark):
 
 
 def test_judge_replies(spark):
+    # Judge replies made up for the test.
     replies = ['{"verdict": "pass", "rationale": "ok"}', '{"verdict": "FAIL", "rationale": "no"} tail',
                '```json\n{"verdict": "pass"}\n```', '{"Verdict": "pass"}', '{"rationale": "none"}',
                "It passes.", '{"verdict": "maybe"}', None]
