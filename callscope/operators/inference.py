@@ -169,7 +169,7 @@ def prompt_calls(text: Column, instructions: Sequence[str], backend: Backend,
     """One request per instruction for each text, as an array of call results in instruction order.
 
     The text crosses to Python once; the prompts (instruction, blank line, text) are
-    built in the worker, and all prompts of an Arrow batch go to the backend together.
+    built in the worker, a few rows at a time, and sent to the backend together.
     A NULL text gives results with NULL replies and no request.
     """
     ship_by_value(__name__)
@@ -180,16 +180,19 @@ def prompt_calls(text: Column, instructions: Sequence[str], backend: Backend,
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fn = backend.open()
+        rows_per_call = max(1, policy.batch_size // width)
         for series in batches:
             texts = series.tolist()
-            prompts = [None if t is None else head + t for t in texts for head in heads]
-            results = []
-            for i in range(0, len(prompts), policy.batch_size):
-                results.extend(_call_batch(fn, prompts[i:i + policy.batch_size], policy))
-            for r in results:
-                if r["requested_at"] is not None:
-                    r["requested_at"] = r["requested_at"].to_pydatetime()
-            yield pd.Series([results[i * width:(i + 1) * width] for i in range(len(texts))])
+            out = []
+            for start in range(0, len(texts), rows_per_call):
+                chunk = texts[start:start + rows_per_call]
+                prompts = [None if t is None else head + t for t in chunk for head in heads]
+                results = _call_batch(fn, prompts, policy)
+                for r in results:
+                    if r["requested_at"] is not None:
+                        r["requested_at"] = r["requested_at"].to_pydatetime()
+                out.extend(results[i * width:(i + 1) * width] for i in range(len(chunk)))
+            yield pd.Series(out)
 
     udf = F.pandas_udf(run, T.ArrayType(CALL_RESULT)).asNondeterministic()
     return udf(text)
