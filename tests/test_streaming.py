@@ -195,3 +195,14 @@ def test_prompt_stream_equals_batch_and_schemas_agree(spark, sf0001):
     task = enrich.enrich_tasks(read_table(spark, sf0001, "transcripts"))
     assert streamed.schema.simpleString() == task.schema.simpleString()
     assert pipeline.enrich_prompt_path(spark, sf0001, chat, out).count() == batch.count()
+
+
+def test_unseen_paths_both_ways(spark):
+    from callscope.streaming.stages import unseen_paths
+    fresh = spark.createDataFrame([("/a", 1), ("/b", 2), ("/c", 3)], "path string, v int")
+    stored = spark.createDataFrame([("/b",), ("/x",), ("/y",)], "path string")
+    for limit in (0, 10):
+        kept = sorted(r.path for r in unseen_paths(fresh, fresh.select("path"), stored, limit).collect())
+        assert kept == ["/a", "/c"]
+    plan = unseen_paths(fresh, fresh.select("path"), stored, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
