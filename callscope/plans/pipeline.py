@@ -107,7 +107,8 @@ def eval_history_append(spark: SparkSession, root: str, run_name: str = "manual"
     """
     check_source(source)
     out_root = _out(spark, out_root, "eval")
-    prior = read_table(spark, root, "eval_history") if out_root != root else None
+    prior = (read_table(spark, root, "eval_history")
+             if out_root != root and path_exists(spark, table_path(root, "eval_history")) else None)
     metrics = ev.rule_quality_metrics(read_table(spark, root, source))
     return append_eval_run(spark, metrics, out_root, run_name, source, prior)
 
@@ -187,11 +188,14 @@ def speech_log(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def transcribe_audio(spark: SparkSession, root: str, backend: Backend, out_root: str | None = None,
-                     policy: CallPolicy = CallPolicy()) -> DataFrame:
-    """Ingest new files into bronze, then stream bronze through the speech backend into transcripts."""
+                     policy: CallPolicy = CallPolicy(), base64_payload: bool = False) -> DataFrame:
+    """Ingest new files into bronze, then stream bronze through the speech backend into transcripts.
+
+    ``base64_payload`` sends the audio as base64 text (without line breaks) instead of bytes.
+    """
     out_root = _out(spark, out_root, "transcribe")
     ingest_audio_bronze(spark, root, out_root)
-    return transcribe_stage(spark, out_root, backend, policy)
+    return transcribe_stage(spark, out_root, backend, policy, base64_payload)
 
 
 def enrich_task_path(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
