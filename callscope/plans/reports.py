@@ -25,18 +25,26 @@ from callscope.schemas import check_source
 from callscope.sources.tables import read_table
 
 
-def detail(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
-    """The 22-column detail rows of ``source`` (nlp_prompt or nlp_task)."""
+def detail(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+    """The 22-column detail rows of ``source`` (nlp_prompt or nlp_task).
+
+    With ``stored_gold`` the rows come from the detail table that a gold refresh
+    stored under ``root``, so dashboards at scale do not recompute the join.
+    """
+    if stored_gold:
+        return read_table(spark, root, "gold_audio_sentiment_analysis")
     check_source(source)
     return gold.gold_detail(read_table(spark, root, source), read_table(spark, root, "transcripts"))
 
 
-def _daily(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
+def _daily(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+    if stored_gold:
+        return read_table(spark, root, "gold_audio_daily_stats")
     return gold.daily_stats(detail(spark, root, source))
 
 
-def _dash(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
-    return dash.dash_detail(detail(spark, root, source))
+def _dash(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+    return dash.dash_detail(detail(spark, root, source, stored_gold))
 
 
 def _audio(spark: SparkSession, root: str) -> DataFrame:
@@ -61,21 +69,23 @@ def build_sentiment_by_topic(spark: SparkSession, root: str, source: str = "nlp_
 
 # Dashboard.
 
-def dash_detail(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
+def dash_detail(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
     """The dashboard's detail dataset."""
-    return _dash(spark, root, source)
+    return _dash(spark, root, source, stored_gold)
 
 
-def dash_daily(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
+def dash_daily(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
     """The dashboard's daily dataset."""
-    return dash.dash_daily(_daily(spark, root, source))
+    return dash.dash_daily(_daily(spark, root, source, stored_gold))
 
 
 def filtered_detail(spark: SparkSession, root: str, start_date: dt.date | str | None = None,
                     end_date: dt.date | str | None = None, topics: Sequence[str] | None = None,
-                    sentiments: Sequence[str] | None = None, source: str = "nlp_prompt") -> DataFrame:
+                    sentiments: Sequence[str] | None = None, source: str = "nlp_prompt",
+                    stored_gold: bool = False) -> DataFrame:
     """The detail dataset after the dashboard's date, topic and sentiment filters."""
-    return dash.filtered_detail(_dash(spark, root, source), start_date, end_date, topics, sentiments)
+    return dash.filtered_detail(_dash(spark, root, source, stored_gold), start_date, end_date, topics,
+                                sentiments)
 
 
 def kpi_total(spark: SparkSession, root: str, **filters) -> DataFrame:
@@ -93,14 +103,14 @@ def kpi_avg_words(spark: SparkSession, root: str, **filters) -> DataFrame:
     return dash.kpi_avg_words(filtered_detail(spark, root, **filters))
 
 
-def chart_topic_sentiment(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
+def chart_topic_sentiment(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
     """Bar-chart data: counts per topic and sentiment from the daily dataset."""
-    return dash.chart_topic_sentiment(dash.dash_daily(_daily(spark, root, source)))
+    return dash.chart_topic_sentiment(dash.dash_daily(_daily(spark, root, source, stored_gold)))
 
 
-def chart_daily_volume(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
+def chart_daily_volume(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
     """Daily volume in date order from the daily dataset."""
-    return dash.chart_daily_volume(dash.dash_daily(_daily(spark, root, source)))
+    return dash.chart_daily_volume(dash.dash_daily(_daily(spark, root, source, stored_gold)))
 
 
 def detail_table(spark: SparkSession, root: str, **filters) -> DataFrame:
@@ -108,60 +118,63 @@ def detail_table(spark: SparkSession, root: str, **filters) -> DataFrame:
     return dash.detail_table(filtered_detail(spark, root, **filters))
 
 
-def filter_options(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
+def filter_options(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
     """Choices offered by the dashboard filters."""
-    return dash.filter_options(_dash(spark, root, source))
+    return dash.filter_options(_dash(spark, root, source, stored_gold))
 
 
 # Analyst questions.
 
-def total_transcriptions(spark: SparkSession, root: str) -> DataFrame:
+def total_transcriptions(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """How many transcriptions have been processed in total?"""
-    return qs.total_transcriptions(detail(spark, root))
+    return qs.total_transcriptions(detail(spark, root, stored_gold=stored_gold))
 
 
-def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_distribution(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """Counts and shares per sentiment."""
-    return qs.sentiment_distribution(detail(spark, root))
+    return qs.sentiment_distribution(detail(spark, root, stored_gold=stored_gold))
 
 
-def topic_frequency(spark: SparkSession, root: str) -> DataFrame:
+def topic_frequency(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """Topics by how often they are discussed."""
-    return qs.topic_frequency(detail(spark, root))
+    return qs.topic_frequency(detail(spark, root, stored_gold=stored_gold))
 
 
-def negative_recordings(spark: SparkSession, root: str) -> DataFrame:
+def negative_recordings(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """All recordings labelled negative."""
-    return qs.negative_recordings(detail(spark, root))
+    return qs.negative_recordings(detail(spark, root, stored_gold=stored_gold))
 
 
-def avg_length_by_topic(spark: SparkSession, root: str) -> DataFrame:
+def avg_length_by_topic(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """Mean transcription length per topic."""
-    return qs.avg_length_by_topic(detail(spark, root))
+    return qs.avg_length_by_topic(detail(spark, root, stored_gold=stored_gold))
 
 
-def last_week_count(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+def last_week_count(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
+                    stored_gold: bool = False) -> DataFrame:
     """Recordings ingested in the previous Monday-to-Sunday week before ``as_of`` (default today, UTC)."""
-    return qs.last_week_count(detail(spark, root), as_of)
+    return qs.last_week_count(detail(spark, root, stored_gold=stored_gold), as_of)
 
 
-def neutral_share_by_topic(spark: SparkSession, root: str) -> DataFrame:
+def neutral_share_by_topic(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """Topics by their share of neutral sentiment."""
-    return qs.neutral_share_by_topic(detail(spark, root))
+    return qs.neutral_share_by_topic(detail(spark, root, stored_gold=stored_gold))
 
 
-def most_recent_calls(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def most_recent_calls(spark: SparkSession, root: str, k: int = 10, stored_gold: bool = False) -> DataFrame:
     """The k most recently transcribed recordings."""
-    return qs.most_recent_calls(detail(spark, root), k)
+    return qs.most_recent_calls(detail(spark, root, stored_gold=stored_gold), k)
 
 
-def unique_file_counts(spark: SparkSession, root: str) -> DataFrame:
+def unique_file_counts(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """Distinct files by name and by path."""
-    return qs.unique_file_counts(detail(spark, root))
+    return qs.unique_file_counts(detail(spark, root, stored_gold=stored_gold))
 
 
-def positive_vs_negative(spark: SparkSession, root: str) -> DataFrame:
+def positive_vs_negative(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """Positive against negative counts per topic."""
+    if stored_gold:
+        return qs.positive_vs_negative(read_table(spark, root, "gold_audio_sentiment_by_topic"))
     return qs.positive_vs_negative(gold.sentiment_by_topic(detail(spark, root)))
 
 
@@ -310,9 +323,9 @@ def processing_latency(spark: SparkSession, root: str, source: str = "nlp_prompt
     return mon.processing_latency(read_table(spark, root, check_source(source)))
 
 
-def quality_violations(spark: SparkSession, root: str) -> DataFrame:
+def quality_violations(spark: SparkSession, root: str, stored_gold: bool = False) -> DataFrame:
     """Detail rows breaking each data-quality rule."""
-    return mon.quality_violations(detail(spark, root))
+    return mon.quality_violations(detail(spark, root, stored_gold=stored_gold))
 
 
 def search_transcripts(spark: SparkSession, root: str, query: str = search.DEFAULT_QUERY,

@@ -95,3 +95,22 @@ def test_flagship_slice(spark, sf0001):
     assert pivot.columns == ["topic", "positive", "negative", "neutral", "mixed"]
     topics = [r.topic for r in pivot.collect()]
     assert topics == sorted(topics, key=lambda t: (t is not None, t or ""))
+
+
+def test_reports_over_stored_gold_match_recomputed(spark, sf001):
+    import tempfile
+
+    from callscope.plans import pipeline
+    from tests.oracle import assert_same_rows, spark_rows
+    out = tempfile.mkdtemp(prefix="gold-")
+    pipeline.refresh_gold_layer(spark, sf001, out_root=out).collect()
+    jobs = [reports.dash_detail, reports.dash_daily, reports.chart_topic_sentiment, reports.chart_daily_volume,
+            reports.filter_options, reports.kpi_avg_words, reports.detail_table, reports.total_transcriptions,
+            reports.sentiment_distribution, reports.topic_frequency, reports.negative_recordings,
+            reports.avg_length_by_topic, reports.neutral_share_by_topic, reports.most_recent_calls,
+            reports.unique_file_counts, reports.positive_vs_negative, reports.quality_violations]
+    for job in jobs:
+        stored = spark_rows(job(spark, out, stored_gold=True))
+        assert_same_rows(stored, spark_rows(job(spark, sf001)))
+    week = reports.last_week_count(spark, out, "2026-02-04", stored_gold=True).first()
+    assert week == reports.last_week_count(spark, sf001, "2026-02-04").first()
