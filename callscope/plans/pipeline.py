@@ -37,7 +37,9 @@ def backfill_bronze(spark: SparkSession, root: str, case_insensitive: bool = Fal
     """Load the whole landing listing into bronze in one batch, replacing the table."""
     out_root = _out(spark, out_root, "bronze")
     rows = ingest.backfill_bronze(read_table(spark, root, "audio_files"), case_insensitive)
-    write_table(rows, out_root, "bronze_audio_files_raw", partition_by="_ingested_date")
+    # Bronze rows carry the audio bytes, which the per-path deduplication has already
+    # shuffled once; they are written from there rather than shuffled again by date.
+    write_table(rows, out_root, "bronze_audio_files_raw", partition_by="_ingested_date", rebalance=False)
     return read_table(spark, out_root, "bronze_audio_files_raw")
 
 

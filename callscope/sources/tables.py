@@ -74,15 +74,16 @@ def cluster_by_range(df: DataFrame, partition_by: str, *keys: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: str | None = None,
-                sort_by: list[str] | None = None, mode: str = "overwrite") -> str:
+                sort_by: list[str] | None = None, mode: str = "overwrite", rebalance: bool = True) -> str:
     """Write a batch table (default: replace it), optionally partitioned and sorted for skipping.
 
     Partitioned writes are rebalanced on the partition column first: adaptive
     execution splits a partition value holding many rows and merges small ones, so
     each output folder gets files of a sensible size, without sampling the input.
+    ``rebalance=False`` skips that shuffle, for rows too heavy to move twice.
     """
     path = table_path(root, name)
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*([partition_by] if partition_by else []), *sort_by)
