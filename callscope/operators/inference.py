@@ -181,18 +181,25 @@ def prompt_calls(text: Column, instructions: Sequence[str], backend: Backend,
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fn = backend.open()
         rows_per_call = max(1, policy.batch_size // width)
-        for series in batches:
-            texts = series.tolist()
-            out = []
-            for start in range(0, len(texts), rows_per_call):
-                chunk = texts[start:start + rows_per_call]
-                prompts = [None if t is None else head + t for t in chunk for head in heads]
-                results = _call_batch(fn, prompts, policy)
-                for r in results:
-                    if r["requested_at"] is not None:
-                        r["requested_at"] = r["requested_at"].to_pydatetime()
-                out.extend(results[i * width:(i + 1) * width] for i in range(len(chunk)))
-            yield pd.Series(out)
+        pool = ThreadPoolExecutor(policy.concurrency) if policy.concurrency > 1 else None
+
+        def call_rows(chunk: list[str | None]) -> list[list[dict[str, Any]]]:
+            prompts = [None if t is None else head + t for t in chunk for head in heads]
+            results = _call_batch(fn, prompts, policy)
+            for r in results:
+                if r["requested_at"] is not None:
+                    r["requested_at"] = r["requested_at"].to_pydatetime()
+            return [results[i * width:(i + 1) * width] for i in range(len(chunk))]
+
+        try:
+            for series in batches:
+                texts = series.tolist()
+                chunks = [texts[i:i + rows_per_call] for i in range(0, len(texts), rows_per_call)]
+                parts = map(call_rows, chunks) if pool is None else pool.map(call_rows, chunks)
+                yield pd.Series([row for part in parts for row in part])
+        finally:
+            if pool is not None:
+                pool.shutdown()
 
     udf = F.pandas_udf(run, T.ArrayType(CALL_RESULT)).asNondeterministic()
     return udf(text)

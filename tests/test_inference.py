@@ -111,3 +111,15 @@ def test_function_backend_errors_are_per_input(spark):
     rows = {r.x: r.r for r in df.select("x", model_call(
         F.col("x"), backend, CallPolicy(max_retries=0, capture_errors=True)).alias("r")).collect()}
     assert rows["ok"].reply == "okok" and rows["bad"].error == "ValueError: cannot"
+
+
+def test_prompt_calls_with_concurrency(spark):
+    from callscope.operators.inference import prompt_calls
+    folder = tempfile.mkdtemp(prefix="calls-")
+    df = spark.createDataFrame([(f"t{i}",) for i in range(30)] + [(None,)], "t string").coalesce(1)
+    policy = CallPolicy(batch_size=4, concurrency=4)
+    out = df.select("t", prompt_calls(F.col("t"), ["A", "B"], CountingBackend(folder), policy).alias("r"))
+    rows = {r.t: [x.reply for x in r.r] for r in out.collect()}
+    assert rows["t7"] == ["A\n\nT7", "B\n\nT7"]
+    assert rows[None] == [None, None]
+    assert len(_requests(folder)) == 60
