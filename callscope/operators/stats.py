@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, group_col: str, value_col: str, quantiles: Sequence[float],
-                      accuracy: int = 100_000) -> DataFrame:
-    """Rows (group, q, n, value) with exact interpolated percentiles of non-NULL values."""
+                      accuracy: int = 100_000, broadcast_brackets: bool = True) -> DataFrame:
+    """Rows (group, q, n, value) with exact interpolated percentiles of non-NULL values.
+
+    The bracket table has one row per group and quantile and is broadcast to the
+    values, so no group's values meet in one task.  Pass ``broadcast_brackets=False``
+    when there are very many groups.
+    """
     margin = 4.0 / accuracy
     qs = list(quantiles)
     bounds = sorted({max(0.0, q - margin) for q in qs} | {min(1.0, q + margin) for q in qs})
@@ -43,7 +48,7 @@ def exact_percentiles(df: DataFrame, group_col: str, value_col: str, quantiles:
                  .otherwise(F.col("approx")[index[min(1.0, q + margin)]]).alias("high"))
         for q in qs])))
     inside = (F.col(value_col) >= F.col("low")) & (F.col(value_col) <= F.col("high"))
-    windows = (values.join(brackets, group_col)
+    windows = (values.join(F.broadcast(brackets) if broadcast_brackets else brackets, group_col)
                .groupBy(group_col, "q", "n", "lo_rank", "hi_rank")
                .agg(F.count_if(F.col(value_col) < F.col("low")).alias("below"),
                     F.sort_array(F.collect_list(F.when(inside, F.col(value_col)))).alias("window")))
