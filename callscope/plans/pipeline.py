@@ -220,16 +220,22 @@ def enrich_prompt_path(spark: SparkSession, root: str, backend: Backend, out_roo
 def incremental_run(spark: SparkSession, root: str, speech_backend: Backend, chat_backend: Backend,
                     judge_backend: Backend | None = None, out_root: str | None = None,
                     gold_source: str = "nlp_prompt", eval_sample_size: int | None = None,
-                    policy: CallPolicy = CallPolicy()) -> DataFrame:
+                    policy: CallPolicy = CallPolicy(), landing_folder: str | None = None,
+                    case_insensitive: bool = False) -> DataFrame:
     """One ordered run: new files to bronze, transcripts, both enrichments, gold and evaluation.
 
-    Returns one row per written table with its row count after the run.  Running
-    again with the same ``out_root`` and no new files adds no silver rows.
+    New files come from the ``audio_files`` listing under ``root``, or from
+    ``landing_folder`` when given.  Returns one row per written table with its row
+    count after the run.  Running again with the same ``out_root`` and no new files
+    adds no silver rows.
     """
     check_source(gold_source)
     out_root = _out(spark, out_root, "incremental")
     settings = _settings(out_root)
-    ingest_audio_bronze(spark, root, out_root)
+    if landing_folder is None:
+        ingest_audio_bronze(spark, root, out_root, case_insensitive)
+    else:
+        ingest_landing_folder(spark, landing_folder, out_root, case_insensitive)
     transcribe_stage(spark, out_root, speech_backend, policy)
     stages.run(stages.start_task_enrichment(stream_table(spark, out_root, "transcripts"), out_root, settings))
     stages.run(stages.start_prompt_enrichment(stream_table(spark, out_root, "transcripts"), out_root,
