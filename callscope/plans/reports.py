@@ -25,7 +25,8 @@ from callscope.schemas import check_source
 from callscope.sources.tables import read_table
 
 
-def detail(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+def detail(spark: SparkSession, root: str, source: str = "nlp_prompt",
+           stored_gold: bool = False) -> DataFrame:
     """The 22-column detail rows of ``source`` (nlp_prompt or nlp_task).
 
     With ``stored_gold`` the rows come from the detail table that a gold refresh
@@ -37,13 +38,15 @@ def detail(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_go
     return gold.gold_detail(read_table(spark, root, source), read_table(spark, root, "transcripts"))
 
 
-def _daily(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+def _daily(spark: SparkSession, root: str, source: str = "nlp_prompt",
+           stored_gold: bool = False) -> DataFrame:
     if stored_gold:
         return read_table(spark, root, "gold_audio_daily_stats")
     return gold.daily_stats(detail(spark, root, source))
 
 
-def _dash(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+def _dash(spark: SparkSession, root: str, source: str = "nlp_prompt",
+          stored_gold: bool = False) -> DataFrame:
     return dash.dash_detail(detail(spark, root, source, stored_gold))
 
 
@@ -69,12 +72,14 @@ def build_sentiment_by_topic(spark: SparkSession, root: str, source: str = "nlp_
 
 # Dashboard.
 
-def dash_detail(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+def dash_detail(spark: SparkSession, root: str, source: str = "nlp_prompt",
+                stored_gold: bool = False) -> DataFrame:
     """The dashboard's detail dataset."""
     return _dash(spark, root, source, stored_gold)
 
 
-def dash_daily(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+def dash_daily(spark: SparkSession, root: str, source: str = "nlp_prompt",
+               stored_gold: bool = False) -> DataFrame:
     """The dashboard's daily dataset."""
     return dash.dash_daily(_daily(spark, root, source, stored_gold))
 
@@ -103,12 +108,14 @@ def kpi_avg_words(spark: SparkSession, root: str, **filters) -> DataFrame:
     return dash.kpi_avg_words(filtered_detail(spark, root, **filters))
 
 
-def chart_topic_sentiment(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+def chart_topic_sentiment(spark: SparkSession, root: str, source: str = "nlp_prompt",
+                          stored_gold: bool = False) -> DataFrame:
     """Bar-chart data: counts per topic and sentiment from the daily dataset."""
     return dash.chart_topic_sentiment(dash.dash_daily(_daily(spark, root, source, stored_gold)))
 
 
-def chart_daily_volume(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+def chart_daily_volume(spark: SparkSession, root: str, source: str = "nlp_prompt",
+                       stored_gold: bool = False) -> DataFrame:
     """Daily volume in date order from the daily dataset."""
     return dash.chart_daily_volume(dash.dash_daily(_daily(spark, root, source, stored_gold)))
 
@@ -118,7 +125,8 @@ def detail_table(spark: SparkSession, root: str, **filters) -> DataFrame:
     return dash.detail_table(filtered_detail(spark, root, **filters))
 
 
-def filter_options(spark: SparkSession, root: str, source: str = "nlp_prompt", stored_gold: bool = False) -> DataFrame:
+def filter_options(spark: SparkSession, root: str, source: str = "nlp_prompt",
+                   stored_gold: bool = False) -> DataFrame:
     """Choices offered by the dashboard filters."""
     return dash.filter_options(_dash(spark, root, source, stored_gold))
 
