@@ -33,13 +33,18 @@ def _settings(out_root: str) -> stages.StreamSettings:
 # Batch loads and the gold layer.
 
 def backfill_bronze(spark: SparkSession, root: str, case_insensitive: bool = False,
-                    out_root: str | None = None) -> DataFrame:
-    """Load the whole landing listing into bronze in one batch, replacing the table."""
+                    out_root: str | None = None, cluster_by_date: bool = False) -> DataFrame:
+    """Load the whole landing listing into bronze in one batch, replacing the table.
+
+    Bronze rows carry the audio bytes, which the per-path deduplication already
+    shuffles once; by default they are written from there, so each task writes one
+    file per ingest date it holds.  ``cluster_by_date`` shuffles them once more by
+    date for fewer, larger files, which suits a one-off backfill of a long period.
+    """
     out_root = _out(spark, out_root, "bronze")
     rows = ingest.backfill_bronze(read_table(spark, root, "audio_files"), case_insensitive)
-    # Bronze rows carry the audio bytes, which the per-path deduplication has already
-    # shuffled once; they are written from there rather than shuffled again by date.
-    write_table(rows, out_root, "bronze_audio_files_raw", partition_by="_ingested_date", rebalance=False)
+    write_table(rows, out_root, "bronze_audio_files_raw", partition_by="_ingested_date",
+                rebalance=cluster_by_date)
     return read_table(spark, out_root, "bronze_audio_files_raw")
 
 

@@ -206,3 +206,14 @@ def test_unseen_paths_both_ways(spark):
         assert kept == ["/a", "/c"]
     plan = unseen_paths(fresh, fresh.select("path"), stored, 10)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_backfill_clustered_by_date_has_fewer_files(spark, sf001):
+    plain, clustered = _fresh("bronze-"), _fresh("bronze-")
+    a = pipeline.backfill_bronze(spark, sf001, out_root=plain)
+    b = pipeline.backfill_bronze(spark, sf001, out_root=clustered, cluster_by_date=True)
+    assert_same_rows(spark_rows(a), spark_rows(b))
+
+    def files(root):
+        return sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(root))
+    assert files(clustered) <= files(plain)
