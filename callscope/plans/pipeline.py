@@ -230,13 +230,14 @@ def incremental_run(spark: SparkSession, root: str, speech_backend: Backend, cha
     """One ordered run: new files to bronze, transcripts, both enrichments, gold and evaluation.
 
     New files come from the ``audio_files`` listing under ``root``, or from
-    ``landing_folder`` when given.  Returns one row per written table with its row
-    count after the run.  Running again with the same ``out_root`` and no new files
-    adds no silver rows.
+    ``landing_folder`` when given.  Returns one row per table with its row count
+    after the run and the rows this run added (gold tables are rebuilt, so theirs
+    is the change in size).  Running again with no new files adds no silver rows.
     """
     check_source(gold_source)
     out_root = _out(spark, out_root, "incremental")
     settings = _settings(out_root)
+    before = _stored_counts(spark, out_root)
     if landing_folder is None:
         ingest_audio_bronze(spark, root, out_root, case_insensitive)
     else:
@@ -245,16 +246,22 @@ def incremental_run(spark: SparkSession, root: str, speech_backend: Backend, cha
     stages.run(stages.start_task_enrichment(stream_table(spark, out_root, "transcripts"), out_root, settings))
     stages.run(stages.start_prompt_enrichment(stream_table(spark, out_root, "transcripts"), out_root,
                                               settings, chat_backend, policy))
-    gold_counts = refresh_gold(spark, out_root, out_root, gold_source)
+    refresh_gold(spark, out_root, out_root, gold_source)
     evaluate(spark, out_root, out_root, judge_backend, n=eval_sample_size)
-    tables = {name: read_table(spark, out_root, name) for name in
-              ("bronze_audio_files_raw", "transcripts", "nlp_task", "nlp_prompt", "eval_history")}
-    tables["speech_log"] = speech_log(spark, out_root)
-    out = gold_counts
-    for name, table in tables.items():
-        out = out.unionByName(table.agg(F.count("*").alias("row_count"))
-                              .select(F.lit(name).alias("table_name"), "row_count"))
-    return out
+    after = _stored_counts(spark, out_root)
+    rows = [(name, count, count - before.get(name, 0)) for name, count in after.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, added_rows bigint")
+
+
+RUN_TABLES = ("bronze_audio_files_raw", stages.TRANSCRIPTION_RESULTS, "transcripts", "nlp_task", "nlp_prompt",
+              *GOLD_TABLES, "eval_history")
+
+
+def _stored_counts(spark: SparkSession, out_root: str) -> dict[str, int]:
+    """Row counts of the run's tables that exist under ``out_root`` (Parquet footers only)."""
+    schemas = {stages.TRANSCRIPTION_RESULTS: stages.RESULTS_SCHEMA}
+    return {name: read_table(spark, out_root, name, schemas.get(name)).count() for name in RUN_TABLES
+            if path_exists(spark, table_path(out_root, name))}
 
 
 # Model-backed single outputs.
