@@ -1,0 +1,18 @@
+"""Intermediate tables of multi-step operators, kept in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from callscope.sources.tables import work_root
+
+
+def keep(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """Writes a table once and returns a scan of it, so later steps neither repeat nor lose the work.
+
+    The files stay under ``spark.checkpoint.dir`` until whoever owns that folder clears it, since the result
+    may be read long after the operator has returned.
+    """
+    path = work_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
