@@ -8,6 +8,7 @@ as the summary, patterns for entities and a word glossary for translation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -72,17 +73,19 @@ def task_topic(text: Column, labels: Sequence[str] = TOPICS,
                fallback: str | None = None) -> Column:
     """Exactly one of ``labels``: the one with most cue hits, earlier labels winning ties.
 
-    Labels without cue words can only be chosen as the fallback, which defaults to
-    ``general`` when listed and otherwise to the last label.
+    A label without cue words is found by its own words. The fallback has no cues and
+    defaults to ``general`` when listed, otherwise to the last label.
     """
     labels = list(labels)
     if not labels:
         raise ValueError("topic labels must not be empty")
     if fallback is None:
         fallback = "general" if "general" in labels else labels[-1]
-    scored = [F.struct(_hits(text, keywords[label]).alias("hits"), F.lit(-i).alias("order"),
+    cues = {label: keywords.get(label) or (re.escape(label),) for label in labels
+            if keywords.get(label) or label != fallback}
+    scored = [F.struct(_hits(text, cues[label]).alias("hits"), F.lit(-i).alias("order"),
                        F.lit(label).alias("label"))
-              for i, label in enumerate(labels) if keywords.get(label)]
+              for i, label in enumerate(labels) if label in cues]
     if not scored:
         return F.when(text.isNotNull(), F.lit(fallback))
     best = F.array_max(F.array(*scored))
@@ -90,15 +93,11 @@ def task_topic(text: Column, labels: Sequence[str] = TOPICS,
         best.getField("hits") > 0, best.getField("label")).otherwise(F.lit(fallback))
 
 
-def task_summary(text: Column, max_words: int = 30) -> Column:
-    """Lead sentence of the text, cut to ``max_words`` words."""
+def task_summary(text: Column) -> Column:
+    """Lead sentence of the text, or the whole text when no sentence ends."""
     body = F.trim(F.regexp_replace(text, "\\s+", " "))
     lead = F.regexp_extract(body, "^(.+?[.!?])(?:\\s|$)", 1)
-    sentence = F.when(lead == "", body).otherwise(lead)
-    words = F.split(sentence, " ")
-    return F.when(F.size(words) > max_words,
-                  F.concat(F.array_join(F.slice(words, 1, max_words), " "), F.lit(" ..."))
-                  ).otherwise(sentence)
+    return F.when(lead == "", body).otherwise(lead)
 
 
 # Patterns of the entity baseline, one per label; group 1 is the entity text.
@@ -116,19 +115,39 @@ ENTITY_PATTERNS: dict[str, str] = {
 
 def task_entities(text: Column, labels: Sequence[str] = ENTITY_LABELS,
                   patterns: Mapping[str, str] = ENTITY_PATTERNS) -> Column:
-    """Struct with one distinct string array per label, empty when nothing is found."""
+    """Struct with one distinct string array per label, empty when nothing is found.
+
+    A label without a pattern finds nothing; pass ``patterns`` to add one.
+    """
     fields = []
     for label in labels:
-        found = F.array_distinct(F.regexp_extract_all(text, F.lit(patterns[label]), 1))
+        found = (F.array_distinct(F.regexp_extract_all(text, F.lit(patterns[label]), 1)) if label in patterns
+                 else F.array().cast("array<string>"))
         fields.append(F.when(text.isNotNull(), found).alias(label))
     return F.struct(*fields)
 
 
-def task_translate(text: Column, glossary: Mapping[str, str] = ITALIAN_GLOSSARY,
+GLOSSARIES = {"it": ITALIAN_GLOSSARY}
+
+
+def task_translate(text: Column, target: str = "it", glossary: Mapping[str, str] | None = None,
                    max_chars: int | None = None) -> Column:
-    """Word-by-word glossary substitution; unknown words are kept.  No truncation by default."""
+    """Replaces each word that the target's glossary has, keeping punctuation and a leading capital.
+
+    This is a partial translation: other words stay as they are. Another target needs a
+    ``glossary``; whole translations come from the prompt path.
+    """
+    if glossary is None:
+        if target not in GLOSSARIES:
+            raise ValueError(f"no glossary for {target!r}; pass one, or use the prompt path")
+        glossary = GLOSSARIES[target]
     source = text if max_chars is None else F.substring(text, 1, max_chars)
     lookup = F.create_map(*[F.lit(x) for kv in glossary.items() for x in kv])
-    words = F.split(source, " ")
-    return F.array_join(F.transform(words, lambda w: F.coalesce(
-        F.try_element_at(lookup, F.lower(w)), w)), " ")
+
+    def translated(word: Column) -> Column:
+        found = F.try_element_at(lookup, F.lower(word))
+        capital = F.concat(F.upper(F.substring(found, 1, 1)), F.substring(found, 2, 100))
+        return F.coalesce(F.when(word.rlike("^\\p{Lu}"), capital).otherwise(found), word)
+
+    words = F.split(source, "(?<=\\p{L})(?=\\P{L})|(?<=\\P{L})(?=\\p{L})")
+    return F.array_join(F.transform(words, translated), "")

@@ -56,7 +56,7 @@ def audio_name_pattern(extensions: Iterable[str] = AUDIO_EXTENSIONS,
                        case_insensitive: bool = False) -> str:
     """Regular expression for a visible file name ending in a supported extension."""
     flags = "(?i)" if case_insensitive else ""
-    return flags + "^[^_.][^/]*\\.(" + "|".join(extensions) + ")$"
+    return flags + "^[^_.][^/]*\\.(" + "|".join(extensions) + ")\\z"
 
 
 def is_nonblank(text: Column | str) -> Column:

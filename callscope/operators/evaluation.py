@@ -163,9 +163,11 @@ def judge_prompt(metric: str) -> Column:
 def parse_verdict(reply: Column) -> Column:
     """Struct of passed (NULL when no readable pass/fail verdict) and rationale."""
     parsed = F.from_json(reply, VERDICT_SCHEMA)
+    # from_json turns numbers and objects into text; only a JSON string is a rationale.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(reply), "$.rationale", "variant"))
     verdict = F.lower(parsed.getField("verdict"))
     return F.struct(F.when(verdict == "pass", True).when(verdict == "fail", False).alias("passed"),
-                    parsed.getField("rationale").alias("rationale"))
+                    F.when(kind == "STRING", parsed.getField("rationale")).alias("rationale"))
 
 
 def judge(records: DataFrame, metric: str, backend: Backend,

@@ -22,14 +22,17 @@ DAILY_KEYS = ("_ingested_date", "topic", "sentiment")
 
 
 def gold_detail(enriched: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Detail rows: join, then text length, word count, lower-cased labels and flat entities."""
+    """Detail rows: text length, word count, lower-cased labels, flat entities and file metadata.
+
+    Texts are measured before the join, so reports that need no text don't shuffle any.
+    """
     meta = transcripts.select("path", "file_size_bytes", "modificationTime")
-    joined = enriched.join(meta, "path", "left")
+    measured = enriched.withColumns({"transcription_length": tx.text_length("transcription_text"),
+                                     "transcription_word_count": tx.word_count("transcription_text")})
+    joined = measured.join(meta, "path", "left")
     return joined.select(
         "path", "file_name", "file_extension", "file_size_bytes", "modificationTime",
-        "transcription_text",
-        tx.text_length("transcription_text").alias("transcription_length"),
-        tx.word_count("transcription_text").alias("transcription_word_count"),
+        "transcription_text", "transcription_length", "transcription_word_count",
         F.lower("sentiment").alias("sentiment"),
         "summary",
         F.lower("topic").alias("topic"),

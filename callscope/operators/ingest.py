@@ -47,6 +47,21 @@ def first_landing(files: DataFrame) -> DataFrame:
             .filter(F.col("_landing") == 1).drop("_landing"))
 
 
+def rows_to_skip(listing: DataFrame, stored_paths: DataFrame | None = None) -> DataFrame:
+    """Row keys of listed files that bronze must not take: later landings of a path, and stored paths.
+
+    The listing has no audio bytes. The result is small unless most files are repeats, so
+    an anti-join with it usually leaves the bytes where they are.
+    """
+    order = Window.partitionBy("path").orderBy("arrived_at", "modificationTime", "source_file", "source_row")
+    later = listing.withColumn("_landing", F.row_number().over(order)).filter(F.col("_landing") > 1)
+    skip = later.select("source_file", "source_row")
+    if stored_paths is not None:
+        stored = listing.join(stored_paths.select("path"), "path", "left_semi")
+        skip = skip.union(stored.select("source_file", "source_row")).distinct()
+    return skip
+
+
 def backfill_bronze(files: DataFrame, case_insensitive: bool = False,
                     extensions: Iterable[str] = AUDIO_EXTENSIONS) -> DataFrame:
     """Bronze rows of a whole landing listing, in one batch; each path taken once."""
@@ -59,7 +74,7 @@ SELECT path, content, modificationTime, length AS file_size_bytes,
 FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY arrived_at, modificationTime) AS rn
       FROM audio_files
       WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1),
-                           '^[^_.][^/]*\.(wav|mp3|flac|m4a|ogg|mp4)$'))
+                           '^[^_.][^/]*\.(wav|mp3|flac|m4a|ogg|mp4)\z'))
 WHERE rn = 1
 """
 

@@ -68,12 +68,13 @@ def duplicate_paths(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Paths stored more than once per table, and whether all their copies are identical."""
     out = None
     for name, df in tables.items():
-        row = F.struct(*df.columns)
-        dups = (df.groupBy("path").agg(F.count("*").alias("copies"), F.min(row).alias("_lo"),
-                                       F.max(row).alias("_hi"))
+        # A digest of the whole row stands for it: 256 bits keep different rows apart.
+        row = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+        dups = (df.select("path", row.alias("_row")).groupBy("path")
+                .agg(F.count("*").alias("copies"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
                 .filter(F.col("copies") > 1)
                 .select(F.lit(name).alias("table_name"), "path", "copies",
-                        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+                        (F.col("_lo") == F.col("_hi")).alias("identical")))
         out = dups if out is None else out.unionByName(dups)
     return out
 
@@ -119,7 +120,7 @@ LATENCY_STAGES = {
 }
 
 
-def processing_latency(enriched: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def processing_latency(enriched: DataFrame) -> DataFrame:
     """Per stage: count, mean, exact median and 95th percentile, extremes of stage durations."""
     durations = enriched.select(F.inline(F.array(*[
         F.struct(F.lit(stage).alias("stage"), seconds_between(F.col(a), F.col(b)).alias("seconds"))
@@ -127,7 +128,7 @@ def processing_latency(enriched: DataFrame, accuracy: int = 100_000) -> DataFram
     moments = durations.groupBy("stage").agg(
         F.count("seconds").alias("rows"), F.avg("seconds").alias("mean_seconds"),
         F.min("seconds").alias("min_seconds"), F.max("seconds").alias("max_seconds"))
-    pct = (exact_percentiles(durations, "stage", "seconds", [0.5, 0.95], accuracy)
+    pct = (exact_percentiles(durations, "stage", "seconds", [0.5, 0.95])
            .groupBy("stage").agg(F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("p50_seconds"),
                                  F.max(F.when(F.col("q") == 0.95, F.col("value"))).alias("p95_seconds")))
     return moments.join(pct, "stage", "left").select(
@@ -195,7 +196,7 @@ def quality_violations(detail: DataFrame) -> DataFrame:
     for label in ENTITY_LABELS:
         all_null = all_null & F.col(f"entities_{label}").isNull()
     row_rules = {
-        "null_text": F.col("transcription_text").isNull(),
+        "null_text": F.col("transcription_length").isNull(),
         "invalid_sentiment": ~F.coalesce(F.col("sentiment").isin(list(SENTIMENTS)), F.lit(False)),
         "invalid_topic": ~F.coalesce(F.col("topic").isin(list(TOPICS)), F.lit(False)),
         "no_entities": all_null,

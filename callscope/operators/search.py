@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import regex
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.sources.tables import keep
+
 # A word is a maximal run of Unicode letters and decimal digits.
 WORD_CLASS = "[\\p{L}\\p{Nd}]"
 _WORD = regex.compile(WORD_CLASS + "+")
@@ -22,12 +24,25 @@ def query_terms(query: str) -> list[str]:
     return list(seen)
 
 
-def latest_texts(transcripts: DataFrame) -> DataFrame:
-    """One text per path with text: that of its latest transcription, ties by the smallest text."""
-    key = F.struct((-F.unix_micros("_transcribed_at")).alias("age"),
-                   F.col("transcription_text").alias("text"))
-    return (transcripts.filter(F.col("transcription_text").isNotNull()).groupBy("path")
-            .agg(F.min(key).getField("text").alias("text")))
+def latest_texts(transcripts: DataFrame, score: Column) -> DataFrame:
+    """The score of one text per path: that of its latest transcription, ties by the smallest text.
+
+    Texts are scored where they are read. Only the few that share a path and time with
+    another are compared, so no other text is shuffled.
+    """
+    rows = transcripts.filter(F.col("transcription_text").isNotNull())
+    latest = keep(rows.groupBy("path", "_transcribed_at").agg(F.count("*").alias("copies"))
+                  .groupBy("path").agg(F.max_by("copies", F.coalesce(F.unix_micros("_transcribed_at"), F.lit(-2**63)))
+                                       .alias("copies"), F.max("_transcribed_at").alias("latest")), "latest")
+    tied = latest.filter("copies > 1").select(F.col("path").alias("tied_path"), "latest")
+    smallest = (rows.join(tied, F.col("path").eqNullSafe(F.col("tied_path"))
+                          & F.col("_transcribed_at").eqNullSafe(F.col("latest")))
+                .groupBy("path").agg(F.min("transcription_text").alias("transcription_text"))
+                .select("path", score.alias("score")))
+    single = latest.filter("copies = 1").select(F.col("path").alias("single_path"), "latest")
+    scored = rows.select("path", "_transcribed_at", score.alias("score"))
+    return scored.join(single, F.col("path").eqNullSafe(F.col("single_path"))
+                       & F.col("_transcribed_at").eqNullSafe(F.col("latest"))).select("path", "score").union(smallest)
 
 
 def search_transcripts(transcripts: DataFrame, query: str, k: int = 10) -> DataFrame:
@@ -37,9 +52,8 @@ def search_transcripts(transcripts: DataFrame, query: str, k: int = 10) -> DataF
         return transcripts.sparkSession.createDataFrame([], "rank int, path string, score bigint")
     pattern = (f"(?<!{WORD_CLASS})(?:" + "|".join(regex.escape(t) for t in terms)
                + f")(?!{WORD_CLASS})")
-    scored = (latest_texts(transcripts)
-              .select("path", F.regexp_count(F.lower("text"), F.lit(pattern)).cast("long").alias("score"))
-              .filter(F.col("score") > 0))
+    hits = F.regexp_count(F.lower("transcription_text"), F.lit(pattern)).cast("long")
+    scored = latest_texts(transcripts, hits).filter(F.col("score") > 0)
     order = [F.desc("score"), F.col("path").asc_nulls_first()]
     return (scored.orderBy(*order).limit(k)
             .select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "path", "score"))

@@ -1,64 +1,49 @@
-"""Distributed exact percentiles without gathering a whole group in one task.
-
-``exact_percentiles`` finds the value at rank ``q*(n-1)`` (linear interpolation
-between the closest ranks) in two passes:
-
-1. per group: the row count and approximate quantiles just below and above each
-   target (a Greenwald-Khanna sketch with rank error at most ``n/accuracy``);
-2. per group and quantile: the count of values below the lower bracket and the
-   sorted values inside the bracket, from which the exact ranks are read.
-
-Only about ``10n/accuracy`` values per group and quantile are gathered, instead
-of all n; a group with fewer than ``accuracy`` rows is gathered whole, which
-bounds that case too.  A bracket that misses its rank raises rather than guessing.
-"""
+"""Exact percentiles of large groups, found without gathering a group in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.sources.tables import keep
 
-def exact_percentiles(df: DataFrame, group_col: str, value_col: str, quantiles: Sequence[float],
-                      accuracy: int = 100_000, broadcast_brackets: bool = True) -> DataFrame:
+BUCKETS = 200
+
+
+def exact_percentiles(df: DataFrame, group_col: str, value_col: str, quantiles: Sequence[float]) -> DataFrame:
     """Rows (group, q, n, value) with exact interpolated percentiles of non-NULL values.
 
-    The bracket table has one row per group and quantile and is broadcast to the
-    values, so no group's values meet in one task.  Pass ``broadcast_brackets=False``
-    when there are very many groups.
+    Equal values are counted first, so ties are one row. The distinct values of a group
+    are cut into about 200 ranges, whose exact counts tell which range holds the ranks
+    ``q*(n-1)`` lies between; only that range is then ordered. Rough range limits make
+    ranges uneven, never the result wrong.
     """
-    margin = 4.0 / accuracy
-    qs = list(quantiles)
-    bounds = sorted({max(0.0, q - margin) for q in qs} | {min(1.0, q + margin) for q in qs})
-    values = df.select(group_col, value_col).filter(F.col(value_col).isNotNull())
-    sketch = values.groupBy(group_col).agg(
-        F.count("*").alias("n"), F.min(value_col).alias("lowest"), F.max(value_col).alias("highest"),
-        F.percentile_approx(value_col, bounds, accuracy).alias("approx"))
-    small = F.col("n") < F.lit(accuracy)
-    index = {b: i for i, b in enumerate(bounds)}
-    brackets = sketch.select(group_col, "n", F.inline(F.array(*[
-        F.struct(F.lit(q).alias("q"),
-                 F.floor(F.lit(q) * (F.col("n") - 1)).cast("long").alias("lo_rank"),
-                 F.ceil(F.lit(q) * (F.col("n") - 1)).cast("long").alias("hi_rank"),
-                 F.when(small, F.col("lowest"))
-                 .otherwise(F.col("approx")[index[max(0.0, q - margin)]]).alias("low"),
-                 F.when(small, F.col("highest"))
-                 .otherwise(F.col("approx")[index[min(1.0, q + margin)]]).alias("high"))
-        for q in qs])))
-    inside = (F.col(value_col) >= F.col("low")) & (F.col(value_col) <= F.col("high"))
-    windows = (values.join(F.broadcast(brackets) if broadcast_brackets else brackets, group_col)
-               .groupBy(group_col, "q", "n", "lo_rank", "hi_rank")
-               .agg(F.count_if(F.col(value_col) < F.col("low")).alias("below"),
-                    F.sort_array(F.collect_list(F.when(inside, F.col(value_col)))).alias("window")))
-    def at(rank: str):
-        position = (F.col(rank) - F.col("below") + 1).cast("int")
-        return F.when(position >= 1, F.try_element_at("window", F.greatest(position, F.lit(1))))
-
-    lo, hi = at("lo_rank"), at("hi_rank")
-    frac = F.lit(1.0) * F.col("q") * (F.col("n") - 1) - F.col("lo_rank")
-    result = windows.select(group_col, "q", "n", (lo + frac * (hi - lo)).cast("double").alias("value"),
-                            (lo.isNull() | hi.isNull()).alias("_missed"))
-    return result.withColumn("value", F.when(~F.col("_missed"), F.col("value")).otherwise(
-        F.raise_error(F.lit("percentile bracket missed its rank; raise accuracy")))).drop("_missed")
+    counts = keep(df.filter(F.col(value_col).isNotNull()).groupBy(F.col(group_col).alias("g"), F.col(value_col).alias("v"))
+                  .agg(F.count("*").alias("times")), "counts")
+    limits = counts.groupBy("g").agg(F.percentile_approx(
+        "v", [i / BUCKETS for i in range(1, BUCKETS)], 10 * BUCKETS).alias("limits"), F.sum("times").alias("n"))
+    limits = keep(limits, "limits")
+    ranged = counts.join(limits, counts.g.eqNullSafe(limits.g)).select(
+        counts.g, "v", "times", "n", F.size(F.filter("limits", lambda x: x < F.col("v"))).alias("range"))
+    ranges = ranged.groupBy("g", "range", "n").agg(F.sum("times").alias("inside"))
+    before = F.sum("inside").over(Window.partitionBy("g").orderBy("range")) - F.col("inside")
+    targets = F.explode(F.array(*[F.struct(F.lit(q).alias("q"), (F.lit(q) * (F.col("n") - 1)).alias("rank"))
+                                  for q in quantiles]))
+    hits = (ranges.withColumn("before", before).withColumn("t", targets)
+            .filter((F.ceil("t.rank") >= F.col("before")) & (F.floor("t.rank") < F.col("before") + F.col("inside")))
+            .select(F.col("g").alias("hit_g"), F.col("range").alias("hit_range"), "before", "t.*"))
+    line = Window.partitionBy("g", "range", "q").orderBy("v")
+    near = (ranged.join(hits, ranged.g.eqNullSafe(hits.hit_g) & (F.col("range") == F.col("hit_range")))
+            .withColumn("last", F.col("before") + F.sum("times").over(line) - 1)
+            .withColumn("first", F.col("last") - F.col("times") + 1))
+
+    def at(rank):
+        return F.max(F.when(rank.between(F.col("first"), F.col("last")), F.col("v")))
+
+    low, high = at(F.floor("rank")), at(F.ceil("rank"))
+    share = F.col("rank") - F.floor("rank")
+    return near.groupBy("g", "q", "n", "rank").agg(low.alias("low"), high.alias("high")).select(
+        F.col("g").alias(group_col), "q", "n",
+        (F.col("low") + share * (F.col("high") - F.col("low"))).cast("double").alias("value"))

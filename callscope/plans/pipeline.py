@@ -8,17 +8,21 @@ cuts the lineage between stages.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.operators import enrich, evaluation as ev, gold, ingest
 from callscope.operators.inference import Backend, CallPolicy
-from callscope.schemas import EVAL_HISTORY, check_source
-from callscope.sources.landing import landing_stream
-from callscope.sources.tables import (path_exists, read_table, stream_table, table_path, work_root,
-                                      write_table)
+from callscope.schemas import EVAL_HISTORY, TABLES, check_source
+from callscope.sources.landing import landing_listing, landing_stream, open_landed
+from callscope.sources.tables import (keep, path_exists, read_files, read_table, stream_table, table_path,
+                                      with_row_keys, work_root, write_table)
 from callscope.streaming import stages
 
+# Files that a stream takes in at a time, which bounds the work a failure repeats.
+FILES_PER_BATCH = 1000
 GOLD_TABLES = ("gold_audio_sentiment_analysis", "gold_audio_daily_stats", "gold_audio_sentiment_by_topic")
 
 
@@ -36,13 +40,16 @@ def backfill_bronze(spark: SparkSession, root: str, case_insensitive: bool = Fal
                     out_root: str | None = None, cluster_by_date: bool = False) -> DataFrame:
     """Load the whole landing listing into bronze in one batch, replacing the table.
 
-    Bronze rows carry the audio bytes, which the per-path deduplication already
-    shuffles once; by default they are written from there, so each task writes one
-    file per ingest date it holds.  ``cluster_by_date`` shuffles them once more by
-    date for fewer, larger files, which suits a one-off backfill of a long period.
+    Which rows to leave out is decided on the listing without the audio bytes, which then
+    go from the scan to the table; each task writes one file per ingest date it holds.
+    ``cluster_by_date`` shuffles them by date for fewer, larger files, which suits a
+    one-off backfill of a long period.
     """
     out_root = _out(spark, out_root, "bronze")
-    rows = ingest.backfill_bronze(read_table(spark, root, "audio_files"), case_insensitive)
+    files = ingest.keep_audio_names(with_row_keys(read_table(spark, root, "audio_files")),
+                                    case_insensitive=case_insensitive)
+    skip = keep(ingest.rows_to_skip(files.drop("content")), "skip")
+    rows = ingest.bronze_records(files.join(skip, ["source_file", "source_row"], "left_anti"))
     write_table(rows, out_root, "bronze_audio_files_raw", partition_by="_ingested_date",
                 rebalance=cluster_by_date)
     return read_table(spark, out_root, "bronze_audio_files_raw")
@@ -86,6 +93,27 @@ def build_gold_detail(spark: SparkSession, root: str, source: str = "nlp_prompt"
     return read_table(spark, out_root, GOLD_TABLES[0])
 
 
+def build_daily_stats(spark: SparkSession, root: str, source: str = "nlp_prompt",
+                      out_root: str | None = None) -> DataFrame:
+    """Write the daily statistics per ingest date, topic and sentiment, and return them in that order."""
+    check_source(source)
+    out_root = _out(spark, out_root, "gold")
+    detail = gold.gold_detail(read_table(spark, root, source), read_table(spark, root, "transcripts"))
+    write_table(gold.daily_stats(detail), out_root, GOLD_TABLES[1], partition_by="_ingested_date")
+    return read_table(spark, out_root, GOLD_TABLES[1]).orderBy(
+        *[F.col(key).asc_nulls_first() for key in gold.DAILY_KEYS])
+
+
+def build_sentiment_by_topic(spark: SparkSession, root: str, source: str = "nlp_prompt",
+                             out_root: str | None = None) -> DataFrame:
+    """Write the sentiment mix of each topic, and return it by topic."""
+    check_source(source)
+    out_root = _out(spark, out_root, "gold")
+    detail = gold.gold_detail(read_table(spark, root, source), read_table(spark, root, "transcripts"))
+    write_table(gold.sentiment_by_topic(detail), out_root, GOLD_TABLES[2])
+    return read_table(spark, out_root, GOLD_TABLES[2]).orderBy(F.col("topic").asc_nulls_first())
+
+
 # Evaluation runs.
 
 def append_eval_run(spark: SparkSession, metrics: DataFrame, history_root: str, run_name: str,
@@ -123,9 +151,11 @@ def eval_history_append(spark: SparkSession, root: str, run_name: str = "manual"
 def evaluate(spark: SparkSession, silver_root: str, history_root: str, judge_backend: Backend | None,
              run_name: str = "evaluation", n: int | None = None,
              policy: CallPolicy = CallPolicy(capture_errors=True),
-             prior_history: DataFrame | None = None) -> DataFrame:
+             prior_history: DataFrame | None = None, since: dt.datetime | None = None) -> DataFrame:
     """Score both enrichments with rule checks and judges, log a run for each, compare them.
 
+    With ``since``, only rows analysed from then on are scored.
+
     Without ``n`` every non-blank row is scored; with ``n`` the keyed sample of n
     rows of each table, which covers the same recordings in both.
     """
@@ -133,6 +163,8 @@ def evaluate(spark: SparkSession, silver_root: str, history_root: str, judge_bac
     history = prior_history
     for source in ("nlp_task", "nlp_prompt"):
         table = read_table(spark, silver_root, source)
+        if since is not None:
+            table = table.filter(F.col("_analyzed_at") >= F.lit(since))
         rows = table if n is None else ev.eval_sample(table, n)
         records = ev.eval_records(rows)
         metrics = ev.pass_rates(ev.rule_verdicts(records), ev.RULE_METRICS)
@@ -161,29 +193,38 @@ def evaluate_enrichments(spark: SparkSession, root: str, judge_backend: Backend
 # Incremental stages.
 
 def ingest_audio_bronze(spark: SparkSession, root: str, out_root: str | None = None,
-                        case_insensitive: bool = False) -> DataFrame:
+                        case_insensitive: bool = False, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream new landed files (the ``audio_files`` table under ``root``) into bronze."""
     out_root = _out(spark, out_root, "bronze")
-    files = stream_table(spark, root, "audio_files")
-    stages.run(stages.start_bronze_ingest(files, out_root, _settings(out_root), case_insensitive))
+    listing = with_row_keys(stream_table(spark, root, "audio_files", max_files_per_trigger=files_per_batch)
+                            .drop("content"))
+    stages.run(stages.start_bronze_ingest(
+        listing, out_root, _settings(out_root), lambda files: read_files(spark, root, "audio_files", files),
+        case_insensitive))
     return read_table(spark, out_root, "bronze_audio_files_raw")
 
 
 def ingest_landing_folder(spark: SparkSession, folder: str, out_root: str,
-                          case_insensitive: bool = False) -> DataFrame:
+                          case_insensitive: bool = False, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream new audio files from a landing folder into bronze."""
-    files = landing_stream(spark, folder, case_insensitive=case_insensitive)
-    stages.run(stages.start_bronze_ingest(files, out_root, _settings(out_root), case_insensitive))
+    files = landing_stream(spark, folder, case_insensitive=case_insensitive, max_files_per_trigger=files_per_batch)
+    stages.run(stages.start_bronze_ingest(landing_listing(files), out_root, _settings(out_root),
+                                          lambda names: open_landed(spark, names), case_insensitive))
     return read_table(spark, out_root, "bronze_audio_files_raw")
 
 
 def transcribe_stage(spark: SparkSession, out_root: str, backend: Backend,
-                     policy: CallPolicy = CallPolicy(), base64_payload: bool = False) -> DataFrame:
+                     policy: CallPolicy = CallPolicy(), base64_payload: bool = False,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Transcribe new bronze rows under ``out_root``: store the call results, then the transcripts."""
     settings = _settings(out_root)
-    bronze = stream_table(spark, out_root, "bronze_audio_files_raw")
+    bronze = with_row_keys(stream_table(spark, out_root, "bronze_audio_files_raw",
+                                        max_files_per_trigger=files_per_batch).drop("content"))
     stages.run(stages.start_transcription(bronze, out_root, settings, backend, policy, base64_payload))
-    results = stream_table(spark, out_root, stages.TRANSCRIPTION_RESULTS, schema=stages.RESULTS_SCHEMA)
+    if not path_exists(spark, table_path(out_root, stages.TRANSCRIPTION_RESULTS)):
+        return spark.createDataFrame([], TABLES["transcripts"])
+    results = stream_table(spark, out_root, stages.TRANSCRIPTION_RESULTS, schema=stages.RESULTS_SCHEMA,
+                           max_files_per_trigger=files_per_batch)
     stages.run(stages.start_transcripts(results, out_root, settings))
     return read_table(spark, out_root, "transcripts")
 
@@ -195,29 +236,31 @@ def speech_log(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def transcribe_audio(spark: SparkSession, root: str, backend: Backend, out_root: str | None = None,
-                     policy: CallPolicy = CallPolicy(), base64_payload: bool = False) -> DataFrame:
+                     policy: CallPolicy = CallPolicy(), base64_payload: bool = False,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest new files into bronze, then stream bronze through the speech backend into transcripts.
 
     ``base64_payload`` sends the audio as base64 text (without line breaks) instead of bytes.
     """
     out_root = _out(spark, out_root, "transcribe")
-    ingest_audio_bronze(spark, root, out_root)
-    return transcribe_stage(spark, out_root, backend, policy, base64_payload)
+    ingest_audio_bronze(spark, root, out_root, files_per_batch=files_per_batch)
+    return transcribe_stage(spark, out_root, backend, policy, base64_payload, files_per_batch)
 
 
-def enrich_task_path(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def enrich_task_path(spark: SparkSession, root: str, out_root: str | None = None,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the transcripts under ``root`` through the built-in task path."""
     out_root = _out(spark, out_root, "enrich")
-    stream = stream_table(spark, root, "transcripts")
+    stream = stream_table(spark, root, "transcripts", max_files_per_trigger=files_per_batch)
     stages.run(stages.start_task_enrichment(stream, out_root, _settings(out_root)))
     return read_table(spark, out_root, "nlp_task")
 
 
 def enrich_prompt_path(spark: SparkSession, root: str, backend: Backend, out_root: str | None = None,
-                       policy: CallPolicy = CallPolicy()) -> DataFrame:
+                       policy: CallPolicy = CallPolicy(), files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the transcripts under ``root`` through the five prompts of the prompt path."""
     out_root = _out(spark, out_root, "enrich")
-    stream = stream_table(spark, root, "transcripts")
+    stream = stream_table(spark, root, "transcripts", max_files_per_trigger=files_per_batch)
     stages.run(stages.start_prompt_enrichment(stream, out_root, _settings(out_root), backend, policy))
     return read_table(spark, out_root, "nlp_prompt")
 
@@ -226,28 +269,35 @@ def incremental_run(spark: SparkSession, root: str, speech_backend: Backend, cha
                     judge_backend: Backend | None = None, out_root: str | None = None,
                     gold_source: str = "nlp_prompt", eval_sample_size: int | None = None,
                     policy: CallPolicy = CallPolicy(), landing_folder: str | None = None,
-                    case_insensitive: bool = False) -> DataFrame:
+                    case_insensitive: bool = False, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One ordered run: new files to bronze, transcripts, both enrichments, gold and evaluation.
 
     New files come from the ``audio_files`` listing under ``root``, or from
     ``landing_folder`` when given.  Returns one row per table with its row count
     after the run and the rows this run added (gold tables are rebuilt, so theirs
     is the change in size).  Running again with no new files adds no silver rows.
+    Only rows that this run enriched are evaluated, so old ones are not judged again.
     """
     check_source(gold_source)
     out_root = _out(spark, out_root, "incremental")
     settings = _settings(out_root)
     before = _stored_counts(spark, out_root)
+    started = spark.range(1).select(F.current_timestamp()).first()[0]
     if landing_folder is None:
-        ingest_audio_bronze(spark, root, out_root, case_insensitive)
+        ingest_audio_bronze(spark, root, out_root, case_insensitive, files_per_batch)
     else:
-        ingest_landing_folder(spark, landing_folder, out_root, case_insensitive)
-    transcribe_stage(spark, out_root, speech_backend, policy)
-    stages.run(stages.start_task_enrichment(stream_table(spark, out_root, "transcripts"), out_root, settings))
-    stages.run(stages.start_prompt_enrichment(stream_table(spark, out_root, "transcripts"), out_root,
-                                              settings, chat_backend, policy))
+        ingest_landing_folder(spark, landing_folder, out_root, case_insensitive, files_per_batch)
+    transcribe_stage(spark, out_root, speech_backend, policy, files_per_batch=files_per_batch)
+
+    def new_transcripts() -> DataFrame:
+        return stream_table(spark, out_root, "transcripts", max_files_per_trigger=files_per_batch)
+
+    stages.run(stages.start_task_enrichment(new_transcripts(), out_root, settings))
+    stages.run(stages.start_prompt_enrichment(new_transcripts(), out_root, settings, chat_backend, policy))
     refresh_gold(spark, out_root, out_root, gold_source)
-    evaluate(spark, out_root, out_root, judge_backend, n=eval_sample_size)
+    enriched = _stored_counts(spark, out_root)
+    if any(enriched.get(name, 0) > before.get(name, 0) for name in ("nlp_task", "nlp_prompt")):
+        evaluate(spark, out_root, out_root, judge_backend, n=eval_sample_size, since=started)
     after = _stored_counts(spark, out_root)
     rows = [(name, count, count - before.get(name, 0)) for name, count in after.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, added_rows bigint")

@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.operators import dashboard as dash
 from callscope.operators import enrich
@@ -58,18 +59,6 @@ def _bronze(spark: SparkSession, root: str) -> DataFrame:
     return ingest.backfill_bronze(_audio(spark, root))
 
 
-# Gold tables, computed without writing.
-
-def build_daily_stats(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
-    """Daily statistics per ingest date, topic and sentiment of the detail rows."""
-    return _daily(spark, root, source)
-
-
-def build_sentiment_by_topic(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
-    """Topic by sentiment pivot of the detail rows: the sentiment mix of each topic."""
-    return gold.sentiment_by_topic(detail(spark, root, source))
-
-
 # Dashboard.
 
 def dash_detail(spark: SparkSession, root: str, source: str = "nlp_prompt",
@@ -223,9 +212,9 @@ def task_topic(spark: SparkSession, root: str, labels: Sequence[str] | None = No
     return _task(spark, root, "topic", **({"labels": labels} if labels else {}))
 
 
-def task_translate(spark: SparkSession, root: str, max_chars: int | None = None) -> DataFrame:
-    """Built-in Italian translation of each non-blank transcript."""
-    return _task(spark, root, "translation_it", max_chars=max_chars)
+def task_translate(spark: SparkSession, root: str, max_chars: int | None = None, target: str = "it") -> DataFrame:
+    """Built-in translation of each non-blank transcript, as far as the target's glossary goes."""
+    return _task(spark, root, "translation_it", max_chars=max_chars, target=target)
 
 
 # Landing area.
@@ -405,13 +394,14 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 def eval_compare(spark: SparkSession, root: str, run_a: int | None = None,
                  run_b: int | None = None) -> DataFrame:
-    """Two logged runs side by side; by default the two latest run ids."""
+    """Two logged runs side by side; a run id left out is the latest of the others."""
     history = _history(spark, root)
     if run_a is None or run_b is None:
-        latest = [r[0] for r in history.select("run_id").distinct().orderBy(
-            history.run_id.desc()).limit(2).collect()]
-        run_b = latest[0] if latest else 0
-        run_a = latest[1] if len(latest) > 1 else run_b
+        given = run_a if run_a is not None else run_b
+        latest = [r[0] for r in history.select("run_id").distinct().filter(~F.col("run_id").eqNullSafe(F.lit(given)))
+                  .orderBy(F.desc("run_id")).limit(2).collect()] or [given or 0]
+        run_b = latest.pop(0) if run_b is None else run_b
+        run_a = (latest or [run_b])[0] if run_a is None else run_a
     return ev.eval_compare(history, run_a, run_b)
 
 

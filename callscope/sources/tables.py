@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callscope.schemas import TABLES
@@ -87,13 +88,43 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: str | None =
         df = df.hint("rebalance", partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*([partition_by] if partition_by else []), *sort_by)
-    writer = df.write.mode(mode)
+    # A replaced table must not keep partitions that the new rows lack, whatever the session prefers.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return path
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """Adds source_file and source_row, which name each row of a Parquet scan."""
+    return df.select("*", F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.row_index").alias("source_row"))
+
+
+def read_files(spark: SparkSession, root: str, name: str, files: list[str],
+               schema: StructType | None = None) -> DataFrame:
+    """Batch scan of some files of a stored table, with row keys."""
+    schema = schema or TABLES[name]
+    base = table_path(root, name)
+    reader = spark.read.schema(schema)
+    if not is_single_file(spark, base):
+        reader = reader.option("basePath", base)
+    return with_row_keys(reader.parquet(*files).select(*schema.fieldNames()))
+
+
+def keep(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """Writes a table once and returns a scan of it, so later steps neither repeat nor lose the work.
+
+    Its size is then known, so Spark can choose how to join it. The files stay under
+    ``spark.checkpoint.dir`` until whoever owns that folder clears it, since the
+    result may be read long after the caller has returned.
+    """
+    path = work_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_root(spark: SparkSession, purpose: str = "run") -> str:
     """A fresh folder for tables written by one run, under the session's checkpoint folder.
 

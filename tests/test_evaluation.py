@@ -116,3 +116,21 @@ def test_evaluation_calls_each_judge_once_per_record(spark, sf0001):
     metrics = {r.metric: r for r in compared.collect()}
     assert set(metrics) == set(ev.RULE_METRICS) | set(ev.JUDGES)
     assert metrics["summary_quality"].nlp_task == 1.0
+
+
+def test_only_text_is_a_rationale(spark):
+    # Made-up judge replies.
+    replies = ['{"verdict": "pass", "rationale": "short"}', '{"verdict": "fail", "rationale": 5}',
+               '{"verdict": "fail", "rationale": {"a": 1}}', '{"verdict": "pass"}', "not json"]
+    df = spark.createDataFrame([(r,) for r in replies], "r string").select(ev.parse_verdict(F.col("r")).alias("v"))
+    assert [tuple(r.v) for r in df.collect()] == [(True, "short"), (False, None), (False, None), (True, None),
+                                                  (None, None)]
+
+
+def test_one_given_run_is_compared_with_the_latest_other(spark, sf001):
+    from callscope.plans import reports
+    ids = sorted({r.run_id for r in reports.metric_trend(spark, sf001).select("run_id").collect()})
+    for given in (ids[0], ids[-1]):
+        other = max(i for i in ids if i != given)
+        got = reports.eval_compare(spark, sf001, run_a=given).collect()
+        assert got == reports.eval_compare(spark, sf001, given, other).collect()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.operators import dashboard, gold, questions
-from callscope.plans import reports
+from callscope.plans import pipeline, reports
 from callscope.schemas import ENRICHED, GOLD_DETAIL, SENTIMENTS, TRANSCRIPTS
 from tests.conftest import data_root
 
@@ -91,7 +91,7 @@ def test_unknown_source_is_rejected(spark, sf0001):
 
 
 def test_flagship_slice(spark, sf0001):
-    pivot = reports.build_sentiment_by_topic(spark, sf0001)
+    pivot = pipeline.build_sentiment_by_topic(spark, sf0001)
     assert pivot.columns == ["topic", "positive", "negative", "neutral", "mixed"]
     topics = [r.topic for r in pivot.collect()]
     assert topics == sorted(topics, key=lambda t: (t is not None, t or ""))
@@ -100,7 +100,6 @@ def test_flagship_slice(spark, sf0001):
 def test_reports_over_stored_gold_match_recomputed(spark, sf001):
     import tempfile
 
-    from callscope.plans import pipeline
     from tests.oracle import assert_same_rows, spark_rows
     out = tempfile.mkdtemp(prefix="gold-")
     pipeline.refresh_gold_layer(spark, sf001, out_root=out).collect()

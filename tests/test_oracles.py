@@ -19,8 +19,8 @@ CASES = {
     "detail_table": (reports.detail_table, dashboard.DETAIL_TABLE_SQL),
     "filter_options": (reports.filter_options, dashboard.FILTER_OPTIONS_SQL),
     "gold_detail": (reports.detail, gold.GOLD_DETAIL_SQL),
-    "daily_stats": (reports.build_daily_stats, gold.DAILY_STATS_SQL),
-    "sentiment_by_topic": (reports.build_sentiment_by_topic, gold.SENTIMENT_BY_TOPIC_SQL),
+    "daily_stats": (pipeline.build_daily_stats, gold.DAILY_STATS_SQL),
+    "sentiment_by_topic": (pipeline.build_sentiment_by_topic, gold.SENTIMENT_BY_TOPIC_SQL),
     "total_transcriptions": (reports.total_transcriptions, questions.TOTAL_TRANSCRIPTIONS_SQL),
     "sentiment_distribution": (reports.sentiment_distribution, questions.SENTIMENT_DISTRIBUTION_SQL),
     "topic_frequency": (reports.topic_frequency, questions.TOPIC_FREQUENCY_SQL),

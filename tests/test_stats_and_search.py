@@ -11,19 +11,19 @@ from callscope.operators.search import query_terms, search_transcripts
 from callscope.operators.stats import exact_percentiles
 
 
-@pytest.mark.parametrize("accuracy", [100, 100_000])
-def test_exact_percentiles_match_numpy(spark, accuracy):
+def test_exact_percentiles_match_numpy(spark):
     rng = random.Random(7)
     rows = [("big", float(rng.randint(0, 500))) for _ in range(5000)]
     rows += [("small", float(v)) for v in (3, 1, 2, 2)] + [("one", 5.0), ("big", None)]
     rows += [("hot", 1.0)] * 3000 + [("hot", 2.0)]
+    rows += [("wide", rng.gauss(0, 1e6)) for _ in range(3000)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     qs = [0.0, 0.05, 0.5, 0.9, 0.95, 1.0]
-    got = {(r.g, r.q): r.value for r in exact_percentiles(df, "g", "v", qs, accuracy).collect()}
-    for g in ("big", "small", "one", "hot"):
+    got = {(r.g, r.q): r.value for r in exact_percentiles(df, "g", "v", qs).collect()}
+    for g in ("big", "small", "one", "hot", "wide"):
         values = np.array([v for k, v in rows if k == g and v is not None])
         for q in qs:
-            assert got[(g, q)] == pytest.approx(float(np.quantile(values, q)), abs=1e-9), (g, q)
+            assert got[(g, q)] == pytest.approx(float(np.quantile(values, q)), rel=1e-12, abs=1e-9), (g, q)
 
 
 def test_query_terms():

@@ -117,8 +117,8 @@ def test_refresh_gold_counts(spark, sf0001):
     assert counts == again
     from callscope.plans import reports
     assert counts["gold_audio_sentiment_analysis"] == reports.detail(spark, sf0001).count()
-    assert counts["gold_audio_daily_stats"] == reports.build_daily_stats(spark, sf0001).count()
-    assert counts["gold_audio_sentiment_by_topic"] == reports.build_sentiment_by_topic(spark, sf0001).count()
+    assert counts["gold_audio_daily_stats"] == pipeline.build_daily_stats(spark, sf0001).count()
+    assert counts["gold_audio_sentiment_by_topic"] == pipeline.build_sentiment_by_topic(spark, sf0001).count()
     stored = read_table(spark, out, "gold_audio_sentiment_analysis")
     assert stored.columns == reports.detail(spark, sf0001).columns
 
@@ -197,15 +197,25 @@ def test_prompt_stream_equals_batch_and_schemas_agree(spark, sf0001):
     assert pipeline.enrich_prompt_path(spark, sf0001, chat, out).count() == batch.count()
 
 
-def test_unseen_paths_both_ways(spark):
-    from callscope.streaming.stages import unseen_paths
-    fresh = spark.createDataFrame([("/a", 1), ("/b", 2), ("/c", 3)], "path string, v int")
-    stored = spark.createDataFrame([("/b",), ("/x",), ("/y",)], "path string")
-    for limit in (0, 10):
-        kept = sorted(r.path for r in unseen_paths(fresh, fresh.select("path"), stored, limit).collect())
-        assert kept == ["/a", "/c"]
-    plan = unseen_paths(fresh, fresh.select("path"), stored, 10)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+def test_rebuilt_bronze_is_not_transcribed_again(spark, sf0001):
+    out = _fresh("run-")
+    first = pipeline.transcribe_audio(spark, sf0001, SPEECH, out_root=out)
+    before = sorted(first.select("path", "_transcribed_at").collect())
+    pipeline.backfill_bronze(spark, sf0001, out_root=out)
+    again = pipeline.transcribe_stage(spark, out, SPEECH)
+    assert sorted(again.select("path", "_transcribed_at").collect()) == before
+
+
+def test_rows_to_skip_are_later_landings_and_stored_paths(spark):
+    import datetime as dt
+    day = [dt.datetime(2026, 1, d) for d in range(1, 5)]
+    rows = [("/a", day[1], day[1], "f", 0), ("/a", day[0], day[0], "f", 1), ("/a", day[0], day[0], "f", 2),
+            ("/b", day[0], day[0], "g", 0), ("/c", day[0], day[0], "g", 1)]
+    listing = spark.createDataFrame(rows, "path string, arrived_at timestamp, modificationTime timestamp, "
+                                          "source_file string, source_row long")
+    stored = spark.createDataFrame([("/b",), ("/x",)], "path string")
+    assert sorted(map(tuple, ingest.rows_to_skip(listing).collect())) == [("f", 0), ("f", 2)]
+    assert sorted(map(tuple, ingest.rows_to_skip(listing, stored).collect())) == [("f", 0), ("f", 2), ("g", 0)]
 
 
 def test_backfill_clustered_by_date_has_fewer_files(spark, sf001):

@@ -1,5 +1,6 @@
 """Built-in task-path functions: label sets, found strings, extendable topics."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from callscope.functions import baselines as bl
@@ -46,3 +47,17 @@ def test_translation_is_not_truncated(spark):
     df = spark.createDataFrame([(text,)], "t string")
     out = df.select(bl.task_translate(F.col("t"))).first()[0]
     assert out.count("grazie") == 3000 and out.count("fattura") == 3000
+
+
+def test_new_labels_and_targets_work(spark):
+    # Made-up call lines for the test.
+    df = spark.createDataFrame([("Invoice, please: my INSURANCE claim.",)], "t string")
+    topic, entities, italian, german = df.select(
+        bl.task_topic(F.col("t"), ["general", "insurance"]), bl.task_entities(F.col("t"), ["person", "product"]),
+        bl.task_translate(F.col("t")), bl.task_translate(F.col("t"), "de", {"please": "bitte"})).first()
+    assert topic == "insurance"
+    assert entities.asDict() == {"person": [], "product": []}
+    assert italian.startswith("Fattura, ") and italian.endswith(": mio INSURANCE claim.")
+    assert german == "Invoice, bitte: my INSURANCE claim."
+    with pytest.raises(ValueError):
+        bl.task_translate(F.col("t"), "de")
