@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.store import keep
-from callscope.sources.tables import work_root
+from callscope.sources.tables import keep, work_root
 
 LEAST_SHARED_BYTES = 100
 RECORDS_PER_ARCHIVE = 2_000
