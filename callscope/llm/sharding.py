@@ -35,8 +35,8 @@ CUTS = [
     """array_sort(concat(leads.places, transform(slice(shared, int(fair.shards) + 1, size(cells)),
         c -> named_struct('place', leads.next * (c.cell + 0.5D) / {cells}, 'size', c.size, 'cell', c.cell)))) AS line""",
     """aggregate(sequence(1, 63), named_struct(
-        'low', greatest(fair.bytes div fair.shards, coalesce(shared[0].size, 0L)),
-        'high', fair.bytes div fair.shards + coalesce(shared[0].size, 0L) + 1),
+        'low', greatest(fair.bytes div fair.shards, coalesce(get(shared, 0).size, 0L)),
+        'high', fair.bytes div fair.shards + coalesce(get(shared, 0).size, 0L) + 1),
         (s, i) -> if(s.low >= s.high, s, if(
             aggregate(line, named_struct('n', 1L, 'fill', 0L), (a, c) ->
                 if(a.fill + c.size > (s.low + s.high) div 2, named_struct('n', a.n + 1, 'fill', c.size),

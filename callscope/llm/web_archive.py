@@ -19,7 +19,7 @@ from callscope.sources.tables import keep, work_root
 
 LEAST_SHARED_BYTES = 100
 RECORDS_PER_ARCHIVE = 2_000
-RECORD_START = re.compile(rb"\x1f\x8b\x08|^WARC/1\.[01]\r\n", re.MULTILINE)
+RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 BREAK = b"\r\n\r\n"
 
 

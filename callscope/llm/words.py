@@ -50,7 +50,7 @@ POWERS: dict[int, np.ndarray] = {}
 
 def powers(factor: int, n: int) -> np.ndarray:
     """factor**0 to factor**(n - 1) modulo 2**64, kept for the next call."""
-    if len(POWERS.get(factor, ())) < n:
+    if factor not in POWERS or len(POWERS[factor]) < n:
         steps = np.full(max(n, SLICE_BYTES), factor, dtype=np.uint64)
         steps[0] = 1
         POWERS[factor] = np.multiply.accumulate(steps)
