@@ -241,6 +241,43 @@ def latest_per_path(enriched: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max_by(F.struct(*columns), "_analyzed_at").alias("_latest")).select("path", "_latest.*")
 
 
+def compare_judged_paths(task: DataFrame, prompt: DataFrame, replies: DataFrame) -> DataFrame:
+    """Judge verdicts of both enrichments, side by side for each recording that both enriched.
+
+    Verdicts come from the log of judge replies, found by the hash of what was judged.
+    Texts are hashed where they are read and never shuffled.
+    """
+    tasks = {metric: name for name, metric in JUDGE_TASKS.items()}
+
+    def judged(df: DataFrame, side: str) -> DataFrame:
+        requests = F.inline(F.array(*[F.struct(
+            F.lit(metric).alias("metric"), F.lit(tasks[metric]).alias("task"),
+            F.sha2(F.concat("transcription_text", F.lit("\n\n"), F.coalesce(column, F.lit(""))), 256).alias("request_sha256"))
+            for metric, (column, _) in JUDGES.items()]))
+        return df.filter(tx.is_nonblank("transcription_text")).select("path", F.lit(side).alias("side"), requests)
+
+    answers = (replies.filter((F.col("status_code") == 200) & F.col("reply").isNotNull() & F.col("task").isin(list(JUDGE_TASKS)))
+               .groupBy("task", "request_sha256").agg(F.max_by("reply", F.struct("replied_at", "reply_id")).alias("reply")))
+    verdicts = (judged(task, "task").union(judged(prompt, "prompt")).join(answers, ["task", "request_sha256"], "left")
+                .select("path", "metric", "side", parse_verdict(F.col("reply"))["passed"].alias("passed")))
+
+    def of(side: str, value: Column) -> Column:
+        return F.when(F.col("side") == side, value)
+
+    rates = [column for side in ("task", "prompt") for column in (
+        F.count(of(side, F.col("passed"))).alias(f"{side}_scored"),
+        F.avg(of(side, F.col("passed").cast("double"))).alias(f"{side}_value"))]
+    return verdicts.groupBy("path", "metric").agg(*rates, F.count_distinct("side").alias("sides")).filter(
+        "sides = 2").drop("sides")
+
+
+def judged_pass_rates(compared: DataFrame) -> DataFrame:
+    """Each metric's pass rate per enrichment over the recordings compared."""
+    return compared.groupBy("metric").agg(*[
+        F.try_divide(F.sum(F.col(f"{side}_value") * F.col(f"{side}_scored")), F.sum(f"{side}_scored")).alias(f"{side}_rate")
+        for side in ("task", "prompt")])
+
+
 def path_agreement(task: DataFrame, prompt: DataFrame) -> DataFrame:
     """Agreement of the clean sentiment and topic of both paths on recordings both enriched."""
     kinds = {"sentiment": SENTIMENTS, "topic": TOPICS}

@@ -8,6 +8,7 @@ is combined within each input partition before it is shuffled.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from callscope.functions import text as tx
 from callscope.functions.entities import entities_parsed, parse_entities
 from callscope.functions.time import seconds_between, utc_date
-from callscope.operators.ingest import BACKFILL_BRONZE_SQL
+from callscope.operators.ingest import BACKFILL_BRONZE_SQL, backfill_bronze
 from callscope.operators.gold import WITH_DETAIL
 from callscope.operators.stats import exact_percentiles
 from callscope.schemas import ENTITY_LABELS, SENTIMENTS, TOPICS
@@ -49,6 +50,54 @@ def pending_transcriptions(bronze: DataFrame, transcripts: DataFrame, model_call
                     "last_error"))
 
 
+def recording_status(files: DataFrame, transcripts: DataFrame, tasks: DataFrame, prompts: DataFrame) -> DataFrame:
+    """How far every recording came: its first time at each stage, and whether its transcript is pending.
+
+    The tables are stacked and grouped once by path, so repeated rows combine before the shuffle.
+    """
+    nothing = F.lit(None).cast("timestamp")
+    stages = ["landed_at", "transcribed_at", "task_analyzed_at", "prompt_analyzed_at"]
+
+    def stage(df: DataFrame, name: str, time: Column, valid: Column | None = None) -> DataFrame:
+        return df.select("path", *[(time if s == name else nothing).alias(s) for s in stages],
+                         (F.lit(False) if valid is None else valid).alias("valid"))
+
+    transcribed = F.when(F.col("transcription_text").isNotNull(), F.col("_transcribed_at"))
+    rows = [stage(files, "landed_at", F.col("arrived_at")),
+            stage(backfill_bronze(files), "", nothing, F.col("file_size_bytes") > 0),
+            stage(transcripts, "transcribed_at", transcribed),
+            stage(tasks, "task_analyzed_at", F.col("_analyzed_at")),
+            stage(prompts, "prompt_analyzed_at", F.col("_analyzed_at"))]
+    seen = reduce(DataFrame.unionByName, rows).groupBy("path").agg(
+        *[F.min(s).alias(s) for s in stages], F.max("valid").alias("valid"))
+    return seen.select("path", *stages, F.when(F.col("transcribed_at").isNotNull(), "completed")
+                       .when(F.col("valid"), "pending").alias("transcription_status"))
+
+
+def endpoint_downtime(model_calls: DataFrame, min_recordings: int = 2) -> DataFrame:
+    """Runs of failures of an endpoint without a success between them, over several recordings.
+
+    Each call is grouped by the last success before it, which is looked up within its
+    minute and else carried over from earlier minutes, so no task orders a whole log.
+    """
+    minute = F.floor(F.unix_micros("requested_at") / 60_000_000)
+    calls = model_calls.select("endpoint", "path", "requested_at", "call_id", minute.alias("minute"), failed().alias("bad"),
+                               F.struct("requested_at", "call_id").alias("at"))
+    success = F.when(~F.col("bad"), F.col("at"))
+    so_far = Window.partitionBy("endpoint", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("endpoint").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = calls.groupBy("endpoint", "minute").agg(F.max(success).alias("last")).select(
+        "endpoint", "minute", F.max("last").over(earlier).alias("carried"))
+    runs = (calls.withColumn("inside", F.max(success).over(so_far)).join(carried, ["endpoint", "minute"])
+            .groupBy("endpoint", F.coalesce("inside", "carried").alias("after")).agg(
+                F.min(F.when(F.col("bad"), F.col("at"))).alias("first"), F.max(F.when(F.col("bad"), F.col("requested_at")))
+                .alias("last_failure_at"), F.max(F.when(~F.col("bad"), F.col("requested_at"))).alias("recovered_at"),
+                F.count_if("bad").alias("failures"), F.count_distinct(F.when(F.col("bad"), F.col("path"))).alias("recordings")))
+    return runs.filter((F.col("failures") > 0) & (F.col("recordings") >= min_recordings)).select(
+        "endpoint", F.col("first.call_id").alias("first_call_id"), F.col("first.requested_at").alias("started_at"),
+        "last_failure_at", "recovered_at", "failures", "recordings")
+
+
 def format_distribution(transcripts: DataFrame) -> DataFrame:
     """Rows, distinct files and bytes per extension, with the share of all distinct files."""
     per_pair = transcripts.groupBy("file_extension", "path", "file_size_bytes").agg(

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.functions import text as tx
 from callscope.functions.time import utc_today
 from callscope.operators.gold import SENTIMENT_BY_TOPIC_SQL, WITH_DETAIL
+from callscope.schemas import ENTITY_LABELS
 
 
 def total_transcriptions(detail: DataFrame) -> DataFrame:
@@ -167,3 +169,16 @@ POSITIVE_VS_NEGATIVE_SQL = "WITH topic_mix AS (" + SENTIMENT_BY_TOPIC_SQL + r"""
 SELECT topic, positive, negative, positive - negative AS difference
 FROM topic_mix ORDER BY topic NULLS FIRST
 """
+
+
+def entity_mentions(enriched: DataFrame) -> DataFrame:
+    """Who and what comes up in calls: mentions, recordings and negative recordings per label and entity."""
+    lists = F.inline(F.array(*[F.struct(F.lit(label).alias("label"), F.col(f"entities.{label}").alias("found"))
+                               for label in ENTITY_LABELS]))
+    negative = F.coalesce(F.lower(tx.py_strip("sentiment")) == "negative", F.lit(False)).alias("negative")
+    mentions = enriched.select("path", negative, lists).select("path", "negative", "label", F.explode("found").alias("raw"))
+    per_path = (mentions.withColumn("entity", F.lower(tx.py_strip("raw"))).filter(F.col("entity") != "")
+                .groupBy("label", "entity", "path").agg(F.count("*").alias("times"), F.max("negative").alias("negative")))
+    return per_path.groupBy("label", "entity").agg(
+        F.sum("times").alias("mentions"), F.count("*").alias("recordings"),
+        F.count_if("negative").alias("negative_recordings"))

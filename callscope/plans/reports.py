@@ -23,7 +23,7 @@ from callscope.operators import monitoring as mon
 from callscope.operators import questions as qs
 from callscope.operators import search
 from callscope.schemas import check_source
-from callscope.sources.tables import read_table
+from callscope.sources.tables import keep, read_table
 
 
 def detail(spark: SparkSession, root: str, source: str = "nlp_prompt",
@@ -409,3 +409,29 @@ def metric_trend(spark: SparkSession, root: str) -> DataFrame:
     """Every metric across logged runs with the change from the previous run."""
     return ev.metric_trend(_history(spark, root))
 
+
+
+# Tracing.
+
+def recording_status(spark: SparkSession, root: str) -> DataFrame:
+    """How far every recording came through landing, transcription and both enrichments."""
+    return mon.recording_status(_audio(spark, root), *[read_table(spark, root, name)
+                                                       for name in ("transcripts", "nlp_task", "nlp_prompt")])
+
+
+def endpoint_downtime(spark: SparkSession, root: str, min_recordings: int = 2) -> DataFrame:
+    """Periods in which a model endpoint answered nothing, for alerts."""
+    return mon.endpoint_downtime(_calls(spark, root), min_recordings)
+
+
+def entity_mentions(spark: SparkSession, root: str, source: str = "nlp_prompt") -> DataFrame:
+    """People, organizations, locations, dates and amounts by how many calls mention them."""
+    return qs.entity_mentions(_enriched(spark, root, source))
+
+
+def eval_judge_sample_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Judge verdicts of both enrichments per recording, with each metric's overall pass rates printed."""
+    compared = keep(ev.compare_judged_paths(*[read_table(spark, root, name)
+                                              for name in ("nlp_task", "nlp_prompt", "reply_log")]), "judged")
+    ev.judged_pass_rates(compared).show(truncate=False)
+    return compared

@@ -70,22 +70,23 @@ EVAL_HISTORY = _schema(("run_id", L), ("run_name", S), ("source_table", S), ("me
 
 LABEL_VOCAB = _schema(("label", S), ("kind", S), ("ordinal", I))
 
+REPLY_LOG = _schema(("reply_id", L), ("task", S), ("request_sha256", S), ("replied_at", TS), ("status_code", I),
+                    ("reply", S))
+
 # Declared schema of every stored table, by table name.
 TABLES: dict[str, T.StructType] = {
     "audio_files": AUDIO_FILES,
     "bronze_audio_files_raw": BRONZE,
     "transcripts": TRANSCRIPTS,
-    "silver_audio_transcription": TRANSCRIPTS,
     "nlp_task": ENRICHED,
     "nlp_prompt": ENRICHED,
-    "silver_audio_nlp_ai_func": ENRICHED,
-    "silver_audio_nlp_ai_query": ENRICHED,
     "gold_audio_sentiment_analysis": GOLD_DETAIL,
     "gold_audio_daily_stats": DAILY_STATS,
     "gold_audio_sentiment_by_topic": SENTIMENT_BY_TOPIC,
     "model_calls": MODEL_CALLS,
     "eval_history": EVAL_HISTORY,
     "label_vocab": LABEL_VOCAB,
+    "reply_log": REPLY_LOG,
 }
 
 # The two enrichment tables a gold refresh or an evaluation may read.
