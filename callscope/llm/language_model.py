@@ -4,8 +4,8 @@ Two word-pair models are fitted, one on the target documents and one on all docu
 the word pairs and the smoothing, so only the texts behind them differ. The score is the difference of the two
 cross-entropies, the mean over a document's words of how much better the background model foresees each.
 
-All documents are counted. Models are then cut to their most frequent words and word pairs, which bounds what each
-task must hold when scoring; rarer pairs fall back to single words, and rarer words share one entry.
+The models hold every word and word pair of the corpus, so they grow with it and stay distributed. Only the losses of
+the most frequent pairs, which make up much of any text, are sent to every task. All other pairs are joined.
 """
 
 from __future__ import annotations
@@ -14,61 +14,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from callscope.llm.words import SPACES, slices, split_words
 from callscope.sources.tables import keep
 
-VOCABULARY = 2**16 - 1
-PAIRS = 2**20
+#: Word pairs whose losses every task holds, at most: 16 bytes each.
+SENT_PAIRS = 2**20
 #: Weight of the single-word model, in words.
 SMOOTHING = 20.0
 
 
-def word_ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Position of each word in the sorted vocabulary, from 1; 0 for other words."""
-    if not len(vocabulary):
-        return np.zeros(len(hashes), dtype=np.int64)
-    at = np.searchsorted(vocabulary, hashes)
-    at[at == len(vocabulary)] = 0
-    return np.where(vocabulary[at] == hashes, at + 1, 0)
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the word before each word (0 at the start of a text), of the word, and the text it belongs to."""
+    words = split_words(texts, SPACES, lower=True)
+    word = words.hashes().view(np.int64)
+    before = np.zeros_like(word)
+    before[1:] = word[:-1]
+    before[words.first[words.first < len(word)]] = 0
+    return before, word, words.text_of()
 
 
-def pair_keys(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the one before it, as one number, and the text it belongs to. A text begins after word 0."""
-    words = split_words(texts, SPACES, lower=True)
-    ids = word_ids(words.hashes().view(np.int64), vocabulary)
-    before = np.zeros_like(ids)
-    before[1:] = ids[:-1]
-    before[words.first[words.first < len(ids)]] = 0
-    return before << 16 | ids, words.text_of()
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for each pair: the first hash, rotated by one bit, xor the second. pair_key does the same."""
+    first = before.view(np.uint64)
+    return (first << np.uint64(1) | first >> np.uint64(63)).view(np.int64) ^ word
 
 
-def count_values(vocabulary: np.ndarray | None):
-    """Counts words, or pairs of them if a vocabulary is given, over whole batches."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, target = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=bool)]
-            for part in slices(batch, "text"):
-                chosen = part.column("target").to_numpy(zero_copy_only=False).astype(bool)
-                if vocabulary is None:
-                    words = split_words(part.column("text"), SPACES, lower=True)
-                    found, owner = words.hashes().view(np.int64), words.text_of()
-                else:
-                    found, owner = pair_keys(part.column("text"), vocabulary)
-                values.append(found)
-                target.append(chosen[owner])
-            values, target = np.concatenate(values), np.concatenate(target)
-            order = np.argsort(values)
-            ordered = values[order]
-            first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
-            ends = np.append(first[1:], len(ordered))[:len(first)]
-            chosen = np.append(0, np.cumsum(target[order]))
-            yield pa.RecordBatch.from_arrays([pa.array(ordered[first]), pa.array(ends - first),
-                                              pa.array(chosen[ends] - chosen[first])], names=["value", "n", "n_target"])
-    return run
+def pair_key() -> Column:
+    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts each word pair over a whole batch, in all texts and in those of the target."""
+    for batch in batches:
+        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool))]
+        for part in slices(batch, "text"):
+            before, word, owner = word_pairs(part.column("text"))
+            found.append((before, word, part.column("target").to_numpy(zero_copy_only=False).astype(bool)[owner]))
+        before, word, target = (np.concatenate(column) for column in zip(*found))
+        keys = pair_keys(before, word)
+        order = np.argsort(keys)
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = keys[order[1:]] != keys[order[:-1]]
+        first = np.flatnonzero(new)
+        ends = np.append(first[1:], len(order))[:len(first)]
+        chosen = np.append(0, np.cumsum(target[order]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(before[order[first]]), pa.array(word[order[first]]), pa.array(ends - first),
+             pa.array(chosen[ends] - chosen[first])], names=["before", "word", "n", "n_target"])
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -83,79 +78,80 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level >= lowest)
 
 
-class PairModel:
-    """Word-pair probabilities of the target and the background over one vocabulary."""
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """Negative log probability of each pair's second word after its first, for the target and the background."""
+    words = keep(pairs.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("n_target").alias("word_n_target")), "words")
+    before = pairs.groupBy("before").agg(F.sum("n").alias("before_n"), F.sum("n_target").alias("before_n_target"))
+    total = words.agg(F.count("*").alias("words"), F.sum("word_n").alias("n"),
+                      F.sum("word_n_target").alias("n_target")).first()
+
+    def loss(count: str) -> Column:
+        single = (F.col(f"word_{count}") + 1) / F.lit(float((total[count] or 0) + max(total["words"], 1)))
+        return -F.log((F.col(count) + SMOOTHING * single) / (F.col(f"before_{count}") + SMOOTHING))
+
+    return pairs.join(words, "word").join(before, "before").select(
+        pair_key().alias("pair"), "n", loss("n_target").alias("target_loss"), loss("n").alias("background_loss"))
+
+
+def add_up(sent: pa.Table):
+    """Sums the losses of the pairs in `sent` over each text, and lists its other pairs."""
+    order = np.argsort(sent["pair"].to_numpy())
+    known_keys = sent["pair"].to_numpy()[order]
+    losses = [sent[c].to_numpy()[order].astype(np.float32) for c in ("target_loss", "background_loss")]
 
-    def __init__(self, vocabulary: np.ndarray, singles: pa.Table, pairs: pa.Table):
-        self.vocabulary = vocabulary
-        keys = pairs["value"].to_numpy()
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        word = singles["word"].to_numpy()
-        self.single, self.pair, self.before = [], [], []
-        for column in ("n_target", "n"):
-            count = np.ones(len(vocabulary) + 1)
-            count[word] += singles[column].to_numpy()
-            self.single.append(count / count.sum())
-            pair = pairs[column].to_numpy()[order].astype(np.float32)
-            self.pair.append(np.append(pair, np.float32(0)))
-            self.before.append(np.bincount(self.keys >> 16, weights=pair, minlength=len(vocabulary) + 1))
-
-    def losses(self, keys: np.ndarray) -> list[np.ndarray]:
-        """Negative log probability of each word after the one before it, for the target and the background."""
-        at = np.searchsorted(self.keys, keys)
-        known = np.append(self.keys, -1)[at] == keys
-        at[~known] = len(self.keys)
-        before, word = keys >> 16, keys & 0xFFFF
-        return [-np.log((pair[at] + SMOOTHING * single[word]) / (total[before] + SMOOTHING))
-                for single, pair, total in zip(self.single, self.pair, self.before)]
-
-
-def score_texts(model: PairModel, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_column):
-                keys, owner = pair_keys(part.column(text_column), model.vocabulary)
-                number = np.bincount(owner, minlength=part.num_rows)
-                target, background = (np.bincount(owner, weights=loss, minlength=part.num_rows) / np.maximum(number, 1)
-                                      for loss in model.losses(keys))
-                columns = dict(zip(part.schema.names, part.columns))
-                none = number == 0
-                columns |= {"n_tokens": pa.array(number), "target_loss": pa.array(target, mask=none),
-                            "background_loss": pa.array(background, mask=none),
-                            "loss_difference": pa.array(target - background, mask=none)}
-                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+            for part in slices(batch, "text"):
+                before, word, owner = word_pairs(part.column("text"))
+                keys, rows = pair_keys(before, word), part.num_rows
+                at = np.searchsorted(known_keys, keys)
+                known = at < len(known_keys)
+                known[known] = known_keys[at[known]] == keys[known]
+                sums = [pa.array(np.bincount(owner[known], weights=loss[at[known]], minlength=rows), pa.float64())
+                        for loss in losses]
+                bounds = np.searchsorted(owner[~known], np.arange(rows + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("_row"), pa.array(np.bincount(owner, minlength=rows)), *sums,
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[~known]))],
+                    names=["_row", "n_tokens", "target_sum", "background_sum", "others"])
     return run
 
 
-def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: str = "text") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: str = "text",
+                             sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """Adds n_tokens, target_loss, background_loss and loss_difference, which is lower the closer a text is.
 
     Rows whose `target_column` is true are the target; all rows are the background. Words are runs of anything but
     ASCII white space, with A-Z lower-cased. A text without words, null included, has null losses. Repeated rows
-    count as often as they occur. Without any target row the target model is the same for all words. Columns of
-    `docs` that have the names of added ones are replaced; all others stay.
+    count as often as they occur. Without any target row the target model is the same for all words. `sent_pairs`
+    bounds what each task holds and has no effect on the scores. Columns of `docs` that have the names of added ones,
+    or _row, are dropped; all others stay.
     """
     added = ["n_tokens", "target_loss", "background_loss", "loss_difference"]
-    docs = docs.drop(*added)
-    source = docs.select(F.col(text_column).alias("text"),
+    docs = keep(docs.drop(*added, "_row").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    source = docs.select("_row", F.col(text_column).alias("text"),
                          F.coalesce(F.col(target_column).cast("boolean"), F.lit(False)).alias("target"))
-    counted = "value long, n long, n_target long"
-    sums = [F.sum("n").alias("n"), F.sum("n_target").alias("n_target")]
-    words = keep(source.mapInArrow(count_values(None), counted).groupBy("value").agg(*sums).where("n > 1"), "words")
-    vocabulary = np.sort(most_frequent(words, VOCABULARY).select("value").toArrow()["value"].to_numpy())
-    pairs = keep(source.mapInArrow(count_values(vocabulary), counted).groupBy("value").agg(*sums), "pairs")
-    singles = pairs.groupBy(F.expr("value & 65535").alias("word")).agg(*sums).toArrow()
-    model = PairModel(vocabulary, singles, most_frequent(pairs, PAIRS).toArrow())
-    schema = StructType(docs.schema.fields + [StructField(added[0], LongType())]
-                        + [StructField(name, DoubleType()) for name in added[1:]])
-    return docs.mapInArrow(score_texts(model, text_column), schema)
+    pairs = keep(source.select("text", "target").mapInArrow(count_pairs, "before long, word long, n long, n_target long")
+                 .groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "pairs")
+    losses = keep(pair_losses(pairs), "losses")
+    sent = most_frequent(losses, sent_pairs).select("pair", "target_loss", "background_loss").toArrow()
+    sums = keep(source.select("_row", "text").mapInArrow(
+        add_up(sent), "_row long, n_tokens long, target_sum double, background_sum double, others array<long>"), "sums")
+    others = (sums.select("_row", F.explode("others").alias("pair")).join(losses, "pair").groupBy("_row")
+              .agg(F.sum("target_loss").alias("target_rest"), F.sum("background_loss").alias("background_rest")))
+
+    def mean(kind: str) -> Column:
+        return F.try_divide(F.col(f"{kind}_sum") + F.coalesce(f"{kind}_rest", F.lit(0.0)), "n_tokens")
+
+    scores = sums.drop("others").join(others, "_row", "left").select(
+        "_row", "n_tokens", mean("target").alias("target_loss"), mean("background").alias("background_loss"))
+    return docs.join(scores, "_row").drop("_row").withColumn(
+        "loss_difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def resemblance_to_good_documents(spark, root: str) -> DataFrame:
     """How much closer each stored document is to those labelled as good than to the whole corpus."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    docs = keep(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-                .join(good, "doc_id", "left"), "labelled")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").join(good, "doc_id", "left")
     return cross_entropy_difference(docs, "target").drop("text", "target")
