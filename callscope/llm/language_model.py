@@ -1,11 +1,13 @@
 """Scores documents by how much more they resemble chosen texts than the corpus as a whole.
 
-Two word-pair models are fitted, one on the target documents and one on all documents. Both share the vocabulary,
-the word pairs and the smoothing, so only the texts behind them differ. The score is the difference of the two
-cross-entropies, the mean over a document's words of how much better the background model foresees each.
-
-The models hold every word and word pair of the corpus, so they grow with it and stay distributed. Only the losses of
-the most frequent pairs, which make up much of any text, are sent to every task. All other pairs are joined.
+Two n-gram models are fitted, one on the target documents and one on all documents. Both share the vocabulary and the
+smoothing, so only the texts behind them differ. The score is the difference of the two cross-entropies, the mean over
+a document's words of how much better the background model foresees each.
+
+A model of order 1 foresees each word by its frequency, one of order 2 by the word before it too. The models hold
+every word (or pair) of the corpus, so they grow with it and stay distributed. Only the losses of the most frequent
+ones, which make up most of any text, are sent to every task. All others are joined. Few pairs of words ever repeat, so
+with order 2 most of the corpus takes part in that join, and its shuffles are several times the size of the texts.
 """
 
 from __future__ import annotations
@@ -26,13 +28,17 @@ SENT_PAIRS = 2**20
 SMOOTHING = 20.0
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the word before each word (0 at the start of a text), of the word, and the text it belongs to."""
+def word_pairs(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the word before each word, of the word, and the text it belongs to.
+
+    The word before is 0 at the start of a text, and everywhere in a model of order 1.
+    """
     words = split_words(texts, SPACES, lower=True)
     word = words.hashes().view(np.int64)
     before = np.zeros_like(word)
-    before[1:] = word[:-1]
-    before[words.first[words.first < len(word)]] = 0
+    if order == 2:
+        before[1:] = word[:-1]
+        before[words.first[words.first < len(word)]] = 0
     return before, word, words.text_of()
 
 
@@ -46,24 +52,26 @@ def pair_key() -> Column:
     return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_pairs(order: int):
     """Counts each word pair over a whole batch, in all texts and in those of the target."""
-    for batch in batches:
-        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool))]
-        for part in slices(batch, "text"):
-            before, word, owner = word_pairs(part.column("text"))
-            found.append((before, word, part.column("target").to_numpy(zero_copy_only=False).astype(bool)[owner]))
-        before, word, target = (np.concatenate(column) for column in zip(*found))
-        keys = pair_keys(before, word)
-        order = np.argsort(keys)
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = keys[order[1:]] != keys[order[:-1]]
-        first = np.flatnonzero(new)
-        ends = np.append(first[1:], len(order))[:len(first)]
-        chosen = np.append(0, np.cumsum(target[order]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(before[order[first]]), pa.array(word[order[first]]), pa.array(ends - first),
-             pa.array(chosen[ends] - chosen[first])], names=["before", "word", "n", "n_target"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool))]
+            for part in slices(batch, "text"):
+                before, word, owner = word_pairs(part.column("text"), order)
+                found.append((before, word, part.column("target").to_numpy(zero_copy_only=False).astype(bool)[owner]))
+            before, word, target = (np.concatenate(column) for column in zip(*found))
+            keys = pair_keys(before, word)
+            line = np.argsort(keys)
+            new = np.ones(len(line), dtype=bool)
+            new[1:] = keys[line[1:]] != keys[line[:-1]]
+            first = np.flatnonzero(new)
+            ends = np.append(first[1:], len(line))[:len(first)]
+            chosen = np.append(0, np.cumsum(target[line]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(before[line[first]]), pa.array(word[line[first]]), pa.array(ends - first),
+                 pa.array(chosen[ends] - chosen[first])], names=["before", "word", "n", "n_target"])
+    return run
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -80,8 +88,10 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 def pair_losses(pairs: DataFrame) -> DataFrame:
     """Negative log probability of each pair's second word after its first, for the target and the background."""
-    words = keep(pairs.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("n_target").alias("word_n_target")), "words")
-    before = pairs.groupBy("before").agg(F.sum("n").alias("before_n"), F.sum("n_target").alias("before_n_target"))
+    words = keep(pairs.groupBy("word").agg(F.sum("n").alias("word_n"),
+                                           F.sum("n_target").alias("word_n_target")), "words")
+    before = keep(pairs.groupBy("before").agg(F.sum("n").alias("before_n"),
+                                              F.sum("n_target").alias("before_n_target")), "contexts")
     total = words.agg(F.count("*").alias("words"), F.sum("word_n").alias("n"),
                       F.sum("word_n_target").alias("n_target")).first()
 
@@ -93,16 +103,16 @@ def pair_losses(pairs: DataFrame) -> DataFrame:
         pair_key().alias("pair"), "n", loss("n_target").alias("target_loss"), loss("n").alias("background_loss"))
 
 
-def add_up(sent: pa.Table):
+def add_up(sent: pa.Table, order: int):
     """Sums the losses of the pairs in `sent` over each text, and lists its other pairs."""
-    order = np.argsort(sent["pair"].to_numpy())
-    known_keys = sent["pair"].to_numpy()[order]
-    losses = [sent[c].to_numpy()[order].astype(np.float32) for c in ("target_loss", "background_loss")]
+    line = np.argsort(sent["pair"].to_numpy())
+    known_keys = sent["pair"].to_numpy()[line]
+    losses = [sent[c].to_numpy()[line].astype(np.float32) for c in ("target_loss", "background_loss")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                before, word, owner = word_pairs(part.column("text"))
+                before, word, owner = word_pairs(part.column("text"), order)
                 keys, rows = pair_keys(before, word), part.num_rows
                 at = np.searchsorted(known_keys, keys)
                 known = at < len(known_keys)
@@ -117,26 +127,27 @@ def add_up(sent: pa.Table):
     return run
 
 
-def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: str = "text",
+def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: str = "text", order: int = 1,
                              sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """Adds n_tokens, target_loss, background_loss and loss_difference, which is lower the closer a text is.
 
     Rows whose `target_column` is true are the target; all rows are the background. Words are runs of anything but
     ASCII white space, with A-Z lower-cased. A text without words, null included, has null losses. Repeated rows
-    count as often as they occur. Without any target row the target model is the same for all words. `sent_pairs`
-    bounds what each task holds and has no effect on the scores. Columns of `docs` that have the names of added ones,
-    or _row, are dropped; all others stay.
+    count as often as they occur. Without any target row the target model is the same for all words. `order` is 1 or 2.
+    `sent_pairs` bounds what each task holds and has no effect on the scores. Columns of `docs` that have the names of
+    added ones, or _row, are dropped; all others stay.
     """
     added = ["n_tokens", "target_loss", "background_loss", "loss_difference"]
     docs = keep(docs.drop(*added, "_row").withColumn("_row", F.monotonically_increasing_id()), "numbered")
     source = docs.select("_row", F.col(text_column).alias("text"),
                          F.coalesce(F.col(target_column).cast("boolean"), F.lit(False)).alias("target"))
-    pairs = keep(source.select("text", "target").mapInArrow(count_pairs, "before long, word long, n long, n_target long")
+    counted = "before long, word long, n long, n_target long"
+    pairs = keep(source.select("text", "target").mapInArrow(count_pairs(order), counted)
                  .groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "pairs")
     losses = keep(pair_losses(pairs), "losses")
     sent = most_frequent(losses, sent_pairs).select("pair", "target_loss", "background_loss").toArrow()
-    sums = keep(source.select("_row", "text").mapInArrow(
-        add_up(sent), "_row long, n_tokens long, target_sum double, background_sum double, others array<long>"), "sums")
+    summed = "_row long, n_tokens long, target_sum double, background_sum double, others array<long>"
+    sums = keep(source.select("_row", "text").mapInArrow(add_up(sent, order), summed), "sums")
     others = (sums.select("_row", F.explode("others").alias("pair")).join(losses, "pair").groupBy("_row")
               .agg(F.sum("target_loss").alias("target_rest"), F.sum("background_loss").alias("background_rest")))
 

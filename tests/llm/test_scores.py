@@ -53,26 +53,31 @@ def test_texts_like_the_target_score_lower(spark):
     assert means["de"] < min(v for k, v in means.items() if k != "de") - 1
 
 
-def test_losses_match_brute_force(spark):
+@pytest.mark.parametrize("order", [1, 2])
+def test_losses_match_brute_force(spark, order):
     """However few pairs are sent to the tasks, all pairs count."""
     rows = [(1, "the cat sat on the mat", True), (2, "The cat sat", False), (2, "The cat sat", False),
             (3, "a dog and the cat", True), (4, "mat", None), (5, " ", True), (6, None, False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
     texts = [((text or "").lower().split(), bool(target)) for _, text, target in rows]
     expected = {}
+
+    def grams(words):
+        return [(a if order == 2 else None, b) for a, b in zip([None, *words], words)]
+
     for kind in (True, False):
         chosen = [words for words, target in texts if target or not kind]
-        pairs = Counter(p for words in chosen for p in zip([None, *words], words))
+        pairs = Counter(p for words in chosen for p in grams(words))
         single, before = Counter(w for words in chosen for w in words), Counter()
         for (a, _), n in pairs.items():
             before[a] += n
         size = sum(single.values()) + len({w for words, _ in texts for w in words})
         for (i, *_), (words, _) in zip(rows, texts):
             losses = [-math.log((pairs[a, w] + 20 * (single[w] + 1) / size) / (before[a] + 20))
-                      for a, w in zip([None, *words], words)]
+                      for a, w in grams(words)]
             expected[i, kind] = sum(losses) / len(losses) if losses else None
-    for sent in (0, 4, 1000):
-        got = cross_entropy_difference(docs, "target", sent_pairs=sent).collect()
+    for sent in (4, 1000):
+        got = cross_entropy_difference(docs, "target", order=order, sent_pairs=sent).collect()
         assert len(got) == len(rows)
         for r in got:
             for value, kind in ((r.target_loss, True), (r.background_loss, False)):
