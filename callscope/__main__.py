@@ -3,8 +3,8 @@
     spark-submit --py-files callscope.zip -m callscope build_daily_stats --root s3a://b/tables \\
         --out s3a://b/reports/daily --param source=nlp_task
 
-Report jobs (``callscope.plans.reports``) and writing jobs (``callscope.plans.pipeline``)
-are found by name.  Jobs that call models take ``--speech-url`` and ``--chat-url``
+Report jobs (``callscope.plans.reports``), writing jobs (``callscope.plans.pipeline``) and
+repairs (``callscope.plans.recovery``) are found by name.  Jobs that call models take ``--speech-url`` and ``--chat-url``
 (chat-completions endpoints); ``--judge-url`` defaults to the chat endpoint.
 The result is written as Parquet to ``--out``, or shown when it is omitted.
 """
@@ -17,9 +17,10 @@ import json
 
 from pyspark.sql import SparkSession
 
-from callscope.operators.inference import ChatEndpoint, SpeechEndpoint
-from callscope.plans import pipeline, reports
+from callscope.operators.inference import CallPolicy, ChatEndpoint, SpeechEndpoint
+from callscope.plans import pipeline, recovery, reports
 
+SPEECH_JOBS = {"transcribe_audio", "retry_transcriptions", "refresh_overwritten_recordings"}
 MODEL_PARAMETERS = {"backend", "speech_backend", "chat_backend", "judge_backend"}
 
 
@@ -42,9 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--judge-url")
     parser.add_argument("--model", help="model name sent to the chat endpoint")
     parser.add_argument("--api-key-env", help="environment variable holding the API key")
+    parser.add_argument("--keep-failures", action="store_true",
+                        help="store requests that keep failing without a reply instead of ending the job")
     args = parser.parse_args(argv)
 
-    job = getattr(reports, args.job, None) or getattr(pipeline, args.job, None)
+    job = next((getattr(m, args.job) for m in (reports, pipeline, recovery) if hasattr(m, args.job)), None)
     if job is None or not callable(job) or args.job.startswith("_"):
         parser.error(f"unknown job {args.job!r}")
     params = dict(p.split("=", 1) for p in args.param)
@@ -55,13 +58,16 @@ def main(argv: list[str] | None = None) -> None:
              if args.judge_url else chat)
     speech = SpeechEndpoint("speech", args.speech_url, api_key_env=args.api_key_env) if args.speech_url else None
     backends = {"speech_backend": speech, "chat_backend": chat, "judge_backend": judge,
-                "backend": speech if args.job == "transcribe_audio" else chat}
+                "backend": speech if args.job in SPEECH_JOBS else chat}
     for name in MODEL_PARAMETERS & set(accepted):
         if backends[name] is None and accepted[name].default is inspect.Parameter.empty:
             parser.error(f"job {args.job} needs an endpoint for {name}")
         if backends[name] is not None:
             params[name] = backends[name]
 
+    if args.keep_failures and "policy" in accepted:
+        params["policy"] = CallPolicy(capture_errors=True)
+
     spark = SparkSession.builder.appName(f"callscope-{args.job}").getOrCreate()
     result = job(spark, args.root, **params)
     if args.out:

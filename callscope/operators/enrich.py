@@ -20,6 +20,7 @@ from callscope.functions import baselines as bl
 from callscope.functions import text as tx
 from callscope.functions.entities import parse_entities
 from callscope.operators.inference import Backend, CallPolicy, model_call, prompt_calls, prompt_text
+from callscope.operators.replay import LOG_NAME, logged_reply
 from callscope.schemas import ENTITY_LABELS, TASK_MODEL_NAME, TOPICS
 
 TRANSCRIPT_COLUMNS = ("path", "file_name", "file_extension", "transcription_text", "_ingested_date",
@@ -46,6 +47,9 @@ PROMPTS = {
     "topic": TOPIC_INSTRUCTION,
     "translation_it": TRANSLATE_INSTRUCTION,
 }
+# The task under which each output's requests are logged.
+TASKS = {"sentiment": "sentiment", "summary": "summary", "entities": "entities", "topic": "topic",
+         "translation_it": "translate"}
 
 
 def nonblank_transcripts(transcripts: DataFrame) -> DataFrame:
@@ -123,6 +127,19 @@ def enrich_prompts(transcripts: DataFrame, backend: Backend, policy: CallPolicy
                          F.lit(model_name or backend.name).alias("_nlp_model"))
 
 
+def enrich_from_log(transcripts: DataFrame, answers: DataFrame) -> DataFrame:
+    """The prompt-path table with replies from a log (``replay.logged_answers``) instead of a model.
+
+    A request without a logged reply gives NULL.
+    """
+    asked = nonblank_transcripts(transcripts).withColumn("request_sha256", F.sha2("transcription_text", 256))
+    replies = {c: logged_reply(F.col(TASKS[c])) for c in OUTPUT_COLUMNS}
+    replies["entities"] = parse_entities(replies["entities"])
+    return asked.join(answers, "request_sha256", "left").select(
+        *TRANSCRIPT_COLUMNS, *[replies[c].alias(c) for c in OUTPUT_COLUMNS],
+        F.current_timestamp().alias("_analyzed_at"), F.lit(LOG_NAME).alias("_nlp_model"))
+
+
 NONBLANK_TRANSCRIPTS_SQL = r"""
 SELECT path, _transcribed_at, transcription_text FROM transcripts
 WHERE trim(transcription_text, ' ') <> ''

@@ -3,8 +3,9 @@
 A *backend* is a picklable object with a ``name`` and an ``open()`` method.
 ``open()`` runs once per Spark task and returns a function that maps a list of
 inputs (prompt strings or audio bytes) to the same number of ``(reply, error)``
-pairs, in order; ``error`` is None on success.  The operator handles batching,
-NULL pass-through, bounded retries with back-off and error capture.
+pairs, in order; ``error`` is None on success.  A third element may give the HTTP
+status.  The operator handles batching, NULL pass-through, bounded retries with
+back-off and error capture, and notes the time, status and error of every attempt.
 
 The call runs in an iterator pandas UDF (Arrow batches, one backend per task)
 that is marked nondeterministic, so Catalyst never evaluates it twice for one
@@ -14,6 +15,7 @@ row and never moves a filter below it: filter rows *before* calling.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import json
 import os
 import time
@@ -24,7 +26,7 @@ from dataclasses import dataclass, field
 from typing import Any, Protocol
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,12 +34,15 @@ CALL_RESULT = T.StructType([
     T.StructField("reply", T.StringType()),
     T.StructField("error", T.StringType()),
     T.StructField("attempts", T.IntegerType()),
-    T.StructField("requested_at", T.TimestampType()),
-    T.StructField("latency_ms", T.LongType()),
-    T.StructField("attempt_errors", T.ArrayType(T.StringType())),
+    T.StructField("tries", T.ArrayType(T.StructType([
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("latency_ms", T.LongType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("error", T.StringType())]))),
 ])
 
-BatchFn = Callable[[list[Any]], Sequence[tuple[str | None, str | None]]]
+Answer = tuple[str | None, str | None] | tuple[str | None, str | None, int | None]
+BatchFn = Callable[[list[Any]], Sequence[Answer]]
 
 
 class Backend(Protocol):
@@ -57,54 +62,52 @@ class CallPolicy:
     ``max_retries`` extra attempts follow a failed one, waiting ``backoff_seconds``
     doubled each time.  With ``capture_errors`` a request that keeps failing gives a
     NULL reply and its error text; without it the task fails.  ``batch_size`` inputs
-    go to the backend at once, and ``concurrency`` batches run in parallel per task.
+    go to the backend at once and share one time in the log, which suits models that
+    work on batches.  ``concurrency`` batches run in parallel per task.
     """
 
     max_retries: int = 2
     backoff_seconds: float = 0.5
     capture_errors: bool = False
-    batch_size: int = 8
+    batch_size: int = 1
     concurrency: int = 1
 
 
+def failure(exc: Exception) -> Answer:
+    """A failed request: no reply, the error text, and the HTTP status if there was one."""
+    return None, f"{type(exc).__name__}: {exc}", getattr(exc, "code", None)
+
+
 def _call_batch(fn: BatchFn, inputs: list[Any], policy: CallPolicy) -> list[dict[str, Any]]:
-    n = len(inputs)
-    out: list[dict[str, Any]] = [
-        {"reply": None, "error": None, "attempts": 0, "requested_at": None, "latency_ms": None,
-         "attempt_errors": []} for _ in range(n)]
+    out: list[dict[str, Any]] = [{"reply": None, "error": None, "attempts": 0, "tries": []} for _ in inputs]
     pending = [i for i, x in enumerate(inputs) if x is not None]
-    started = pd.Timestamp.now(tz="UTC")
-    t0 = time.monotonic()
     for attempt in range(policy.max_retries + 1):
         if not pending:
             break
         if attempt:
             time.sleep(policy.backoff_seconds * (2 ** (attempt - 1)))
-        try:
-            results = list(fn([inputs[i] for i in pending]))
-            if len(results) != len(pending):
-                raise BackendError(f"backend returned {len(results)} results for {len(pending)} inputs")
-        except Exception as exc:
-            message = f"{type(exc).__name__}: {exc}"
-            results = [(None, message)] * len(pending)
         still = []
-        for i, (reply, error) in zip(pending, results):
-            rec = out[i]
-            rec["attempts"] = attempt + 1
-            if rec["requested_at"] is None:
-                rec["requested_at"] = started
-            if error is None:
-                rec["reply"] = reply
-            else:
-                rec["attempt_errors"].append(str(error))
-                still.append(i)
+        for begin in range(0, len(pending), policy.batch_size):
+            sent = pending[begin:begin + policy.batch_size]
+            requested_at, t0 = dt.datetime.now(dt.timezone.utc), time.monotonic()
+            try:
+                results = list(fn([inputs[i] for i in sent]))
+                if len(results) != len(sent):
+                    raise BackendError(f"backend returned {len(results)} results for {len(sent)} inputs")
+            except Exception as exc:
+                results = [failure(exc)] * len(sent)
+            latency = int((time.monotonic() - t0) * 1000)
+            for i, (reply, error, *status) in zip(sent, results):
+                ok = error is None
+                out[i]["attempts"] = attempt + 1
+                out[i]["reply"] = reply if ok else None
+                out[i]["error"] = None if ok else str(error)
+                out[i]["tries"].append({
+                    "requested_at": requested_at, "latency_ms": latency,
+                    "status_code": status[0] if status else 200 if ok else None, "error": out[i]["error"]})
+                if not ok:
+                    still.append(i)
         pending = still
-    elapsed = int((time.monotonic() - t0) * 1000)
-    for i in range(n):
-        if out[i]["attempts"]:
-            out[i]["latency_ms"] = elapsed
-    for i in pending:
-        out[i]["error"] = out[i]["attempt_errors"][-1]
     if pending and not policy.capture_errors:
         raise BackendError(f"{len(pending)} request(s) failed after {policy.max_retries + 1} attempts: "
                            f"{out[pending[0]]['error']}")
@@ -128,7 +131,7 @@ def ship_by_value(module_name: str) -> None:
 
 
 def model_call(column: Column, backend: Backend, policy: CallPolicy = CallPolicy()) -> Column:
-    """Struct of reply, error, attempts, first request time, latency and per-attempt errors.
+    """Struct of reply, error, number of attempts, and time, latency, status and error of each.
 
     NULL inputs give a NULL reply without a request.  The operator's code and the
     backend's are shipped with the plan (see ``ship_by_value``).
@@ -153,8 +156,6 @@ def model_call(column: Column, backend: Backend, policy: CallPolicy = CallPolicy
                 rows = [r for part in parts for r in part]
                 frame = pd.DataFrame(rows, columns=CALL_RESULT.fieldNames())
                 frame["attempts"] = frame["attempts"].astype("int32")
-                frame["latency_ms"] = frame["latency_ms"].astype("Int64")
-                frame["requested_at"] = pd.to_datetime(frame["requested_at"], utc=True)
                 yield frame
         finally:
             if pool is not None:
@@ -186,9 +187,6 @@ def prompt_calls(text: Column, instructions: Sequence[str], backend: Backend,
         def call_rows(chunk: list[str | None]) -> list[list[dict[str, Any]]]:
             prompts = [None if t is None else head + t for t in chunk for head in heads]
             results = _call_batch(fn, prompts, policy)
-            for r in results:
-                if r["requested_at"] is not None:
-                    r["requested_at"] = r["requested_at"].to_pydatetime()
             return [results[i * width:(i + 1) * width] for i in range(len(chunk))]
 
         try:
@@ -205,6 +203,29 @@ def prompt_calls(text: Column, instructions: Sequence[str], backend: Backend,
     return udf(text)
 
 
+def request_log(calls: DataFrame) -> DataFrame:
+    """One row per attempt of each call, in the columns of the model-call log.
+
+    ``calls`` has path, endpoint, task, request_sha256, request_bytes and call.
+    ``call_id`` is a 64-bit hash of the request and its first time, and ``retry_of``
+    is the id of the attempt before.
+    """
+    first = F.get("call.tries", F.lit(0)).getField("requested_at")
+    tries = calls.select("*", first.alias("first_at"), F.posexplode("call.tries").alias("place", "try"))
+
+    def call_id(place: Column) -> Column:
+        return F.xxhash64("path", "task", "request_sha256", "first_at", place)
+
+    nothing = F.lit(None)
+    return tries.select(
+        call_id(F.col("place")).alias("call_id"), F.when(F.col("place") > 0, call_id(F.col("place") - 1)).alias("retry_of"),
+        "path", "endpoint", "task", (F.col("place") + 1).alias("attempt"), "try.requested_at", "try.latency_ms",
+        "try.status_code", "try.error", "request_bytes", "request_sha256",
+        F.when(F.col("try.error").isNull(), F.col("call.reply")).alias("reply"),
+        nothing.cast("long").alias("input_tokens"), nothing.cast("long").alias("output_tokens"),
+        nothing.cast("double").alias("audio_seconds"), nothing.cast("string").alias("detected_language"))
+
+
 def _backend_modules(backend: Backend) -> set[str]:
     modules = {type(backend).__module__}
     fields = vars(backend) if hasattr(backend, "__dict__") else {}
@@ -231,13 +252,13 @@ class FunctionBackend:
     def open(self) -> BatchFn:
         fn = self.factory()
 
-        def call(inputs: list[Any]) -> list[tuple[str | None, str | None]]:
+        def call(inputs: list[Any]) -> list[Answer]:
             out = []
             for x in inputs:
                 try:
                     out.append((fn(x), None))
                 except Exception as exc:
-                    out.append((None, f"{type(exc).__name__}: {exc}"))
+                    out.append(failure(exc))
             return out
         return call
 
@@ -276,7 +297,7 @@ class ChatEndpoint:
     def open(self) -> BatchFn:
         headers = _auth_headers(self.api_key_env)
 
-        def call(prompts: list[str]) -> list[tuple[str | None, str | None]]:
+        def call(prompts: list[str]) -> list[Answer]:
             out = []
             for prompt in prompts:
                 body: dict[str, Any] = {"model": self.model or self.name,
@@ -288,7 +309,7 @@ class ChatEndpoint:
                     reply = _post_json(self.url, body, headers, self.timeout)
                     out.append((reply["choices"][0]["message"]["content"], None))
                 except Exception as exc:
-                    out.append((None, f"{type(exc).__name__}: {exc}"))
+                    out.append(failure(exc))
             return out
         return call
 
@@ -311,7 +332,7 @@ class SpeechEndpoint:
     def open(self) -> BatchFn:
         headers = _auth_headers(self.api_key_env)
 
-        def call(blobs: list[bytes]) -> list[tuple[str | None, str | None]]:
+        def call(blobs: list[bytes]) -> list[Answer]:
             out = []
             for blob in blobs:
                 try:
@@ -326,6 +347,6 @@ class SpeechEndpoint:
                             reply = json.loads(response.read().decode("utf-8"))
                     out.append((reply[self.reply_field], None))
                 except Exception as exc:
-                    out.append((None, f"{type(exc).__name__}: {exc}"))
+                    out.append(failure(exc))
             return out
         return call

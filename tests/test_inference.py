@@ -57,7 +57,7 @@ def test_retries_then_succeeds(spark):
     df = spark.createDataFrame([("flaky-1",)], "x string")
     policy = CallPolicy(max_retries=2, backoff_seconds=0.0)
     r = df.select(model_call(F.col("x"), CountingBackend(folder, failures=2), policy).alias("r")).first().r
-    assert r.reply == "FLAKY-1" and r.attempts == 3 and r.attempt_errors == ["503 upstream busy"] * 2
+    assert r.reply == "FLAKY-1" and r.attempts == 3 and [t.error for t in r.tries] == ["503 upstream busy"] * 2 + [None]
 
 
 def test_failure_fails_the_task_unless_captured(spark):
@@ -75,7 +75,7 @@ def test_failure_fails_the_task_unless_captured(spark):
 
 def test_wrong_result_count_fails(spark):
     df = spark.createDataFrame([("a",), ("b",)], "x string").coalesce(1)
-    policy = CallPolicy(max_retries=0, backoff_seconds=0.0)
+    policy = CallPolicy(max_retries=0, backoff_seconds=0.0, batch_size=2)
     with pytest.raises(Exception, match="returned 1 results for 2 inputs"):
         df.select(model_call(F.col("x"), CountingBackend(tempfile.mkdtemp(), wrong_count=True),
                              policy)).collect()
