@@ -1,5 +1,6 @@
 """Near duplicates, benchmark overlap and repeated spans against brute-force versions."""
 
+import random
 import re
 
 from callscope.llm.contamination import find_overlap
@@ -88,3 +89,31 @@ def test_repeated_passages_stay_once(spark):
     assert got[3].text == "" and got[7].text == "Between them. " and got[5].text is None and got[6].text == ""
     assert got[8].n_removed == 0 and got[9].n_removed > 0
     assert remove_repeated_spans(nothing(spark)).count() == 0
+
+
+def test_passages_are_found_wherever_they_start(spark):
+    """Passages of 51 words without full stops, each after openings of different lengths and before different ends."""
+    rng = random.Random(5)
+
+    def words(n, most=10**6):
+        return [f"w{rng.randrange(most)}" for _ in range(n)]
+
+    passages = [words(51) for _ in range(150)] + [words(51, 3) for _ in range(20)] + [["again"] * 51]
+    rows = [(1000 * copy + i, " ".join(words(rng.randrange(40)) + passage + words(rng.randrange(40))))
+            for i, passage in enumerate(passages) for copy in (0, 1)]
+    got = {r.doc_id: r for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        left = got[i].text.split()
+        if i < 150:
+            assert got[i].text == text
+        elif i >= 1000:
+            assert len(left) <= len(text.split()) - 18
+            outside = set(text.split()) - set(passages[i - 1000])
+            assert outside <= set(left)
+
+
+def test_short_repeats_within_sentences_stay(spark):
+    phrase = " ".join(f"common{i}" for i in range(17))
+    rows = [(i, f"Opening {i} has {phrase} and end {i}.") for i in range(5)]
+    got = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows)
