@@ -127,7 +127,7 @@ def add_up(sent: pa.Table, order: int):
     return run
 
 
-def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: str = "text", order: int = 1,
+def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: str = "text", order: int = 2,
                              sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """Adds n_tokens, target_loss, background_loss and loss_difference, which is lower the closer a text is.
 
@@ -161,8 +161,8 @@ def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: s
 
 
 def resemblance_to_good_documents(spark, root: str) -> DataFrame:
-    """How much closer each stored document is to those labelled as good than to the whole corpus."""
+    """How much closer each stored document is to those labelled as good than to the whole corpus, by word pairs."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").join(good, "doc_id", "left")
-    return cross_entropy_difference(docs, "target").drop("text", "target")
+    return cross_entropy_difference(docs, "target", order=2).drop("text", "target")

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from callscope.llm.language_model import cross_entropy_difference
+from callscope.llm.language_model import cross_entropy_difference, resemblance_to_good_documents
 from callscope.llm.quality import base_failed, judge_quality
 from callscope.llm.secrets import find_candidates, find_secrets
 from tests.conftest import data_root
@@ -53,6 +53,17 @@ def test_texts_like_the_target_score_lower(spark):
     assert means["de"] < min(v for k, v in means.items() if k != "de") - 1
 
 
+def test_scrambled_words_resemble_good_documents_less(spark, tmp_path):
+    good = "the quick brown fox jumps over a lazy dog while seven small birds sing"
+    scrambled = "dog a birds the over sing brown while lazy jumps seven fox small quick"
+    docs = [(i, good) for i in range(30)] + [(i, scrambled) for i in range(30, 60)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1) for i in range(20)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.doc_id: r.loss_difference for r in resemblance_to_good_documents(spark, str(tmp_path)).collect()}
+    assert got[25] < got[35] - 0.5
+
+
 @pytest.mark.parametrize("order", [1, 2])
 def test_losses_match_brute_force(spark, order):
     """However few pairs are sent to the tasks, all pairs count."""
