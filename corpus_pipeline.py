@@ -27,9 +27,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near copies: of those with the smallest id, the first; null ids come last.
+
+    Rows that repeat an id and have no text are copies too.
+    """
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    blank = F.expr("n_shingles = 0 AND doc_id IS NOT NULL")
+    group = F.struct(blank.alias("blank"), F.when(blank, F.col("doc_id")).otherwise(F.col("component_id")).alias("id"))
+    groups = keep(found.select("_row", "doc_id", group.alias("group")), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = groups.groupBy("group").agg(F.min(order)["_row"].alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(kept, "group").where("_row <> kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -116,6 +116,18 @@ def test_urls_are_checked_as_of_their_fetch(spark):
     assert {r.page_id for r in got if r.blocked} == {2, 4, 6} and len(got) == 9
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other, third = ("one two three four five six seven", "a text that nobody else has written so far",
+                          "only rows without any id have these words")
+    rows = [(3, text), (3, text), (None, text), (2, text), (2, text), (5, other), (5, other), (None, third), (None, third),
+            (6, None), (6, None), (7, None), (None, "rows without an id that are not copies all stay here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(2, text), (5, other), (None, third), (6, None), (7, None), rows[-1]], key=str)
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark):
     root = os.path.join(data_root(), "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
