@@ -20,6 +20,8 @@ from callscope.sources.tables import keep, work_root
 LEAST_SHARED_BYTES = 100
 RECORDS_PER_ARCHIVE = 2_000
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+MEMBER_START = re.compile(rb"\x1f\x8b\x08")
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 BREAK = b"\r\n\r\n"
 
 
@@ -105,48 +107,88 @@ def fields_of(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
-def read_member(data: bytes, at: int) -> tuple[list[dict], int]:
-    """The records at `at`, packed or plain, and the byte after them."""
-    if not data.startswith(b"\x1f\x8b", at):
-        record, end = parse_record(data, at)
-        return [record], end
+def unpack(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at `at` holds, the byte after it, and what is wrong with it.
+
+    Of a damaged member, that is all before the damage and where unpacking stopped.
+    """
     unpacker = zlib.decompressobj(wbits=31)
     parts, block = [], at
-    try:
-        while not unpacker.eof and block < len(data):
-            parts.append(unpacker.decompress(data[block:block + 65536]))
-            block += 65536
-    except zlib.error as problem:
-        raise ValueError(f"damaged member: {problem}") from problem
-    if not unpacker.eof:
-        raise ValueError("member is cut short")
-    inside, records, place = b"".join(parts), [], 0
+    while not unpacker.eof and block < len(data):
+        packed, before = data[block:block + 65536], unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(packed))
+        except zlib.error as error:
+            for i in range(len(packed)):
+                try:
+                    parts.append(before.decompress(packed[i:i + 1]))
+                except zlib.error:
+                    break
+            return b"".join(parts), block + i, f"damaged member: {error}"
+        block += len(packed)
+    return b"".join(parts), block - len(unpacker.unused_data), None if unpacker.eof else "member is cut short"
+
+
+def read_member(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    """The sound records at `at`, packed or plain, with a row for each gap between them; the byte after them; and what
+    is wrong with the packing. Raises ValueError if there is no sound record."""
+    if not data.startswith(b"\x1f\x8b", at):
+        record, end = parse_record(data, at)
+        return [record], end, None
+    inside, end, damage = unpack(data, at)
+    rows, place, problem, sound = [], 0, None, False
     while place < len(inside):
-        record, place = parse_record(inside, place)
-        records.append(record)
-    return records, min(block, len(data)) - len(unpacker.unused_data)
+        try:
+            record, place = parse_record(inside, place)
+        except ValueError as error:
+            if problem is None:
+                problem = str(error)
+                rows.append({"problem": problem})
+            found = VERSION_LINE.search(inside, place + 1)
+            place = found.start() if found else len(inside)
+            continue
+        rows.append(record)
+        problem, sound = None, True
+    if not sound:
+        raise ValueError(damage or problem or "empty member")
+    if damage and problem is not None:
+        rows.pop()  # the record that the damage cut off
+    return rows, end, damage
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """All sound records of an archive with their place, and a row with `problem` for each gap between them."""
-    at, gap, problem = 0, None, None
+    """All sound records of an archive with their place, and a row with `problem` for each gap between them.
+
+    Records packed together, and gaps between them, have the place of their member.
+    """
+    at, gap, problem, held = 0, None, None, []
+
+    def close(end: int) -> Iterator[dict]:
+        for row in [*held, {"problem": problem}]:
+            yield row | {"offset": gap, "length": end - gap}
+
     while at < len(data):
+        stop = at
         try:
-            records, end = read_member(data, at)
+            rows, end, damage = read_member(data, at)
         except ValueError as error:
             if gap is None:
                 gap, problem = at, str(error)
-            found = RECORD_START.search(data, at + 1)
-            at = found.start() if found else len(data)
-            continue
-        if gap is not None:
-            yield {"offset": gap, "length": at - gap, "problem": problem}
-            gap = None
-        for record in records:
-            yield record | {"offset": at, "length": end - at}
-        at = end
+        else:
+            if gap is not None:
+                yield from close(at)
+                gap, held = None, []
+            if damage is None:
+                for row in rows:
+                    yield row | {"offset": at, "length": end - at}
+                at = end
+                continue
+            gap, problem, held, stop = at, damage, rows, end
+        # Up to where unpacking stopped, plain records can be those just read; only another member can start there.
+        found = MEMBER_START.search(data, at + 1, stop + 2) or RECORD_START.search(data, max(at + 1, stop))
+        at = found.start() if found else len(data)
     if gap is not None:
-        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
+        yield from close(len(data))
 
 
 RECORDS = ("archive string, offset long, length long, problem string, record_id string, record_type string, url string, "

@@ -101,6 +101,29 @@ def test_damaged_archives_lose_only_the_damage(packed):
     assert sum(r["length"] for r in rows) == len(data)
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_sound_records_of_a_damaged_member_come_back(level):
+    import random
+    import zlib
+
+    from callscope.llm.web_archive import build_record
+    rng = random.Random(2)
+    records = [build_record({"id": i, "url": None, "payload": rng.randbytes(30_000), "refers_to": None}, "2026-01-01T00:00:00Z")
+               for i in range(6)]
+    # Deliberately corrupted: one byte in the payload of the third record, before packing.
+    spoilt = [*records[:2], records[2][:-90] + bytes([records[2][-90] ^ 255]) + records[2][-89:], *records[3:]]
+
+    def read(data):
+        rows = list(salvage(data))
+        return [int(r["record_id"][10:-1]) for r in rows if "record_id" in r], [r["problem"] for r in rows if r.get("problem")]
+
+    whole, bad = (zlib.compress(b"".join(x), level, wbits=31) for x in (records, spoilt))
+    assert read(whole) == ([0, 1, 2, 3, 4, 5], [])
+    assert read(bad) == ([0, 1, 3, 4, 5], ["payload does not match its digest"])
+    assert read(whole[:-20_000]) == ([0, 1, 2, 3, 4], ["member is cut short"])
+    assert read(whole[:-20_000] + zlib.compress(records[0], wbits=31))[0][-1] == 0
+
+
 def test_urls_are_checked_as_of_their_fetch(spark):
     def day(n):
         return dt.datetime(2026, 1, n)
