@@ -118,7 +118,9 @@ def duplicate_paths(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
         # A digest of the whole row stands for it: 256 bits keep different rows apart.
-        row = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+        row = F.sha2(F.to_json(F.struct(*df.columns), {
+            "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
         dups = (df.select("path", row.alias("_row")).groupBy("path")
                 .agg(F.count("*").alias("copies"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
                 .filter(F.col("copies") > 1)

@@ -73,3 +73,14 @@ def test_approximate_latency_ranks_within_one_percent(spark, sf001):
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks, (row, q)
             assert min(abs(r - q * n) for r in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_copies_that_differ_in_microseconds_are_not_identical(spark):
+    from callscope.operators.monitoring import duplicate_paths
+
+    rows = spark.sql("""SELECT * FROM VALUES ('a', TIMESTAMP '2026-01-01 00:00:00.000001'),
+        ('a', TIMESTAMP '2026-01-01 00:00:00.000002'), ('b', TIMESTAMP '2026-01-01 00:00:00.000001'),
+        ('b', TIMESTAMP '2026-01-01 00:00:00.000001') AS t(path, at)""")
+    for kind in ("timestamp", "timestamp_ntz"):
+        got = duplicate_paths({"calls": rows.withColumn("at", rows["at"].cast(kind))}).collect()
+        assert {r.path: r.identical for r in got} == {"a": False, "b": True}
