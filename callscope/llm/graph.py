@@ -1,4 +1,4 @@
-"""Connected components of an edge table."""
+"""Connected components of an edge table, and joins to the groups they form."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from callscope.sources.tables import keep
 
 
-
 def components(edges: DataFrame) -> DataFrame:
     """Labels each node of the edges (a, b) with the smallest node it can reach: columns node, component.
 
@@ -37,3 +36,15 @@ def components(edges: DataFrame) -> DataFrame:
         turn += 1
     roots = keep(roots, "roots")
     return roots.join(roots.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, size: str) -> DataFrame:
+    """Joins each row to the row of a stored `table` that has its key. Column `size` counts the rows that have the key.
+
+    Keys that hold over a thousandth of all rows number at most a thousand. They are broadcast, so no task gets all
+    rows of such a key; the other keys are joined as Spark sees fit.
+    """
+    total = table.agg(F.sum(size)).first()[0] or 0
+    hot = F.col(size) * 1000 > total
+    few, rest = F.broadcast(table.where(hot).drop(size)), table.where(~hot).drop(size)
+    return rows.join(few, key).unionByName(rows.join(few.select(key), key, "left_anti").join(rest, key))
