@@ -2,14 +2,14 @@
 
 These keep the output shape of the task path (label sets, struct fields,
 one string per row) and run entirely in the JVM.  They are rule baselines,
-not language models: lexicon counts for sentiment and topic, the lead sentence
+not language models: lexicon counts for sentiment and topic, the most telling passage
 as the summary, patterns for entities and a word glossary for translation.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -93,11 +93,46 @@ def task_topic(text: Column, labels: Sequence[str] = TOPICS,
         best.getField("hits") > 0, best.getField("label")).otherwise(F.lit(fallback))
 
 
-def task_summary(text: Column) -> Column:
-    """Lead sentence of the text, or the whole text when no sentence ends."""
+# Courtesies of a call, which say nothing about its subject.
+COURTESIES = ("hello", "good morning", "good afternoon", "good evening", "thank you for calling", "speaking", "my name is",
+              "you are through to", "goodbye", "have a nice day")
+
+
+def task_summary(text: Column, max_words: int = 30) -> Column:
+    """The passage that says most about the text: a sentence, or up to ``max_words`` words of a longer one.
+
+    Passages are ranked by the share of their words that other passages use too, and by cues of topic and sentiment,
+    names of amounts included. Courtesies count against a passage. The first of equal ones wins.
+    """
     body = F.trim(F.regexp_replace(text, "\\s+", " "))
-    lead = F.regexp_extract(body, "^(.+?[.!?])(?:\\s|$)", 1)
-    return F.when(lead == "", body).otherwise(lead)
+    passage = (f"\\S++(?: \\S++){{0,{max_words - 1}}}?(?<=[.!?])(?= |$)|\\S++(?: \\S++){{0,{max_words - 1}}}+")
+    cues = [*POSITIVE_WORDS, *NEGATIVE_WORDS, *(word for words in TOPIC_KEYWORDS.values() for word in words)]
+
+    def content_words(part: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(part), F.lit("\\p{L}{4,}"), F.lit(0)))
+
+    passages = F.transform(F.regexp_extract_all(body, F.lit(passage), F.lit(0)),
+                           lambda part: F.struct(part.alias("text"), content_words(part).alias("words")))
+
+    def repeated(found: Column) -> Column:
+        every = F.sort_array(F.flatten(F.transform(found, lambda p: p["words"])))
+        return _once(every, lambda used: F.array_distinct(F.filter(used, lambda word, i: word == F.get(used, i - 1))))
+
+    def best(found: Column, shared: Column) -> Column:
+        def score(p: Column, i: Column) -> Column:
+            central = F.size(F.array_intersect(p["words"], shared)) / (F.size(p["words"]) + 4)
+            points = central + _hits(p["text"], cues) + F.regexp_count(p["text"], F.lit("\\$\\d")) - 3 * _hits(
+                p["text"], COURTESIES)
+            return F.struct(points.alias("points"), (-i).alias("place"), p["text"].alias("text"))
+        return F.array_max(F.transform(found, score))["text"]
+
+    chosen = _once(passages, lambda found: _once(repeated(found), lambda shared: best(found, shared)))
+    return F.coalesce(chosen, body)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 # Patterns of the entity baseline, one per label; group 1 is the entity text.

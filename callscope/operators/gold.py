@@ -59,6 +59,14 @@ def sentiment_by_topic(detail: DataFrame, sentiments: Sequence[str] = SENTIMENTS
         .orderBy(F.col("topic").asc_nulls_first()))
 
 
+def pivot_from_daily(daily: DataFrame, sentiments: Sequence[str] = SENTIMENTS) -> DataFrame:
+    """The same rows as ``sentiment_by_topic``, from the much smaller daily statistics."""
+    return (daily.groupBy("topic").agg(
+        *[F.sum(F.when(F.col("sentiment") == F.lit(s), F.col("transcription_count")).otherwise(0)).alias(s)
+          for s in sentiments])
+        .orderBy(F.col("topic").asc_nulls_first()))
+
+
 GOLD_DETAIL_SQL = r"""
 SELECT e.path, e.file_name, e.file_extension, t.file_size_bytes, t.modificationTime,
        e.transcription_text,

@@ -9,13 +9,14 @@ cuts the lineage between stages.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.operators import enrich, evaluation as ev, gold, ingest
+from callscope.operators import enrich, evaluation as ev, gold, ingest, labelling, translation
 from callscope.operators.inference import Backend, CallPolicy
-from callscope.schemas import EVAL_HISTORY, TABLES, check_source
+from callscope.schemas import EVAL_HISTORY, SENTIMENTS, TABLES, TOPICS, check_source
 from callscope.sources.landing import landing_listing, landing_stream, open_landed
 from callscope.sources.tables import (keep, path_exists, read_files, read_table, stream_table, table_path,
                                       with_row_keys, work_root, write_table)
@@ -63,16 +64,75 @@ def refresh_gold(spark: SparkSession, silver_root: str, out_root: str,
     runs once.  Each write replaces the previous version of its table.
     """
     check_source(source)
-    detail = gold.gold_detail(read_table(spark, silver_root, source),
-                              read_table(spark, silver_root, "transcripts"))
+    write_gold(spark, read_table(spark, silver_root, source), read_table(spark, silver_root, "transcripts"), out_root)
+    counts = [read_table(spark, out_root, name).agg(F.count("*").alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name in GOLD_TABLES]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def write_gold(spark: SparkSession, enriched: DataFrame, transcripts: DataFrame, out_root: str) -> None:
+    """Write all three gold tables from these rows; the aggregates read the stored detail back."""
+    detail = gold.gold_detail(enriched, transcripts)
     write_table(detail, out_root, GOLD_TABLES[0], partition_by="_ingested_date",
                 sort_by=["topic", "sentiment"])
     stored = read_table(spark, out_root, GOLD_TABLES[0])
     write_table(gold.daily_stats(stored), out_root, GOLD_TABLES[1], partition_by="_ingested_date")
     write_table(gold.sentiment_by_topic(stored).coalesce(1), out_root, GOLD_TABLES[2])
-    counts = [read_table(spark, out_root, name).agg(F.count("*").alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name in GOLD_TABLES]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def touched_dates(new_rows: DataFrame, enriched: DataFrame, new_transcripts: DataFrame) -> list:
+    """Ingest dates whose detail rows change: those of new enrichment rows, and of rows that a new transcript joins."""
+    late = enriched.join(new_transcripts.select("path").distinct(), "path", "left_semi")
+    dates = new_rows.select("_ingested_date").unionByName(late.select("_ingested_date")).distinct()
+    return [row[0] for row in dates.collect()]
+
+
+def on_dates(dates: list) -> Column:
+    """Rows of the given ingest dates, None included, as a filter that prunes date partitions."""
+    known = F.col("_ingested_date").isin([d for d in dates if d is not None])
+    return (F.coalesce(known, F.lit(False)) | F.col("_ingested_date").isNull()) if None in dates else known
+
+
+def update_gold(spark: SparkSession, silver_root: str, out_root: str, source: str, new_rows: Column,
+                new_transcripts: Column) -> list:
+    """Brings the stored gold tables up to date and returns the ingest dates that it rewrote.
+
+    The two conditions tell which rows of ``source`` and of the transcripts the stored tables
+    don't know yet. Files of all other dates stay as they are. The pivot is small and comes
+    from the daily statistics.
+    """
+    enriched, transcripts = read_table(spark, silver_root, source), read_table(spark, silver_root, "transcripts")
+    dates = touched_dates(enriched.filter(new_rows), enriched, transcripts.filter(new_transcripts))
+    if not dates:
+        return []
+    detail = gold.gold_detail(enriched.filter(on_dates(dates)), transcripts)
+    write_table(detail, out_root, GOLD_TABLES[0], partition_by="_ingested_date", sort_by=["topic", "sentiment"],
+                replace_partitions=True)
+    stored = read_table(spark, out_root, GOLD_TABLES[0]).filter(on_dates(dates))
+    write_table(gold.daily_stats(stored), out_root, GOLD_TABLES[1], partition_by="_ingested_date",
+                replace_partitions=True)
+    pivot = gold.pivot_from_daily(read_table(spark, out_root, GOLD_TABLES[1]))
+    write_table(pivot.coalesce(1), out_root, GOLD_TABLES[2])
+    return dates
+
+
+def update_gold_layer(spark: SparkSession, root: str, since: dt.datetime | str = "2026-06-15 12:00:00",
+                      source: str = "nlp_prompt", out_root: str | None = None) -> DataFrame:
+    """Add the rows analysed or transcribed from ``since`` (UTC) on to the stored gold tables.
+
+    Gold tables that don't exist yet are first built from the earlier rows. Returns the daily
+    statistics after the update, with ``rewritten`` true for the ingest dates that changed.
+    """
+    check_source(source)
+    out_root = _out(spark, out_root, "gold")
+    moment = F.to_timestamp(F.lit(f"{since}Z" if isinstance(since, str) else since))
+    new_rows = F.coalesce(F.col("_analyzed_at") >= moment, F.lit(True))
+    new_transcripts = F.coalesce(F.col("_transcribed_at") >= moment, F.lit(True))
+    if not path_exists(spark, table_path(out_root, GOLD_TABLES[0])):
+        write_gold(spark, read_table(spark, root, source).filter(~new_rows),
+                   read_table(spark, root, "transcripts").filter(~new_transcripts), out_root)
+    dates = update_gold(spark, root, out_root, source, new_rows, new_transcripts)
+    return read_table(spark, out_root, GOLD_TABLES[1]).withColumn("rewritten", on_dates(dates) if dates else F.lit(False))
 
 
 def refresh_gold_layer(spark: SparkSession, root: str, source: str = "nlp_prompt",
@@ -114,6 +174,40 @@ def build_sentiment_by_topic(spark: SparkSession, root: str, source: str = "nlp_
     return read_table(spark, out_root, GOLD_TABLES[2]).orderBy(F.col("topic").asc_nulls_first())
 
 
+# Learned from logged replies and labels.
+
+def learn_translations(spark: SparkSession, root: str, rounds: int = 5, out_root: str | None = None) -> DataFrame:
+    """Learn which words each transcript word becomes in logged translations, and store them as ``word_translations``."""
+    out_root = _out(spark, out_root, "translations")
+    texts = translation.translated_texts(read_table(spark, root, "transcripts"), read_table(spark, root, "reply_log"))
+    write_table(translation.learn_words(texts, rounds), out_root, "word_translations")
+    return read_table(spark, out_root, "word_translations")
+
+
+def learn_labels(spark: SparkSession, root: str, topics: Sequence[str] = TOPICS,
+                 sentiments: Sequence[str] = SENTIMENTS, out_root: str | None = None) -> DataFrame:
+    """Learn topic and sentiment from the labels of the prompt path and label every non-blank transcript.
+
+    Stores the classifiers as ``label_models/topic`` and ``label_models/sentiment`` (Spark ML pipelines) and, as
+    ``label_agreement``, how often they agree with the given labels of texts that they never saw.
+    """
+    out_root = _out(spark, out_root, "labels")
+    enriched = read_table(spark, root, "nlp_prompt")
+    rows = enrich.nonblank_transcripts(read_table(spark, root, "transcripts")).select(
+        "path", "_transcribed_at", "transcription_text")
+    measured = None
+    for kind, labels in (("topic", topics), ("sentiment", sentiments)):
+        known = keep(labelling.examples(enriched, kind, labels), "examples")
+        model = labelling.learn_labels(known)
+        if model is not None:
+            model.write().overwrite().save(f"{out_root.rstrip('/')}/label_models/{kind}")
+        rows = labelling.label_texts(rows, model, kind)
+        agreement = labelling.agreement(known, model, kind)
+        measured = agreement if measured is None else measured.unionByName(agreement)
+    write_table(measured.coalesce(1), out_root, "label_agreement")
+    return rows.select("path", "_transcribed_at", "topic", "sentiment", labelling.is_held_out().alias("held_out"))
+
+
 # Evaluation runs.
 
 def append_eval_run(spark: SparkSession, metrics: DataFrame, history_root: str, run_name: str,
@@ -151,10 +245,11 @@ def eval_history_append(spark: SparkSession, root: str, run_name: str = "manual"
 def evaluate(spark: SparkSession, silver_root: str, history_root: str, judge_backend: Backend | None,
              run_name: str = "evaluation", n: int | None = None,
              policy: CallPolicy = CallPolicy(capture_errors=True),
-             prior_history: DataFrame | None = None, since: dt.datetime | None = None) -> DataFrame:
+             prior_history: DataFrame | None = None,
+             after: dict[str, dt.datetime | None] | None = None) -> DataFrame:
     """Score both enrichments with rule checks and judges, log a run for each, compare them.
 
-    With ``since``, only rows analysed from then on are scored.
+    With ``after``, only rows analysed later than the time given for their table are scored.
 
     Without ``n`` every non-blank row is scored; with ``n`` the keyed sample of n
     rows of each table, which covers the same recordings in both.
@@ -163,8 +258,8 @@ def evaluate(spark: SparkSession, silver_root: str, history_root: str, judge_bac
     history = prior_history
     for source in ("nlp_task", "nlp_prompt"):
         table = read_table(spark, silver_root, source)
-        if since is not None:
-            table = table.filter(F.col("_analyzed_at") >= F.lit(since))
+        if after and after.get(source):
+            table = table.filter(F.col("_analyzed_at") > F.lit(after[source]))
         rows = table if n is None else ev.eval_sample(table, n)
         records = ev.eval_records(rows)
         metrics = ev.pass_rates(ev.rule_verdicts(records), ev.RULE_METRICS)
@@ -196,20 +291,20 @@ def ingest_audio_bronze(spark: SparkSession, root: str, out_root: str | None = N
                         case_insensitive: bool = False, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream new landed files (the ``audio_files`` table under ``root``) into bronze."""
     out_root = _out(spark, out_root, "bronze")
-    listing = with_row_keys(stream_table(spark, root, "audio_files", max_files_per_trigger=files_per_batch)
-                            .drop("content"))
+    listing = with_row_keys(stream_table(spark, root, "audio_files").drop("content"))
     stages.run(stages.start_bronze_ingest(
         listing, out_root, _settings(out_root), lambda files: read_files(spark, root, "audio_files", files),
-        case_insensitive))
+        case_insensitive, files_per_batch))
     return read_table(spark, out_root, "bronze_audio_files_raw")
 
 
 def ingest_landing_folder(spark: SparkSession, folder: str, out_root: str,
                           case_insensitive: bool = False, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream new audio files from a landing folder into bronze."""
-    files = landing_stream(spark, folder, case_insensitive=case_insensitive, max_files_per_trigger=files_per_batch)
+    files = landing_stream(spark, folder, case_insensitive=case_insensitive)
     stages.run(stages.start_bronze_ingest(landing_listing(files), out_root, _settings(out_root),
-                                          lambda names: open_landed(spark, names), case_insensitive))
+                                          lambda names: open_landed(spark, names), case_insensitive,
+                                          files_per_batch))
     return read_table(spark, out_root, "bronze_audio_files_raw")
 
 
@@ -274,15 +369,16 @@ def incremental_run(spark: SparkSession, root: str, speech_backend: Backend, cha
 
     New files come from the ``audio_files`` listing under ``root``, or from
     ``landing_folder`` when given.  Returns one row per table with its row count
-    after the run and the rows this run added (gold tables are rebuilt, so theirs
-    is the change in size).  Running again with no new files adds no silver rows.
-    Only rows that this run enriched are evaluated, so old ones are not judged again.
+    after the run and the rows this run added (for gold tables the change in size).
+    Running again with no new files adds no rows.  Stored marks tell up to when rows
+    went into gold and into an evaluation.  So each row is evaluated once, only the
+    ingest dates of new rows are rewritten in gold, and a run that stopped half-way is
+    made up for by the next.
     """
     check_source(gold_source)
     out_root = _out(spark, out_root, "incremental")
     settings = _settings(out_root)
     before = _stored_counts(spark, out_root)
-    started = spark.range(1).select(F.current_timestamp()).first()[0]
     if landing_folder is None:
         ingest_audio_bronze(spark, root, out_root, case_insensitive, files_per_batch)
     else:
@@ -294,15 +390,44 @@ def incremental_run(spark: SparkSession, root: str, speech_backend: Backend, cha
 
     stages.run(stages.start_task_enrichment(new_transcripts(), out_root, settings))
     stages.run(stages.start_prompt_enrichment(new_transcripts(), out_root, settings, chat_backend, policy))
-    refresh_gold(spark, out_root, out_root, gold_source)
-    enriched = _stored_counts(spark, out_root)
-    if any(enriched.get(name, 0) > before.get(name, 0) for name in ("nlp_task", "nlp_prompt")):
-        evaluate(spark, out_root, out_root, judge_backend, n=eval_sample_size, since=started)
+    newest = {name: read_table(spark, out_root, name).agg(F.max(stamp)).first()[0] for name, stamp in (
+        ("transcripts", "_transcribed_at"), ("nlp_task", "_analyzed_at"), ("nlp_prompt", "_analyzed_at"))}
+    gold_marks = read_marks(spark, out_root, "gold")
+    if gold_source in gold_marks:
+        update_gold(spark, out_root, out_root, gold_source, F.col("_analyzed_at") > F.lit(gold_marks[gold_source]),
+                    F.col("_transcribed_at") > F.lit(gold_marks["transcripts"]))
+    else:
+        refresh_gold(spark, out_root, out_root, gold_source)
+    write_marks(spark, out_root, "gold", {name: newest[name] for name in (gold_source, "transcripts")})
+    enriched = {name: newest[name] for name in ("nlp_task", "nlp_prompt")}
+    evaluated = read_marks(spark, out_root, "evaluation")
+    if any(stamp is not None and stamp != evaluated.get(name) for name, stamp in enriched.items()):
+        evaluate(spark, out_root, out_root, judge_backend, n=eval_sample_size, after=evaluated)
+        write_marks(spark, out_root, "evaluation", enriched)
     after = _stored_counts(spark, out_root)
     rows = [(name, count, count - before.get(name, 0)) for name, count in after.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, added_rows bigint")
 
 
+def read_marks(spark: SparkSession, out_root: str, step: str) -> dict[str, dt.datetime]:
+    """Up to when the rows of each table had gone through ``step`` when it last finished."""
+    if not path_exists(spark, table_path(out_root, "run_marks")):
+        return {}
+    marks = read_table(spark, out_root, "run_marks").filter(F.col("step") == step)
+    return {row.table_name: row.until for row in marks.groupBy("table_name").agg(
+        F.max_by("covered_until", "marked_at").alias("until"), F.max("marked_at").alias("marked_at"))
+        .withColumn("latest", F.max("marked_at").over(Window.partitionBy())).filter("marked_at = latest").collect()}
+
+
+def write_marks(spark: SparkSession, out_root: str, step: str, covered: dict[str, dt.datetime | None]) -> None:
+    """Note that ``step`` has finished for all rows up to the times in ``covered``."""
+    rows = [(step, name, until) for name, until in covered.items() if until is not None]
+    if rows:
+        marks = spark.createDataFrame(rows, "step string, table_name string, covered_until timestamp")
+        marks.withColumn("marked_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+            table_path(out_root, "run_marks"))
+
+
 RUN_TABLES = ("bronze_audio_files_raw", stages.TRANSCRIPTION_RESULTS, "transcripts", "nlp_task", "nlp_prompt",
               *GOLD_TABLES, "eval_history")
 

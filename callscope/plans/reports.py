@@ -21,9 +21,9 @@ from callscope.operators import gold
 from callscope.operators import ingest
 from callscope.operators import monitoring as mon
 from callscope.operators import questions as qs
-from callscope.operators import search
+from callscope.operators import search, subjects, translation
 from callscope.schemas import check_source
-from callscope.sources.tables import keep, read_table
+from callscope.sources.tables import keep, read_table, table_path
 
 
 def detail(spark: SparkSession, root: str, source: str = "nlp_prompt",
@@ -325,6 +325,14 @@ def quality_violations(spark: SparkSession, root: str, stored_gold: bool = False
     return mon.quality_violations(detail(spark, root, stored_gold=stored_gold))
 
 
+def search_by_subject(spark: SparkSession, root: str, k: int = 10, questions: DataFrame | None = None) -> DataFrame:
+    """The k recordings closest in meaning to each question, by the vectors in ``embeddings``.
+
+    Without ``questions`` every recording's own vector is one.
+    """
+    return subjects.search_by_subject(spark.read.parquet(table_path(root, "embeddings")), questions, k)
+
+
 def search_transcripts(spark: SparkSession, root: str, query: str = search.DEFAULT_QUERY,
                        k: int = 10) -> DataFrame:
     """The k recordings best matching the query words."""
@@ -333,6 +341,12 @@ def search_transcripts(spark: SparkSession, root: str, query: str = search.DEFAU
 
 # Evaluation views.
 
+def translate_with_learned_words(spark: SparkSession, root: str, learned_root: str) -> DataFrame:
+    """Every non-blank transcript translated by the word table that ``learn_translations`` stored under ``learned_root``."""
+    return translation.translate_by_words(read_table(spark, root, "transcripts"),
+                                          read_table(spark, learned_root, "word_translations"))
+
+
 def _enriched(spark: SparkSession, root: str, source: str) -> DataFrame:
     return read_table(spark, root, check_source(source))
 

@@ -73,6 +73,12 @@ LABEL_VOCAB = _schema(("label", S), ("kind", S), ("ordinal", I))
 REPLY_LOG = _schema(("reply_id", L), ("task", S), ("request_sha256", S), ("replied_at", TS), ("status_code", I),
                     ("reply", S))
 
+# Up to when the rows of a table have gone through a step of the incremental run.
+RUN_MARKS = _schema(("step", S), ("table_name", S), ("covered_until", TS), ("marked_at", TS))
+
+# Learned from logged translations; probabilities of a word add up to 1.
+WORD_TRANSLATIONS = _schema(("word", S), ("translated_word", S), ("pairs", L), ("probability", D))
+
 # Declared schema of every stored table, by table name.
 TABLES: dict[str, T.StructType] = {
     "audio_files": AUDIO_FILES,
@@ -87,6 +93,8 @@ TABLES: dict[str, T.StructType] = {
     "eval_history": EVAL_HISTORY,
     "label_vocab": LABEL_VOCAB,
     "reply_log": REPLY_LOG,
+    "run_marks": RUN_MARKS,
+    "word_translations": WORD_TRANSLATIONS,
 }
 
 # The two enrichment tables a gold refresh or an evaluation may read.

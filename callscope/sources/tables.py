@@ -75,13 +75,16 @@ def cluster_by_range(df: DataFrame, partition_by: str, *keys: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: str | None = None,
-                sort_by: list[str] | None = None, mode: str = "overwrite", rebalance: bool = True) -> str:
+                sort_by: list[str] | None = None, mode: str = "overwrite", rebalance: bool = True,
+                replace_partitions: bool = False) -> str:
     """Write a batch table (default: replace it), optionally partitioned and sorted for skipping.
 
     Partitioned writes are rebalanced on the partition column first: adaptive
     execution splits a partition value holding many rows and merges small ones, so
     each output folder gets files of a sensible size, without sampling the input.
-    ``rebalance=False`` skips that shuffle, for rows too heavy to move twice.
+    ``rebalance=False`` skips that shuffle, for rows too heavy to move twice. With
+    ``replace_partitions`` an overwrite replaces the partitions that have new rows and
+    leaves the files of all others as they are.
     """
     path = table_path(root, name)
     if partition_by and rebalance:
@@ -89,7 +92,8 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: str | None =
     if sort_by:
         df = df.sortWithinPartitions(*([partition_by] if partition_by else []), *sort_by)
     # A replaced table must not keep partitions that the new rows lack, whatever the session prefers.
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = df.write.mode(mode).option(
+        "partitionOverwriteMode", "dynamic" if replace_partitions else "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -61,3 +61,16 @@ def test_new_labels_and_targets_work(spark):
     assert german == "Invoice, bitte: my INSURANCE claim."
     with pytest.raises(ValueError):
         bl.task_translate(F.col("t"), "de")
+
+
+def test_summary_is_one_telling_passage(spark):
+    # Made-up call lines for the test.
+    call = "Hello, thank you for calling, my name is Ann. Well. The invoice for the parcel is wrong. Have a nice day."
+    spoken = " ".join(f"word{i}" for i in range(900))
+    texts = [call, spoken, "Only this", "\n", "  Two\nlines.  ", "a " * 40 + "the invoice was terrible " + "b " * 40, None]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.s for r in table.select("i", bl.task_summary(F.col("t")).alias("s")).collect()}
+    assert got[0] == "The invoice for the parcel is wrong."
+    assert got[1] in spoken and len(got[1].split()) == 30
+    assert (got[2], got[3], got[4], got[6]) == ("Only this", "", "Two lines.", None)
+    assert "invoice" in got[5] and len(got[5].split()) <= 30
