@@ -21,7 +21,7 @@ from callscope.operators import gold
 from callscope.operators import ingest
 from callscope.operators import monitoring as mon
 from callscope.operators import questions as qs
-from callscope.operators import search, subjects, translation
+from callscope.operators import redaction, search, speech_check, subjects, terms, translation
 from callscope.schemas import check_source
 from callscope.sources.tables import keep, read_table, table_path
 
@@ -341,6 +341,25 @@ def search_transcripts(spark: SparkSession, root: str, query: str = search.DEFAU
 
 # Evaluation views.
 
+def emerging_terms(spark: SparkSession, root: str, min_score: float = terms.MIN_SCORE) -> DataFrame:
+    """Words that come up in far more calls in a week than in the four weeks before."""
+    return terms.emerging_terms(read_table(spark, root, "transcripts"), min_score)
+
+
+def speech_word_errors(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each transcript the speech endpoint's newest logged answer to the same file changes.
+
+    ``speech_check.overall_error_rate`` sums the result up.
+    """
+    return speech_check.speech_word_errors(*(read_table(spark, root, name) for name in (
+        "transcripts", "audio_files", "reply_log")))
+
+
+def redact_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Every transcript with all names, places, dates and amounts hidden that the prompt path found in any call."""
+    return redaction.redact_transcripts(read_table(spark, root, "transcripts"), read_table(spark, root, "nlp_prompt"))
+
+
 def translate_with_learned_words(spark: SparkSession, root: str, learned_root: str) -> DataFrame:
     """Every non-blank transcript translated by the word table that ``learn_translations`` stored under ``learned_root``."""
     return translation.translate_by_words(read_table(spark, root, "transcripts"),
