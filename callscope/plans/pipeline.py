@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.operators import enrich, evaluation as ev, gold, ingest, labelling, translation
+from callscope.operators import enrich, evaluation as ev, gold, ingest, labelling, term_index, translation
 from callscope.operators.inference import Backend, CallPolicy
 from callscope.schemas import EVAL_HISTORY, SENTIMENTS, TABLES, TOPICS, check_source
 from callscope.sources.landing import landing_listing, landing_stream, open_landed
@@ -208,6 +208,31 @@ def learn_labels(spark: SparkSession, root: str, topics: Sequence[str] = TOPICS,
     return rows.select("path", "_transcribed_at", "topic", "sentiment", labelling.is_held_out().alias("held_out"))
 
 
+def update_term_index(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Take the transcripts under ``root`` that were stored since the last update into the inverted index.
+
+    Files of the table that an update has read are noted as ``term_index_files``. After a failure in between, the index
+    is built anew.
+    """
+    out_root = _out(spark, out_root, "index")
+    rows = with_row_keys(read_table(spark, root, "transcripts"))
+    files, index = table_path(out_root, "term_index_files"), table_path(out_root, "term_index")
+    present = keep(rows.select("source_file").distinct(), "files")
+    known = spark.read.parquet(files) if path_exists(spark, files) else None
+    fresh = present if known is None else keep(present.join(known.filter("done"), "source_file", "left_anti"), "files")
+    if known is not None and known.filter("NOT done").join(known.filter("done"), "source_file", "left_anti").count():
+        known, fresh = None, present
+    if fresh.isEmpty():
+        return read_table(spark, out_root, "term_index")
+    new = rows.join(fresh, "source_file", "left_semi").drop("source_file", "source_row")
+    earlier = None if known is None else rows.join(fresh, "source_file", "left_anti").drop("source_file", "source_row")
+    mode = "overwrite" if known is None else "append"
+    fresh.withColumn("done", F.lit(False)).write.mode(mode).parquet(files)
+    write_table(term_index.new_entries(new, earlier), out_root, "term_index", "bucket", ["term"], mode=mode)
+    fresh.withColumn("done", F.lit(True)).write.mode("append").parquet(files)
+    return read_table(spark, out_root, "term_index")
+
+
 # Evaluation runs.
 
 def append_eval_run(spark: SparkSession, metrics: DataFrame, history_root: str, run_name: str,

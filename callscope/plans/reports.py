@@ -21,7 +21,7 @@ from callscope.operators import gold
 from callscope.operators import ingest
 from callscope.operators import monitoring as mon
 from callscope.operators import questions as qs
-from callscope.operators import redaction, search, speech_check, subjects, terms, translation
+from callscope.operators import redaction, search, speech_check, subjects, term_index, terms, translation
 from callscope.schemas import check_source
 from callscope.sources.tables import keep, read_table, table_path
 
@@ -333,6 +333,11 @@ def search_by_subject(spark: SparkSession, root: str, k: int = 10, questions: Da
     return subjects.search_by_subject(spark.read.parquet(table_path(root, "embeddings")), questions, k)
 
 
+def search_term_index(spark: SparkSession, index_root: str, query: str = search.DEFAULT_QUERY, k: int = 10) -> DataFrame:
+    """``search_transcripts`` from the index that ``update_term_index`` keeps under ``index_root``, without reading texts."""
+    return term_index.search_index(read_table(spark, index_root, "term_index"), query, k)
+
+
 def search_transcripts(spark: SparkSession, root: str, query: str = search.DEFAULT_QUERY,
                        k: int = 10) -> DataFrame:
     """The k recordings best matching the query words."""

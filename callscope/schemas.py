@@ -79,6 +79,9 @@ RUN_MARKS = _schema(("step", S), ("table_name", S), ("covered_until", TS), ("mar
 # Learned from logged translations; probabilities of a word add up to 1.
 WORD_TRANSLATIONS = _schema(("word", S), ("translated_word", S), ("pairs", L), ("probability", D))
 
+# How often the latest text of a recording has a word; later entries correct earlier ones.
+TERM_INDEX = _schema(("term", S), ("path", S), ("hits", L), ("bucket", I))
+
 # Declared schema of every stored table, by table name.
 TABLES: dict[str, T.StructType] = {
     "audio_files": AUDIO_FILES,
@@ -94,6 +97,7 @@ TABLES: dict[str, T.StructType] = {
     "label_vocab": LABEL_VOCAB,
     "reply_log": REPLY_LOG,
     "run_marks": RUN_MARKS,
+    "term_index": TERM_INDEX,
     "word_translations": WORD_TRANSLATIONS,
 }
 
