@@ -161,3 +161,20 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark):
         rows = out.count()
         assert 0 < rows <= docs.count()
     assert corpus_pipeline.run(spark, root).count() > 0
+
+
+def test_stages_leave_other_columns_alone(spark):
+    """Columns named like those that the stages use within keep their values."""
+    docs, rows = documents(spark)
+    names = ["votes", "counts", "p_good", "_row", "overlap", "domain", "_last", "_part", "_cell", "_size", "others", "id",
+             "cell", "size", "budget", "a.b"]
+    docs = docs.select("*", *[F.concat_ws("-", F.lit(name), "doc_id").alias(name) for name in names])
+    root = os.path.join(data_root(), "sf0.001")
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, root)
+        last = name == "sharding"
+        assert found.columns == docs.columns + ["shard", "slot"] * last
+        got = found.collect()
+        assert got, name
+        for r in got:
+            assert [r[column] for column in names] == [f"{column}-{r.doc_id}" for column in names], name
