@@ -19,11 +19,25 @@ from callscope.sources.tables import keep
 SHARDS = 40
 #: Words of the mixture, as a share of those that reach it.
 MIXTURE = 0.9
+#: Columns that the stages work on.
+USED = ("doc_id", "text", "lang", "source")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The used columns, and all others within one, so that none can clash with the columns that a stage adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+    return docs.select(*USED, F.struct(*others).alias("others")) if others else docs
+
+
+def put_back(found: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """The columns of `docs` as they were, followed by those that a stage added; these replace any of the same name."""
+    return found.select(*[F.col(c) if c in USED else F.col("others").getField(c).alias(c) for c in docs.columns
+                          if c not in added], *added)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that are too short, too repetitive, or more likely bad than good."""
-    return judge_quality(docs).where(~base_failed() & (F.col("p_good") >= 0.5)).select(*docs.columns)
+    return put_back(judge_quality(set_aside(docs)).where(~base_failed() & (F.col("p_good") >= 0.5)), docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,7 +45,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Rows that repeat an id and have no text are copies too.
     """
-    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = keep(set_aside(docs).withColumn("_row", F.monotonically_increasing_id()), "numbered")
     found = near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
     blank = F.expr("n_shingles = 0 AND doc_id IS NOT NULL")
     group = F.struct(blank.alias("blank"), F.when(blank, F.col("doc_id")).otherwise(F.col("component_id")).alias("id"))
@@ -39,24 +53,24 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     kept = groups.groupBy("group").agg(F.min(order)["_row"].alias("kept"), F.count("*").alias("n")).where("n > 1")
     copies = groups.join(kept, "group").where("_row <> kept").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return put_back(rows.join(copies, "_row", "left_anti"), docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that share a passage of ten words with the benchmark."""
-    found = find_overlap(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.where("overlap.n_hit = 0").select(*docs.columns)
+    found = find_overlap(set_aside(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return put_back(found.where("overlap.n_hit = 0"), docs)
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Trims the largest sources so that languages and sources come closer to equal parts. No document repeats."""
-    mixed = mix_sources(with_domain(docs), ["domain", "lang", "source"], budget_share=MIXTURE, epochs=1)
-    return mixed.select(*docs.columns)
+    mixed = mix_sources(with_domain(set_aside(docs)), ["domain", "lang", "source"], budget_share=MIXTURE, epochs=1)
+    return put_back(mixed, docs)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Adds the shard and the slot in it to each document."""
-    return shard_documents(docs, SHARDS)
+    return put_back(shard_documents(set_aside(docs), SHARDS), docs, "shard", "slot")
 
 
 STAGES = [("quality rules", keep_good), ("near duplicates", keep_distinct),
