@@ -41,7 +41,7 @@ def learn_labels(known: DataFrame) -> PipelineModel | None:
         HashingTF(inputCol="label_words", outputCol="label_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(labelCol="label_number", featuresCol="label_features", predictionCol="label_found",
                            rawPredictionCol="label_raw", probabilityCol="label_chances", family="multinomial",
-                           regParam=0.02, elasticNetParam=0.9, maxIter=60)]
+                           regParam=0.02, elasticNetParam=0.9, maxIter=25)]
     return Pipeline(stages=stages).fit(known)
 
 

@@ -97,8 +97,11 @@ def learn_words(texts: DataFrame, rounds: int = 5, part_pairs: int = PART_PAIRS)
     spelled = texts.select(words("text").alias("words"), words("translation").alias("translated")).filter(
         "size(words) > 0 AND size(translated) > 0")
     spelled = keep(spelled, "word-pairs")
-    hashed = keep(spelled.select(*[F.transform(side, lambda w: F.xxhash64(w)).alias(side) for side in ("words", "translated")]),
-                  "word-hashes")
+    # The rounds take much time for little data, so even a small table is dealt to all cores.
+    spark = texts.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hashed = keep(spelled.select(*[F.transform(side, lambda w: F.xxhash64(w)).alias(side)
+                                   for side in ("words", "translated")]).repartition(files), "word-hashes")
 
     def received(weights: DataFrame | None, part: int, parts: int) -> DataFrame:
         table = None if weights is None else weights.filter(
