@@ -28,7 +28,7 @@ TRANSCRIPT_COLUMNS = ("path", "file_name", "file_extension", "transcription_text
 OUTPUT_COLUMNS = ("sentiment", "summary", "entities", "topic", "translation_it")
 
 # Instructions of the prompt path, one per output column.
-SENTIMENT_INSTRUCTION = ("Classify the sentiment of the following text as exactly one of: positive, "
+SENTIMENT_INSTRUCTION = ("Classify the sentiment of the following text as one of: positive, "
                          "negative, neutral, mixed. Reply with one word only.")
 SUMMARY_INSTRUCTION = "Summarize the following text in one concise sentence."
 ENTITIES_INSTRUCTION = ("Extract the named entities from the following text. Return only valid JSON "
@@ -38,7 +38,7 @@ ENTITIES_INSTRUCTION = ("Extract the named entities from the following text. Ret
 TOPIC_INSTRUCTION = ("Classify the following text into exactly one of these topics: financial, legal, "
                      "medical, operational, general. Reply with one word only.")
 TRANSLATE_INSTRUCTION = ("Translate the following text to Italian. Return only the translation, "
-                         "with no explanations.")
+                         "no explanations.")
 
 PROMPTS = {
     "sentiment": SENTIMENT_INSTRUCTION,
