@@ -5,78 +5,139 @@ smoothing, so only the texts behind them differ. The score is the difference of
 a document's words of how much better the background model foresees each.
 
 A model of order 1 foresees each word by its frequency, one of order 2 by the word before it too. The models hold
-every word (or pair) of the corpus, so they grow with it and stay distributed. Only the losses of the most frequent
-ones, which make up most of any text, are sent to every task. All others are joined. Few pairs of words ever repeat, so
-with order 2 most of the corpus takes part in that join, and its shuffles are several times the size of the texts.
+every word (or pair) of the corpus, so they grow with it and stay distributed. Every task knows the most frequent words
+and pairs, a bounded number, and works out their losses by itself. Most other pairs occur once in the whole corpus, which
+is what a task takes for granted. It sends each of them, as one number, to the task that counts all its occurrences
+and corrects the losses of those that repeat. So each pair is shuffled once, and only sums for each text come back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.words import SPACES, slices, split_words
 from callscope.sources.tables import keep
 
-#: Word pairs whose losses every task holds, at most: 16 bytes each.
-SENT_PAIRS = 2**20
+#: Words and pairs that every task knows, at most: 40 and 24 bytes each.
+SENT_WORDS = 2**20
+SENT_PAIRS = 2**17
 #: Weight of the single-word model, in words.
 SMOOTHING = 20.0
-
-
-def word_pairs(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the word before each word, of the word, and the text it belongs to.
-
-    The word before is 0 at the start of a text, and everywhere in a model of order 1.
-    """
-    words = split_words(texts, SPACES, lower=True)
-    word = words.hashes().view(np.int64)
-    before = np.zeros_like(word)
-    if order == 2:
-        before[1:] = word[:-1]
-        before[words.first[words.first < len(word)]] = 0
-    return before, word, words.text_of()
+#: Words and texts that a task looks at together, about.
+BLOCK_WORDS = 2**20
+BLOCK_TEXTS = 2**14
+#: Pairs that one task counts together, about: 10 bytes each.
+BUCKET_PAIRS = 4_000_000
+#: What is sent for counting: pairs with a known second word, pairs with another one, and other words before a word.
+PAIRS, WORDS, CONTEXTS, SUMS = range(4)
+LISTS = {"texts": pa.int64(), "targets": pa.bool_(), "rows": pa.int16(), "keys": pa.int64(), "others": pa.int64(),
+         "n_tokens": pa.int64(), "target_sum": pa.float64(), "background_sum": pa.float64()}
+SENT = ("kind int, bucket int, texts array<long>, targets array<boolean>, rows array<short>, keys array<long>, "
+        "others array<long>, n_tokens array<long>, target_sum array<double>, background_sum array<double>")
+
+
+@dataclass
+class Block:
+    """Words of some texts, each with the word before it (0 at the start of a text, or in a model of order 1)."""
+
+    before: np.ndarray
+    word: np.ndarray
+    row: np.ndarray       # the text of each word, counted from 0
+    texts: np.ndarray     # hash of each text
+    target: np.ndarray    # whether each text belongs to the target
+
+
+def blocks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Block]:
+    """Joins the texts of a task to blocks of about equal size."""
+    parts, n_words, n_texts = [], 0, 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, BLOCK_TEXTS):
+            for part in slices(batch.slice(at, BLOCK_TEXTS), "text"):
+                words = split_words(part.column("text"), SPACES, lower=True)
+                word = words.hashes().view(np.int64)
+                before = np.zeros_like(word)
+                if order == 2:
+                    before[1:] = word[:-1]
+                    before[words.first[words.first < len(word)]] = 0
+                parts.append((before, word, words.text_of() + n_texts, part.column("text_key").to_numpy(),
+                              part.column("target").to_numpy(zero_copy_only=False).astype(bool)))
+                n_words, n_texts = n_words + len(word), n_texts + part.num_rows
+                if n_words >= BLOCK_WORDS or n_texts >= BLOCK_TEXTS:
+                    yield Block(*(np.concatenate(column) for column in zip(*parts)))
+                    parts, n_words, n_texts = [], 0, 0
+    if parts:
+        yield Block(*(np.concatenate(column) for column in zip(*parts)))
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for each pair: the first hash, rotated by one bit, xor the second. pair_key does the same."""
+    """One number for each pair: the first hash, rotated by one bit, xor the second."""
     first = before.view(np.uint64)
     return (first << np.uint64(1) | first >> np.uint64(63)).view(np.int64) ^ word
 
 
-def pair_key() -> Column:
-    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
+class Known:
+    """The keys of a small table in ascending order, with its other columns in the same order."""
+
+    def __init__(self, table: pa.Table):
+        line = np.argsort(table["key"].to_numpy())
+        self.columns = {name: table[name].to_numpy()[line] for name in table.column_names}
 
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.columns[name]
 
-def count_pairs(order: int):
-    """Counts each word pair over a whole batch, in all texts and in those of the target."""
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        if not len(self["key"]):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self["key"], keys), len(self["key"]) - 1)
+        return np.where(self["key"][at] == keys, at, -1)
+
+
+def count_words(order: int):
+    """Counts the words of each block, and its frequent pairs.
+
+    A pair that is frequent in the corpus is at least as frequent in one of the blocks, so none of those is overlooked.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool))]
-            for part in slices(batch, "text"):
-                before, word, owner = word_pairs(part.column("text"), order)
-                found.append((before, word, part.column("target").to_numpy(zero_copy_only=False).astype(bool)[owner]))
-            before, word, target = (np.concatenate(column) for column in zip(*found))
-            keys = pair_keys(before, word)
-            line = np.argsort(keys)
-            new = np.ones(len(line), dtype=bool)
-            new[1:] = keys[line[1:]] != keys[line[:-1]]
-            first = np.flatnonzero(new)
-            ends = np.append(first[1:], len(line))[:len(first)]
-            chosen = np.append(0, np.cumsum(target[line]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(before[line[first]]), pa.array(word[line[first]]), pa.array(ends - first),
-                 pa.array(chosen[ends] - chosen[first])], names=["before", "word", "n", "n_target"])
+        for block in blocks(batches, order):
+            target = block.target[block.row]
+            keys, at = np.unique(np.concatenate([block.word, block.before]), return_inverse=True)
+            at, before_at = at[:len(block.word)], at[len(block.word):]
+            pairs, n = np.unique(pair_keys(block.before, block.word), return_counts=True)
+            often = n >= max(2, len(block.word) * 4 // BLOCK_WORDS)
+            none = np.zeros(often.sum(), dtype=np.int64)
+            counts = [np.bincount(x, minlength=len(keys)) for x in (at, at[target], before_at, before_at[target])]
+            columns = [np.append(a, b) for a, b in zip([keys, *counts], [pairs[often], n[often], none, none, none])]
+            is_pair = np.arange(len(columns[0])) >= len(keys)
+            yield pa.RecordBatch.from_arrays([pa.array(is_pair), *map(pa.array, columns)], names=[
+                "is_pair", "key", "n", "n_target", "before_n", "before_n_target"])
+    return run
+
+
+def count_known_pairs(pairs: Known, order: int):
+    """Counts the given pairs over all texts of a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(pairs["key"])
+        n, n_target = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+        for block in blocks(batches, order):
+            at = pairs.find(pair_keys(block.before, block.word))
+            n += np.bincount(at[at >= 0], minlength=size)
+            n_target += np.bincount(at[(at >= 0) & block.target[block.row]], minlength=size)
+        found = n > 0
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (pairs["key"], n, n_target)],
+                                         names=["key", "n", "n_target"])
     return run
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The most frequent values, at most `most` of them; values of about equal frequency stay or go together."""
-    level = F.floor(F.log2("n") * 8)
+    """The most frequent keys, at most `most` of them; keys of about equal frequency stay or go together."""
+    level = F.floor(F.log2(F.greatest("n", "before_n")) * 8)
     left, lowest = most, 0
     for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         left -= row["count"]
@@ -86,77 +147,131 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level >= lowest)
 
 
-def pair_losses(pairs: DataFrame) -> DataFrame:
-    """Negative log probability of each pair's second word after its first, for the target and the background."""
-    words = keep(pairs.groupBy("word").agg(F.sum("n").alias("word_n"),
-                                           F.sum("n_target").alias("word_n_target")), "words")
-    before = keep(pairs.groupBy("before").agg(F.sum("n").alias("before_n"),
-                                              F.sum("n_target").alias("before_n_target")), "contexts")
-    total = words.agg(F.count("*").alias("words"), F.sum("word_n").alias("n"),
-                      F.sum("word_n_target").alias("n_target")).first()
+def message(kind: int, bucket: int, **lists: np.ndarray) -> dict:
+    return {"kind": kind, "bucket": bucket} | lists
 
-    def loss(count: str) -> Column:
-        single = (F.col(f"word_{count}") + 1) / F.lit(float((total[count] or 0) + max(total["words"], 1)))
-        return -F.log((F.col(count) + SMOOTHING * single) / (F.col(f"before_{count}") + SMOOTHING))
 
-    return pairs.join(words, "word").join(before, "before").select(
-        pair_key().alias("pair"), "n", loss("n_target").alias("target_loss"), loss("n").alias("background_loss"))
+def to_batch(messages: list[dict]) -> pa.RecordBatch:
+    """Messages as rows; each list that a message lacks is null."""
+    columns = [pa.array([m[name] for m in messages], pa.int32()) for name in ("kind", "bucket")]
+    columns += [pa.array([m.get(name) for m in messages], pa.list_(kind)) for name, kind in LISTS.items()]
+    return pa.RecordBatch.from_arrays(columns, names=["kind", "bucket", *LISTS])
 
 
-def add_up(sent: pa.Table, order: int):
-    """Sums the losses of the pairs in `sent` over each text, and lists its other pairs."""
-    line = np.argsort(sent["pair"].to_numpy())
-    known_keys = sent["pair"].to_numpy()[line]
-    losses = [sent[c].to_numpy()[line].astype(np.float32) for c in ("target_loss", "background_loss")]
-
+def add_known(words: Known, pairs: Known, sizes: tuple[float, float], buckets: int, order: int):
+    """Sums what a task knows of the losses of each text, and sends the rest to be counted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                before, word, owner = word_pairs(part.column("text"), order)
-                keys, rows = pair_keys(before, word), part.num_rows
-                at = np.searchsorted(known_keys, keys)
-                known = at < len(known_keys)
-                known[known] = known_keys[at[known]] == keys[known]
-                sums = [pa.array(np.bincount(owner[known], weights=loss[at[known]], minlength=rows), pa.float64())
-                        for loss in losses]
-                bounds = np.searchsorted(owner[~known], np.arange(rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("_row"), pa.array(np.bincount(owner, minlength=rows)), *sums,
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[~known]))],
-                    names=["_row", "n_tokens", "target_sum", "background_sum", "others"])
+        start = words.find(np.zeros(1, dtype=np.int64))[0]
+        for number, block in enumerate(blocks(batches, order)):
+            word, n_texts = words.find(block.word), len(block.texts)
+            context = np.where(block.before == 0, start, np.roll(word, 1))
+            pair = np.where(word >= 0, pairs.find(pair_keys(block.before, block.word)), -1)
+            seen, often, once = context >= 0, pair >= 0, (word >= 0) & (pair < 0)
+            sums = []
+            for end, size, own in (("_target", sizes[1], block.target[block.row]), ("", sizes[0], np.ones(len(word)))):
+                loss = np.zeros(len(word))
+                loss[seen] = np.log(words["before_n" + end][context[seen]] + SMOOTHING)
+                single = SMOOTHING * (words["n" + end][word] + 1) / size if len(words["key"]) else loss
+                loss[often] -= np.log(pairs["n" + end][pair[often]] + single[often])
+                loss[once] -= np.log(own[once] + single[once])
+                sums.append(np.bincount(block.row, weights=loss, minlength=n_texts))
+            yield to_batch([message(SUMS, number % buckets, texts=block.texts, target_sum=sums[0], background_sum=sums[1],
+                                    n_tokens=np.bincount(block.row, minlength=n_texts))])
+            packed = (word.astype(np.uint64) << np.uint64(44) | block.before.view(np.uint64) >> np.uint64(20))
+            yield from send(block, PAIRS, once, packed.view(np.int64), buckets)
+            yield from send(block, WORDS, word < 0, block.word, buckets)
+            yield from send(block, CONTEXTS, ~seen, block.before, buckets)
+    return run
+
+
+def send(block: Block, kind: int, chosen: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """One message for each bucket of keys, with the texts that they come from."""
+    keys, rows, before = keys[chosen], block.row[chosen], block.before[chosen]
+    scattered = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    bucket = (scattered % np.uint64(buckets)).astype(np.int64)
+    line = np.argsort(bucket, kind="stable")
+    first = np.flatnonzero(np.diff(bucket[line], prepend=-1))
+    messages = []
+    for part in np.split(line, first[1:]) if len(line) else []:
+        texts, at = np.unique(rows[part], return_inverse=True)
+        messages.append(message(kind, bucket[part[0]], texts=block.texts[texts], targets=block.target[texts],
+                                rows=at.astype(np.int16), keys=keys[part],
+                                **({"others": before[part]} if kind == WORDS else {})))
+    for i in range(0, len(messages), 1000):
+        yield to_batch(messages[i:i + 1000])
+
+
+def count_rest(words: Known, sizes: tuple[float, float]):
+    """Counts all that was sent to one bucket, and sums for each text what that adds to its losses."""
+    def run(group: pa.Table) -> pa.Table:
+        kind = group["kind"][0].as_py()
+        lists = {name: group[name].combine_chunks() for name in LISTS}
+        flat = {name: column.flatten().to_numpy(zero_copy_only=False) for name, column in lists.items()}
+        if kind == SUMS:
+            return pa.table({"text_key": flat["texts"], "copies": np.ones(len(flat["texts"]), dtype=np.int64),
+                             **{name: flat[name] for name in ("n_tokens", "target_sum", "background_sum")}})
+        n_texts, n_rows = (lists[name].value_lengths().to_numpy() for name in ("texts", "rows"))
+        at = flat["rows"] + np.repeat(np.cumsum(n_texts) - n_texts, n_rows)
+        texts, text = np.unique(flat["texts"], return_inverse=True)
+        keys, target = flat["keys"], flat["targets"].astype(bool)[at]
+        _, key = np.unique(keys, return_inverse=True)
+        pair = np.unique(pair_keys(flat["others"], keys), return_inverse=True)[1] if kind == WORDS else key
+        sums = []
+        for end, size, own in (("_target", sizes[1], target), ("", sizes[0], np.ones(len(keys)))):
+            n, n_pair = np.bincount(key, weights=own)[key], np.bincount(pair, weights=own)[pair]
+            if kind == CONTEXTS:
+                loss = np.log(n + SMOOTHING)
+            elif kind == WORDS:
+                loss = -np.log(n_pair + SMOOTHING * (n + 1) / size)
+            else:
+                single = SMOOTHING * (words["n" + end][keys.view(np.uint64) >> np.uint64(44)] + 1) / size
+                loss = np.log(own + single) - np.log(n_pair + single)
+            sums.append(np.bincount(text[at], weights=loss, minlength=len(texts)))
+        some = (sums[0] != 0) | (sums[1] != 0)
+        none = np.zeros(some.sum(), dtype=np.int64)
+        return pa.table({"text_key": texts[some], "copies": none, "n_tokens": none, "target_sum": sums[0][some],
+                         "background_sum": sums[1][some]})
     return run
 
 
 def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: str = "text", order: int = 2,
-                             sent_pairs: int = SENT_PAIRS) -> DataFrame:
+                             sent_words: int = SENT_WORDS, sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """Adds n_tokens, target_loss, background_loss and loss_difference, which is lower the closer a text is.
 
     Rows whose `target_column` is true are the target; all rows are the background. Words are runs of anything but
     ASCII white space, with A-Z lower-cased. A text without words, null included, has null losses. Repeated rows
     count as often as they occur. Without any target row the target model is the same for all words. `order` is 1 or 2.
-    `sent_pairs` bounds what each task holds and has no effect on the scores. Columns of `docs` that have the names of
-    added ones, or _row, are dropped; all others stay.
+    `sent_words` (2**20 at most) and `sent_pairs` bound what each task holds and have no effect on the scores. Columns
+    of `docs` that have the names of added ones, or _text_key, are dropped; all others stay. `docs` is read four times,
+    so store it first if it is costly to compute.
     """
     added = ["n_tokens", "target_loss", "background_loss", "loss_difference"]
-    docs = keep(docs.drop(*added, "_row").withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    source = docs.select("_row", F.col(text_column).alias("text"),
+    docs = docs.drop(*added, "_text_key")
+    text_key = F.xxhash64(text_column)
+    source = docs.select(text_key.alias("text_key"), F.col(text_column).alias("text"),
                          F.coalesce(F.col(target_column).cast("boolean"), F.lit(False)).alias("target"))
-    counted = "before long, word long, n long, n_target long"
-    pairs = keep(source.select("text", "target").mapInArrow(count_pairs(order), counted)
-                 .groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "pairs")
-    losses = keep(pair_losses(pairs), "losses")
-    sent = most_frequent(losses, sent_pairs).select("pair", "target_loss", "background_loss").toArrow()
-    summed = "_row long, n_tokens long, target_sum double, background_sum double, others array<long>"
-    sums = keep(source.select("_row", "text").mapInArrow(add_up(sent, order), summed), "sums")
-    others = (sums.select("_row", F.explode("others").alias("pair")).join(losses, "pair").groupBy("_row")
-              .agg(F.sum("target_loss").alias("target_rest"), F.sum("background_loss").alias("background_rest")))
-
-    def mean(kind: str) -> Column:
-        return F.try_divide(F.col(f"{kind}_sum") + F.coalesce(f"{kind}_rest", F.lit(0.0)), "n_tokens")
-
-    scores = sums.drop("others").join(others, "_row", "left").select(
-        "_row", "n_tokens", mean("target").alias("target_loss"), mean("background").alias("background_loss"))
-    return docs.join(scores, "_row").drop("_row").withColumn(
+    numbers = ["n", "n_target", "before_n", "before_n_target"]
+    counts = keep(source.mapInArrow(count_words(order), "is_pair boolean, key long, " + ", ".join(f"{c} long" for c in numbers))
+                  .groupBy("is_pair", "key").agg(*[F.sum(c).alias(c) for c in numbers]), "counts")
+    words = counts.where("NOT is_pair")
+    total = words.where("n > 0").agg(F.count("*").alias("words"), F.sum("n").alias("n"),
+                                     F.sum("n_target").alias("n_target")).first()
+    sizes = tuple(float((total[c] or 0) + max(total["words"], 1)) for c in ("n", "n_target"))
+    known = Known(most_frequent(words, min(sent_words, 2**20)).select("key", *numbers).toArrow())
+    frequent = Known(most_frequent(counts.where("is_pair"), sent_pairs).select("key").toArrow())
+    pairs = Known(source.mapInArrow(count_known_pairs(frequent, order), "key long, n long, n_target long")
+                  .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow())
+    buckets = (total["n"] or 0) // BUCKET_PAIRS + 1
+    sums = (source.mapInArrow(add_known(known, pairs, sizes, buckets, order), SENT).groupBy("kind", "bucket")
+            .applyInArrow(count_rest(known, sizes), "text_key long, copies long, n_tokens long, target_sum double, "
+                                                    "background_sum double"))
+    # Equal texts have equal losses, so the sums over all copies give the means of each.
+    scores = sums.groupBy("text_key").agg(
+        F.expr("sum(n_tokens) div sum(copies)").alias("n_tokens"),
+        F.try_divide(F.sum("target_sum"), F.sum("n_tokens")).alias("target_loss"),
+        F.try_divide(F.sum("background_sum"), F.sum("n_tokens")).alias("background_loss"))
+    scores = keep(scores.withColumnRenamed("text_key", "_text_key"), "scores")
+    return docs.withColumn("_text_key", text_key).join(scores, "_text_key").drop("_text_key").withColumn(
         "loss_difference", F.col("target_loss") - F.col("background_loss"))
 
 

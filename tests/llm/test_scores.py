@@ -66,7 +66,7 @@ def test_scrambled_words_resemble_good_documents_less(spark, tmp_path):
 
 @pytest.mark.parametrize("order", [1, 2])
 def test_losses_match_brute_force(spark, order):
-    """However few pairs are sent to the tasks, all pairs count."""
+    """However few words and pairs are sent to the tasks, all of them count."""
     rows = [(1, "the cat sat on the mat", True), (2, "The cat sat", False), (2, "The cat sat", False),
             (3, "a dog and the cat", True), (4, "mat", None), (5, " ", True), (6, None, False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
@@ -87,8 +87,8 @@ def test_losses_match_brute_force(spark, order):
             losses = [-math.log((pairs[a, w] + 20 * (single[w] + 1) / size) / (before[a] + 20))
                       for a, w in grams(words)]
             expected[i, kind] = sum(losses) / len(losses) if losses else None
-    for sent in (4, 1000):
-        got = cross_entropy_difference(docs, "target", order=order, sent_pairs=sent).collect()
+    for words, pairs in ((0, 0), (4, 1000), (1000, 4), (1000, 1000)):
+        got = cross_entropy_difference(docs, "target", order=order, sent_words=words, sent_pairs=pairs).collect()
         assert len(got) == len(rows)
         for r in got:
             for value, kind in ((r.target_loss, True), (r.background_loss, False)):
