@@ -147,6 +147,17 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level >= lowest)
 
 
+def keep_only_result(df: DataFrame, purpose: str) -> DataFrame:
+    """Stores a table like keep, and deletes the shuffle files behind it at once instead of some time later."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return keep(df, purpose)
+    finally:
+        conf.set(name, before)
+
+
 def message(kind: int, bucket: int, **lists: np.ndarray) -> dict:
     return {"kind": kind, "bucket": bucket} | lists
 
@@ -251,8 +262,9 @@ def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: s
     source = docs.select(text_key.alias("text_key"), F.col(text_column).alias("text"),
                          F.coalesce(F.col(target_column).cast("boolean"), F.lit(False)).alias("target"))
     numbers = ["n", "n_target", "before_n", "before_n_target"]
-    counts = keep(source.mapInArrow(count_words(order), "is_pair boolean, key long, " + ", ".join(f"{c} long" for c in numbers))
-                  .groupBy("is_pair", "key").agg(*[F.sum(c).alias(c) for c in numbers]), "counts")
+    counted = "is_pair boolean, key long, n long, n_target long, before_n long, before_n_target long"
+    counts = keep_only_result(source.mapInArrow(count_words(order), counted).groupBy("is_pair", "key").agg(
+        *[F.sum(c).alias(c) for c in numbers]), "counts")
     words = counts.where("NOT is_pair")
     total = words.where("n > 0").agg(F.count("*").alias("words"), F.sum("n").alias("n"),
                                      F.sum("n_target").alias("n_target")).first()
@@ -270,7 +282,7 @@ def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: s
         F.expr("sum(n_tokens) div sum(copies)").alias("n_tokens"),
         F.try_divide(F.sum("target_sum"), F.sum("n_tokens")).alias("target_loss"),
         F.try_divide(F.sum("background_sum"), F.sum("n_tokens")).alias("background_loss"))
-    scores = keep(scores.withColumnRenamed("text_key", "_text_key"), "scores")
+    scores = keep_only_result(scores.withColumnRenamed("text_key", "_text_key"), "scores")
     return docs.withColumn("_text_key", text_key).join(scores, "_text_key").drop("_text_key").withColumn(
         "loss_difference", F.col("target_loss") - F.col("background_loss"))
 
@@ -280,4 +292,5 @@ def resemblance_to_good_documents(spark, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels.parquet")
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").join(good, "doc_id", "left")
-    return cross_entropy_difference(docs, "target", order=2).drop("text", "target")
+    # Stored, so that the join moves the texts once and not for every reading.
+    return cross_entropy_difference(keep_only_result(docs, "marked"), "target", order=2).drop("text", "target")
