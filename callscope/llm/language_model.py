@@ -30,10 +30,10 @@ SENT_PAIRS = 2**17
 #: Weight of the single-word model, in words.
 SMOOTHING = 20.0
 #: Words and texts that a task looks at together, about.
-BLOCK_WORDS = 2**20
+BLOCK_WORDS = 2**19
 BLOCK_TEXTS = 2**14
 #: Pairs that one task counts together, about: 10 bytes each.
-BUCKET_PAIRS = 4_000_000
+BUCKET_PAIRS = 2_000_000
 #: What is sent for counting: pairs with a known second word, pairs with another one, and other words before a word.
 PAIRS, WORDS, CONTEXTS, SUMS = range(4)
 LISTS = {"texts": pa.int64(), "targets": pa.bool_(), "rows": pa.int16(), "keys": pa.int64(), "others": pa.int64(),
@@ -110,7 +110,7 @@ def count_words(order: int):
             keys, at = np.unique(np.concatenate([block.word, block.before]), return_inverse=True)
             at, before_at = at[:len(block.word)], at[len(block.word):]
             pairs, n = np.unique(pair_keys(block.before, block.word), return_counts=True)
-            often = n >= max(2, len(block.word) * 4 // BLOCK_WORDS)
+            often = n >= max(2, len(block.word) * 2 // BLOCK_WORDS)
             none = np.zeros(often.sum(), dtype=np.int64)
             counts = [np.bincount(x, minlength=len(keys)) for x in (at, at[target], before_at, before_at[target])]
             columns = [np.append(a, b) for a, b in zip([keys, *counts], [pairs[often], n[often], none, none, none])]
@@ -148,14 +148,18 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def keep_only_result(df: DataFrame, purpose: str) -> DataFrame:
-    """Stores a table like keep, and deletes the shuffle files behind it at once instead of some time later."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name)
-    conf.set(name, "true")
+    """Stores a table like keep, in less space, and deletes the shuffle files behind it at once instead of some time later."""
+    conf = df.sparkSession.conf
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.parquet.compression.codec": "zstd"}
+    before = {name: conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            conf.set(name, value)
         return keep(df, purpose)
     finally:
-        conf.set(name, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def message(kind: int, bucket: int, **lists: np.ndarray) -> dict:
