@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callscope.llm.language_model import cross_entropy_difference, resemblance_to_good_documents
 from callscope.llm.quality import base_failed, judge_quality
-from callscope.llm.secrets import find_candidates, find_secrets
+from callscope.llm.secrets import covered_by_words, find_candidates, find_secrets
 from tests.conftest import data_root
 from tests.llm.odd_rows import documents, nothing
 
@@ -118,6 +118,69 @@ def test_forest_tells_secrets_from_long_words(spark):
     rows = [(i, text(i % 3 == 0), "src/app.py") for i in range(600)] + [(900, None, None), (901, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     labelled = find_candidates(docs.where("doc_id < 300")).withColumn("is_secret", (F.col("doc_id") % 3 == 0).cast("int"))
-    found = find_secrets(docs.where("doc_id >= 300"), labelled, ["ever", "green", "under", "stand", "ing"]).collect()
+    words = spark.createDataFrame([("ever",), ("green",), ("under",), ("stand",), ("ing",)], "word string")
+    found = find_secrets(docs.where("doc_id >= 300"), labelled, words).collect()
     assert len(found) == 300
     assert sum(r.is_secret == (r.doc_id % 3 == 0) for r in found) >= 297
+
+
+def made_up_key(rng, form):
+    """A made-up credential of the given form."""
+    import string
+    letters = {"hex": "0123456789abcdef", "cloud": string.ascii_uppercase + string.digits,
+               "base64": string.ascii_letters + string.digits + "+/"}[form]
+    body = "".join(rng.choice(letters) for _ in range({"hex": 40, "cloud": 16, "base64": 43}[form]))
+    return {"hex": body, "cloud": "AKIA" + body, "base64": body + "="}[form]
+
+
+def test_every_form_of_secret_is_found_in_held_out_texts(spark):
+    import random
+    rng = random.Random(8)
+    forms = ["hex", "cloud", "base64"]
+    parts = ["customer", "settings", "window", "number", "update", "report"]
+
+    def row(i):
+        # Made-up credentials, and names and paths that are as long.
+        if i % 2:
+            name = rng.choice(["production_api_key=", 'token = "', "secret: "])
+            return i, f"set {name}{made_up_key(rng, forms[i // 2 % 3])} first", "conf/app.env"
+        return i, f"see {rng.choice('_/.-').join(rng.sample(parts, 4))} or {'='.join(rng.sample(parts, 2))} first", "conf/app.env"
+
+    docs = spark.createDataFrame([row(i) for i in range(900)], "doc_id long, text string, source string")
+    key = F.col("candidate").rlike("[0-9]")
+    labelled = find_candidates(docs.where("doc_id < 450")).withColumn("is_secret", key.cast("int"))
+    words = spark.createDataFrame([(p,) for p in parts], "word string")
+    found = find_secrets(docs.where("doc_id >= 450"), labelled, words).collect()
+    for form in range(3):
+        wanted = {i for i in range(450, 900) if i % 2 and i // 2 % 3 == form}
+        assert len(wanted & {r.doc_id for r in found if r.is_secret}) >= 0.95 * len(wanted)
+    flagged = [r for r in found if r.is_secret]
+    assert sum(any(ch.isdigit() for ch in r.candidate) for r in flagged) >= 0.95 * len(flagged)
+
+
+def test_candidates_with_their_surroundings(spark):
+    key = "0123456789abcdef"    # made up for the test
+    texts = [(1, f"a {key} b={key}é {key}", "p"), (2, None, "p"), (3, "", None), (4, f"long_setting_name={key}==", None),
+             (5, "x" * 3_000_000, "p")]
+    docs = spark.createDataFrame([(*t, "clash") for t in texts], "doc_id long, text string, source string, candidate string")
+    got = sorted((r.doc_id, r.candidate[:20], r.before[-6:], r.after[:4]) for r in find_candidates(docs).collect())
+    assert got == sorted([
+        (1, key, "a ", " b="), (1, key, "def b=", "é "), (1, key, "cdefé ", ""), (4, "long_setting_name", "", "="),
+        (4, key + "==", "_name=", ""), (5, "x" * 20, "", "")])
+    none = find_candidates(docs).withColumn("is_secret", F.lit(1))
+    words = spark.createDataFrame([("long",), (None,)], "word string")
+    judged = find_secrets(docs.unionAll(docs), none, words).collect()
+    assert {(r.doc_id, r.occurrences) for r in judged} == {(1, 6), (4, 2), (5, 2)}
+    assert all(r.p_secret is None and r.is_secret is None for r in judged)
+    assert find_secrets(nothing(spark), none, words).count() == 0
+
+
+def test_dictionary_words_cover_candidates(spark):
+    words = ["ever", "green", "reen", "vergr", "seven", "event"]
+    strings = ["evergreen_seventeen", "0123456789abcdef", "xxsevergreenxxxxxx", "EVENTEVENTevent1"]
+    got = {r.candidate: r.covered for r in covered_by_words(
+        spark.createDataFrame([(s,) for s in strings], "candidate string"),
+        spark.createDataFrame([(w,) for w in words], "word string")).collect()}
+    for s in strings:
+        inside = {i for w in words for at in range(len(s)) if s.lower().startswith(w, at) for i in range(at, at + len(w))}
+        assert got.get(s, 0) == len(inside)
