@@ -113,12 +113,18 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict] | N
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_times", "_whole", "_last"))
 
 
+#: Long texts are rare but teach a model to use its whole context, so they weigh more than their number.
+TARGET_WEIGHTS = {"domain": {"notes": 1, "articles": 2, "long reads": 2}, "lang": {"en": 3}}
+
+
 def with_domain(docs: DataFrame) -> DataFrame:
-    """Adds the domain of each document: the name of its source without the number at its end."""
-    return docs.withColumn("domain", F.regexp_replace("source", "[0-9]+$", ""))
+    """Adds the domain of each document, by its number of characters: notes, articles or long reads."""
+    size = F.coalesce(F.length("text"), F.lit(0))
+    return docs.withColumn("domain", F.when(size < 1_000, "notes").when(size < 20_000, "articles").otherwise("long reads"))
 
 
 def balanced_mixture(spark, root: str) -> DataFrame:
-    """Stored documents in equal parts by language and source, as far as four epochs of each allow."""
+    """Stored documents mixed to the target weights of domains and languages, as far as four epochs of each allow."""
     docs = with_domain(spark.read.parquet(f"{root}/documents.parquet"))
-    return mix_sources(docs, ["domain", "lang", "source"]).select("doc_id", "domain", "lang", "source", "epoch")
+    return mix_sources(docs, ["domain", "lang", "source"], TARGET_WEIGHTS).select("doc_id", "domain", "lang", "source",
+                                                                                  "epoch")

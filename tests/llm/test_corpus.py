@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import random
+import re
 import tempfile
 
 import pytest
@@ -50,6 +52,35 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert got == pytest.approx({"1": 10, "2": 177.5, "3": 187.5, "4": 20, "5": 5})
 
 
+def test_budgets_match_plain_division(spark):
+    rng = random.Random(6)
+    weights = {"domain": {"a": 3, "b": 0.5}, "lang": {"x": 2}, "source": {"1": 4}}
+    leaves = [(d, lang, s, rng.choice([0, 5, 40, 1000])) for d in "abc" for lang in ["x", "y", None] for s in "123"]
+
+    def plain(family, level, budget):
+        """Fills up every child that can't take its share, and divides again among the others."""
+        if level == 3:
+            return {family[0][:3]: budget}
+        children = {}
+        for leaf in family:
+            children.setdefault(leaf[level], []).append(leaf)
+        room = {c: sum(x[3] for x in rows) for c, rows in children.items()}
+        weight = {c: weights[["domain", "lang", "source"][level]].get(c, 1) for c in children}
+        given, left, open_ones = {}, min(budget, sum(room.values())), set(children)
+        while open_ones:
+            unit = left / sum(weight[c] for c in open_ones)
+            full = {c for c in open_ones if room[c] <= unit * weight[c] + 1e-9}
+            given.update({c: room[c] if c in full else unit * weight[c] for c in full or open_ones})
+            left -= sum(room[c] for c in full)
+            open_ones = open_ones - full if full else set()
+        return {k: v for c, rows in children.items() for k, v in plain(rows, level + 1, given[c]).items()}
+
+    table = spark.createDataFrame(leaves, "domain string, lang string, source string, capacity long")
+    for budget in (0, 100, 2500, 10**6):
+        got = leaf_budgets(table, ["domain", "lang", "source"], weights, F.lit(budget)).collect()
+        assert {(r.domain, r.lang, r.source): r.budget for r in got} == pytest.approx(plain(leaves, 0, budget), abs=1e-6)
+
+
 def test_mixture_meets_its_budget(spark):
     docs, rows = documents(spark)
     tokens = {r[0]: len((r[1] or "").split()) for r in rows}
@@ -139,6 +170,41 @@ def test_urls_are_checked_as_of_their_fetch(spark):
     assert {r.page_id for r in got if r.blocked} == {2, 4, 6} and len(got) == 9
 
 
+def test_url_checks_match_brute_force(spark):
+    rng = random.Random(4)
+    hosts, steps = ["a.example", "b.a.example", "c.b.a.example", "xa.example"], ["x", "y", "xy"]
+
+    def day(n):
+        return dt.datetime(2026, 1, n)
+
+    def address():
+        return "/".join([rng.choice(hosts), *rng.choices(steps, k=rng.randrange(4))])
+
+    changes = [("list", address(), rng.random() < 0.7, day(rng.randrange(1, 28))) for _ in range(60)]
+    captures = [(i, "http://" + address() + rng.choice(["", "/", "?q=/x", "#x"]), day(rng.randrange(1, 28)), "clash")
+                for i in range(300)]
+    captures += [(300, "http://a.example/" + "x/" * 100_000, day(20), None), (301, None, None, None)]
+
+    def covers(pattern, url):
+        host, _, path = re.sub("^http://|[?#].*", "", url).rstrip("/").partition("/")
+        top, slash, below = pattern.partition("/")
+        return (host == top and (path + "/").startswith(below + "/")) if slash else ("." + host).endswith("." + top)
+
+    def blocked(url, time):
+        for pattern in {c[1] for c in changes}:
+            past = [(when, not listed) for _, p, listed, when in changes if p == pattern and when <= time]
+            if past and not max(past)[1] and covers(pattern, url):
+                yield len(pattern), pattern
+
+    table = spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp, pattern string")
+    entries = spark.createDataFrame(changes, "list string, pattern string, listed boolean, changed_at timestamp")
+    got = {r.page_id: r.pattern for r in check_urls(table, entries, "page_id").collect()}
+    assert got == {i: max(blocked(url, time), default=(0, None))[1] if url else None for i, url, time, _ in captures}
+    assert len({*got.values()}) > 5
+    assert {r.blocked for r in check_urls(table, entries.limit(0), "page_id").collect()} == {False}
+    assert check_urls(table.limit(0), entries, "page_id").count() == 0
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     text, other, third = ("one two three four five six seven", "a text that nobody else has written so far",
                           "only rows without any id have these words")
