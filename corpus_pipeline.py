@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm.contamination import find_overlap
-from callscope.llm.mixing import mix_sources, with_domain
+from callscope.llm.mixing import TARGET_WEIGHTS, mix_sources, with_domain
 from callscope.llm.near_duplicates import near_duplicates
 from callscope.llm.quality import base_failed, judge_quality
 from callscope.llm.sharding import shard_documents
@@ -62,9 +62,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return put_back(found.where("overlap.n_hit = 0"), docs)
 
 
-def keep_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Trims the largest sources so that languages and sources come closer to equal parts. No document repeats."""
-    mixed = mix_sources(with_domain(set_aside(docs)), ["domain", "lang", "source"], budget_share=MIXTURE, epochs=1)
+def keep_mixture(spark: SparkSession, docs: DataFrame, root: str, share: float = MIXTURE,
+                 weights: dict[str, dict] = TARGET_WEIGHTS) -> DataFrame:
+    """Trims what exceeds the target weights of domains, languages and sources. No document repeats."""
+    mixed = mix_sources(with_domain(set_aside(docs)), ["domain", "lang", "source"], weights, budget_share=share, epochs=1)
     return put_back(mixed, docs)
 
 
