@@ -8,6 +8,7 @@ non-NULL verdicts.  Runs are appended to an evaluation history and compared.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -199,8 +200,11 @@ def judge_metrics(verdicts: DataFrame) -> DataFrame:
 
 
 def next_run_id(history: DataFrame) -> int:
-    """A run id above every logged one (a small action over the history's run ids)."""
-    return int(history.agg(F.coalesce(F.max("run_id"), F.lit(0)) + F.lit(1)).first()[0])
+    """A run id above every logged one (a small action over the history's run ids).
+
+    It lies a random distance above them, so runs that start at the same time get different ids.
+    """
+    return int(history.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1 + random.SystemRandom().getrandbits(40)
 
 
 def new_run_rows(metrics: DataFrame, run_id: int, run_name: str, source: str,

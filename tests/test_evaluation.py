@@ -134,3 +134,10 @@ def test_one_given_run_is_compared_with_the_latest_other(spark, sf001):
         other = max(i for i in ids if i != given)
         got = reports.eval_compare(spark, sf001, run_a=given).collect()
         assert got == reports.eval_compare(spark, sf001, given, other).collect()
+
+
+def test_runs_that_start_together_get_different_ids(spark, sf001):
+    history = read_table(spark, sf001, "eval_history")
+    last = history.agg(F.max("run_id")).first()[0]
+    ids = {ev.next_run_id(history), ev.next_run_id(history), ev.next_run_id(history.limit(0))}
+    assert len(ids) == 3 and min(ev.next_run_id(history) for _ in range(2)) > last
