@@ -10,6 +10,7 @@ from callscope.operators import enrich, ingest, monitoring
 from callscope.operators.inference import FunctionBackend
 from callscope.plans import pipeline
 from callscope.schemas import MODEL_CALLS
+from callscope.sources.landing import open_landed
 from callscope.sources.tables import read_table, table_path
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -73,6 +74,24 @@ def test_landing_folder_rules(spark):
     assert "B.WAV" in {r.path.rsplit("/", 1)[-1] for r in insensitive.collect()}
 
 
+def test_many_landed_files_are_read_together(spark, monkeypatch):
+    landing = _fresh("landing-")
+    for i in range(1100):
+        with open(os.path.join(landing, f"{i}.wav"), "wb") as fh:
+            fh.write(b"RIFF%d" % i)
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, read = spark.conf.get(name), []
+
+    def opened(session, files):
+        read.append((len(files), int(session.conf.get(name)) < 1000))
+        return open_landed(session, files)
+
+    monkeypatch.setattr(pipeline, "open_landed", opened)
+    rows = pipeline.ingest_landing_folder(spark, landing, _fresh("bronze-"))
+    assert {bytes(r.content) for r in rows.collect()} == {b"RIFF%d" % i for i in range(1100)}
+    assert read == [(1100, True)] and spark.conf.get(name) == before
+
+
 def test_transcription_stage(spark, sf0001):
     out = _fresh("run-")
     transcripts = pipeline.transcribe_audio(spark, sf0001, SPEECH, out_root=out)
