@@ -1,9 +1,11 @@
 """Search by meaning: the nearest vectors by cosine similarity.
 
-The vectors are dealt to clusters, and a question is compared with those of its nearest clusters only. Cluster centres
-are fitted on a sample of bounded size, and so is the number of clusters that a question visits: enough for nearly all
-near neighbours within the sample, which lie farther apart than those in the whole table. Equal vectors are compared
-once, and clusters are compared in blocks, so neither a frequent vector nor a large cluster ends up in one task.
+The vectors belong to clusters, and a question is compared with those of its nearest clusters only. Cluster centres are
+fitted on a sample of bounded size, and so is the number of clusters that a question visits: enough for nearly all near
+neighbours within the sample, which lie farther apart than those in the whole table. Equal vectors are compared once.
+
+Vectors and questions are dealt to blocks at random, and each block of questions meets each block of vectors in one task.
+So a question travels once for each block, however many clusters it visits, and no task gets a large cluster whole.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.sources.tables import keep
@@ -24,7 +27,12 @@ CLUSTER_SIZE = 500
 SAMPLE_PER_CLUSTER = 20
 #: Share of near neighbours within the sample that the visited clusters must hold.
 COVERAGE = 0.98
-BLOCK = 2048
+#: Vectors of a block. Smaller tables have up to SPREAD blocks too, of at least SMALL_BLOCK, to keep all cores busy.
+BLOCK = 2**17
+SMALL_BLOCK = 1000
+SPREAD = 8
+#: Questions and vectors that a task compares at a time.
+QUESTIONS, VECTORS = 256, 2**14
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -64,10 +72,10 @@ def fit_clusters(vectors: DataFrame, k: int = 10) -> dict[int, tuple[np.ndarray,
     sizes = {r.elements: r["count"] for r in vectors.groupBy(F.size("vector").alias("elements")).count()
              .orderBy(F.desc("count")).limit(100).collect()}
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    lengths = pa.compute.list_value_length(sample)
+    lengths = pc.list_value_length(sample)
     fitted = {}
     for elements, count in sizes.items():
-        rows = sample.filter(pa.compute.equal(lengths, elements))
+        rows = sample.filter(pc.equal(lengths, elements))
         clusters = min(count // CLUSTER_SIZE, len(rows) // SAMPLE_PER_CLUSTER)
         if clusters > 1:
             unit = unit_rows(rows)
@@ -76,40 +84,55 @@ def fit_clusters(vectors: DataFrame, k: int = 10) -> dict[int, tuple[np.ndarray,
     return fitted
 
 
-def visit_clusters(fitted: dict[int, tuple[np.ndarray, int]], home_only: bool):
-    """Adds the clusters of each vector: its own, or all that it visits as a question."""
+def find_clusters(fitted: dict[int, tuple[np.ndarray, int]]):
+    """Adds the cluster of each vector, and how near a cluster's centre must be for the vector to visit it as a question."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = pa.compute.list_value_length(batch.column("vector"))
-            for elements in pa.compute.unique(lengths).to_pylist():
-                part = batch.filter(pa.compute.equal(lengths, elements))
+            lengths = batch.column("vector").value_lengths()
+            for elements in lengths.unique().to_pylist():
+                part = batch.filter(pc.equal(lengths, elements))
+                home, reach = np.zeros(part.num_rows, dtype=np.int64), np.full(part.num_rows, -2.0)
                 if elements in fitted:
                     centres, visits = fitted[elements]
-                    near = np.argsort(-(unit_rows(part.column("vector")) @ centres.T), axis=1)
-                    near = near[:, :1 if home_only else visits]
-                else:
-                    near = np.zeros((part.num_rows, 1), dtype=np.int64)
-                offsets = pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(offsets, pa.array(near.reshape(-1).astype(np.int64)))],
-                    names=[*part.schema.names, "clusters"])
+                    near = unit_rows(part.column("vector")) @ centres.T
+                    home = near.argmax(axis=1)
+                    # A little less, as the last digit may differ when it is worked out again.
+                    reach = np.partition(near, len(centres) - visits, axis=1)[:, len(centres) - visits] - 1e-12
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home), pa.array(reach)],
+                                                 names=[*part.schema.names, "home", "reach"])
     return run
 
 
-def nearest_in_block(k: int):
-    """The k nearest members of a block for each question that visits it."""
+def nearest_in_block(k: int, fitted: dict[int, tuple[np.ndarray, int]]):
+    """The k nearest vectors of a block for each question, among the clusters that it visits.
+
+    Questions of the same cluster are answered together, each from all clusters that any of them visits.
+    """
     def run(members: pa.Table, questions: pa.Table) -> pa.Table:
         out = [[], [], []]
         if len(members) and len(questions):
-            ids, asked = members["id"].to_numpy(), questions["id"].to_numpy()
-            rows = unit_rows(members["vector"].combine_chunks())
-            for a in range(0, len(asked), BLOCK):
-                near = unit_rows(questions["vector"][a:a + BLOCK].combine_chunks()) @ rows.T
-                top = min(k, len(ids))
-                found = np.argpartition(-near, top - 1, axis=1)[:, :top]
-                out[0].append(np.repeat(asked[a:a + BLOCK], top))
+            members, questions = members.sort_by("home"), questions.sort_by("home")
+            ids, home, asked = (c.to_numpy() for c in (members["id"], members["home"], questions["id"]))
+            rows, reach = unit_rows(members["vector"].combine_chunks()), questions["reach"].to_numpy()
+            for a in range(0, len(asked), QUESTIONS):
+                some = unit_rows(questions["vector"][a:a + QUESTIONS].combine_chunks())
+                chosen = np.arange(len(ids))
+                if rows.shape[1] in fitted:
+                    near = some @ fitted[rows.shape[1]][0].T
+                    chosen = np.flatnonzero((near >= reach[a:a + QUESTIONS, None]).any(axis=0)[home])
+                best, found = np.zeros((len(some), 0)), np.zeros((len(some), 0), dtype=np.int64)
+                for b in range(0, len(chosen), VECTORS):
+                    piece = chosen[b:b + VECTORS]
+                    near = np.hstack([best, some @ rows[piece].T])
+                    top = np.argpartition(-near, min(k, near.shape[1]) - 1, axis=1)[:, :k]
+                    before = best.shape[1]
+                    at = np.where(top < before, 0, piece[np.maximum(top - before, 0)])
+                    if before:
+                        at = np.where(top < before, np.take_along_axis(found, np.minimum(top, before - 1), axis=1), at)
+                    best, found = np.take_along_axis(near, top, axis=1), at
+                out[0].append(np.repeat(asked[a:a + QUESTIONS], best.shape[1]))
                 out[1].append(ids[found].reshape(-1))
-                out[2].append(np.take_along_axis(near, found, axis=1).reshape(-1))
+                out[2].append(best.reshape(-1))
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(np.concatenate(c) if c else [], kind) for c, kind in zip(out, kinds)],
                         names=["question", "found", "similarity"])
@@ -144,23 +167,31 @@ def search_by_subject(vectors: DataFrame, questions: DataFrame | None = None, k:
     askers = members if questions is None else distinct(asked)
     fitted = fit_clusters(members, k)
 
-    def dealt(table: DataFrame, home_only: bool) -> DataFrame:
-        found = table.select("id", "vector").mapInArrow(visit_clusters(fitted, home_only),
-                                                        "id long, vector array<double>, clusters array<long>")
-        return found.select("id", "vector", F.size("vector").alias("elements"), F.explode("clusters").alias("cluster"))
-
-    homes = keep(dealt(members, True), "clusters")
-    blocks = homes.groupBy("elements", "cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    place = ["elements", "cluster", "block", "part"]
-    # Questions are dealt to parts as well, as many as the cluster has blocks, and meet every block.
-    part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).alias("part")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = homes.join(blocks, ["elements", "cluster"]).select(
-        "id", "vector", "elements", "cluster", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), every.alias("part"))
-    right = dealt(askers, False).join(blocks, ["elements", "cluster"]).select(
-        "id", "vector", "elements", "cluster", part, every.alias("block"))
+    def dealt(table: DataFrame) -> DataFrame:
+        return table.select("id", "vector").mapInArrow(
+            find_clusters(fitted), "id long, vector array<double>, home long, reach double").withColumn(
+                "elements", F.size("vector"))
+
+    def blocks(table: DataFrame, name: str) -> DataFrame:
+        few = F.least(F.ceil(F.count("*") / SMALL_BLOCK), F.lit(SPREAD))
+        return table.groupBy(F.size("vector").alias("elements")).agg(
+            F.greatest(few, F.ceil(F.count("*") / BLOCK)).alias(name))
+
+    counts = keep(blocks(members, "blocks").join(blocks(askers, "parts"), "elements"), "blocks")
+    place = ["elements", "block", "part"]
+
+    def one_of(number: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(number))
+
+    def each_of(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+
+    left = dealt(members).join(F.broadcast(counts), "elements").select(
+        "id", "vector", "home", "elements", one_of("blocks").alias("block"), each_of("parts").alias("part"))
+    right = dealt(askers).join(F.broadcast(counts), "elements").select(
+        "id", "vector", "home", "reach", "elements", one_of("parts").alias("part"), each_of("blocks").alias("block"))
     near = left.groupBy(*place).cogroup(right.groupBy(*place)).applyInArrow(
-        nearest_in_block(k + 1), "question long, found long, similarity double")
+        nearest_in_block(k + 1, fitted), "question long, found long, similarity double")
     best = Window.partitionBy("question").orderBy(F.desc("similarity"), "found")
     near = keep(near.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1).drop("n"), "near")
 

@@ -5,10 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from callscope.functions import baselines as bl
-from callscope.operators import translation
+from callscope.operators import subjects, translation
 from callscope.operators.subjects import search_by_subject
 from callscope.plans import pipeline, reports
 from callscope.sources.tables import read_table, work_root
@@ -156,6 +158,32 @@ def test_nearest_vectors(spark):
     assert search_by_subject(table.limit(0)).count() == 0
 
 
+def test_a_question_travels_to_few_tasks(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(10_000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    keep = subjects.keep
+
+    def count_questions(*_):
+        def run(members, questions):
+            name = questions["id"][0].as_py() * 1000 + members["id"][0].as_py() % 1000 if len(members) and len(questions) else 0
+            return pa.table({"question": [name], "found": [len(questions)], "similarity": [0.0]})
+        return run
+
+    class Counted(Exception):
+        pass
+
+    def counted(df, purpose):
+        if purpose == "near":
+            raise Counted(df.agg(F.sum("found")).first()[0])
+        return keep(df, purpose)
+
+    monkeypatch.setattr(subjects, "nearest_in_block", count_questions)
+    monkeypatch.setattr(subjects, "keep", counted)
+    with pytest.raises(Counted) as sent:
+        search_by_subject(table)
+    assert len(vectors) <= sent.value.args[0] <= 8 * len(vectors)
+
+
 def test_stored_vectors_are_found(spark, sf001):
     vectors = {r.vec_id: r.embedding for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
     got = {}
