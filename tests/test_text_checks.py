@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import regex
 
+from callscope.operators.redaction import known_names
 from callscope.operators.speech_check import edit_distance, overall_error_rate
 from callscope.operators.terms import EMERGING_TERMS_SQL, emerging_terms
 from callscope.plans import reports
@@ -104,6 +105,13 @@ def test_redaction(spark):
     assert got == {i: (None, None) if t is None else plain_redaction(t, names) for i, t in enumerate(texts)}
 
 
+def test_names_that_share_a_word_have_different_keys(spark):
+    # Invented amounts and dates for the test.
+    names = [f"${i}.37" for i in range(50)] + [f"February {i}, 2026" for i in range(1, 29)]
+    known = known_names(spark.createDataFrame([((names,),)], "entities struct<amount: array<string>>"), ["amount"])
+    assert known.select("key").distinct().count() == known.count() == len(names)
+
+
 def test_no_stored_name_is_left(spark, odd):
     rows = reports.redact_transcripts(spark, odd).collect()
     assert len(rows) == read_table(spark, odd, "transcripts").count()
