@@ -7,7 +7,8 @@ in place as word hashes. Only the weights travel, in parts of bounded size that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from callscope.sources.tables import keep
 
 #: Word pairs whose weights a task holds at a time: 24 bytes each.
 PART_PAIRS = 2**20
-#: Cells of the table of one text's words and one translation's words that are worked on at a time.
+#: Cells of the tables of each text's words and its translation's words that are worked on at a time.
 CELLS = 2**20
 RECEIVED = "word long, translated long, pairs long, received double"
 
@@ -52,39 +53,75 @@ def split_among_words(weights: pa.Table | None, part: int, parts: int):
         order = np.argsort(keys)
         known = keys[order], weights["probability"].to_numpy()[order]
 
+    def probability(word: np.ndarray, other: np.ndarray) -> np.ndarray:
+        if known is None:
+            return np.ones(len(word))
+        return known[1][np.searchsorted(known[0], pair_keys(word, other))]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, cells = [], 0
-            for text, translation in zip(batch.column("words"), batch.column("translated")):
-                word, n = np.unique(text.values.to_numpy(zero_copy_only=False), return_counts=True)
-                other, m = np.unique(translation.values.to_numpy(zero_copy_only=False), return_counts=True)
-                chosen = other % parts == part
-                other, m = other[chosen], m[chosen]
-                for a in range(0, len(other), step := max(1, CELLS // len(word))):
-                    block, count = other[a:a + step], m[a:a + step]
-                    share = np.repeat(n[:, None].astype(float), len(block), axis=1)
-                    if known is not None:
-                        share *= known[1][np.searchsorted(known[0], pair_keys(word[:, None], block))]
-                    # A weight may become too small for a number; then its word gets nothing.
-                    total = share.sum(axis=0)
-                    share *= np.divide(count, total, out=np.zeros(len(block)), where=total > 0)
-                    rows.append((np.repeat(word, len(block)), np.tile(block, len(word)), share.reshape(-1)))
-                    cells += share.size
-                    if cells > CELLS:
-                        yield add_up(rows)
-                        rows, cells = [], 0
-            if rows:
-                yield add_up(rows)
+            lengths = [batch.column(side).value_lengths().to_numpy().astype(np.int64) for side in ("words", "translated")]
+            cells = np.cumsum(lengths[0] * lengths[1])
+            edges = np.flatnonzero(np.diff(cells // CELLS, prepend=-1, append=-1))
+            for first, end in zip(edges, edges[1:]):
+                some = batch.slice(first, end - first)
+                yield from split_texts(count_words(some.column("words")),
+                                       count_words(some.column("translated"), part, parts), probability)
     return run
 
 
-def add_up(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    word, translated, share = (np.concatenate(column) for column in zip(*rows))
-    keys = pair_keys(word, translated)
-    _, first, which, pairs = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(word[first]), pa.array(translated[first]), pa.array(pairs), pa.array(np.bincount(which, share))],
-        names=["word", "translated", "pairs", "received"])
+@dataclass
+class Counted:
+    """How often each text has each of its words, by text."""
+
+    words: np.ndarray    # hashes of the distinct words of all texts
+    text: np.ndarray
+    word: np.ndarray     # place in words
+    n: np.ndarray
+
+
+def count_words(texts: pa.ListArray, part: int = 0, parts: int = 1) -> Counted:
+    """Counts the words of each text that belong to a part."""
+    hashes = texts.flatten().to_numpy(zero_copy_only=False)
+    text = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+    chosen = hashes % parts == part
+    words, word = np.unique(hashes[chosen], return_inverse=True)
+    keys, n = np.unique(text[chosen] * len(words) + word, return_counts=True)
+    return Counted(words, *np.divmod(keys, max(1, len(words))), n)
+
+
+def split_texts(source: Counted, other: Counted, probability: Callable) -> Iterator[pa.RecordBatch]:
+    """What each word receives of each translated word in some texts, for a bounded number of cells at a time.
+
+    A cell is a word and a translated word of the same text. The weight of a pair is looked up once for all its cells.
+    """
+    first = np.searchsorted(source.text, other.text)
+    sizes = np.searchsorted(source.text, other.text, side="right") - first
+    ends, a = np.cumsum(sizes), 0
+    while a < len(sizes):
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] - sizes[a] + CELLS, side="right")))
+        size = sizes[a:b]
+        column = np.repeat(np.arange(b - a), size)
+        row = np.arange(len(column)) + np.repeat(first[a:b] - np.cumsum(size) + size, size)
+        pair = source.word[row] * len(other.words) + other.word[a:b][column]
+        if len(source.words) * len(other.words) <= 4 * CELLS:
+            # Few different words: a table of all their pairs is faster than sorting the cells.
+            pairs = np.bincount(pair)
+            found = place = np.flatnonzero(pairs)
+        else:
+            found, pair, pairs = np.unique(pair, return_inverse=True, return_counts=True)
+            place = np.arange(len(found))
+        word, translated = source.words[found // len(other.words)], other.words[found % len(other.words)]
+        weight = np.zeros(len(pairs))
+        weight[place] = probability(word, translated)
+        share = source.n[row] * weight[pair]
+        # A weight may become too small for a number; then its word gets nothing.
+        total = np.bincount(column, share, minlength=b - a)
+        share *= np.divide(other.n[a:b], total, out=np.zeros(b - a), where=total > 0)[column]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(word), pa.array(translated), pa.array(pairs[place]), pa.array(np.bincount(pair, share)[place])],
+            names=["word", "translated", "pairs", "received"])
+        a = b
 
 
 def learn_words(texts: DataFrame, rounds: int = 5, part_pairs: int = PART_PAIRS) -> DataFrame:

@@ -65,6 +65,33 @@ def test_word_table_matches_brute_force(spark):
     assert translation.learn_words(table.limit(0)).count() == 0
 
 
+def test_a_weight_is_looked_up_once_for_many_texts(monkeypatch):
+    asked = []
+
+    def probability(word, other):
+        asked.append(len(word))
+        return (word % 7 + other % 5 + 1) / 12
+
+    texts = pa.array([[*range(i % 3, 30), 4, 4] for i in range(200)], pa.list_(pa.int64()))
+    translations = pa.array([[*range(100, 120 - i % 2), 101] for i in range(200)], pa.list_(pa.int64()))
+    source, other = translation.count_words(texts), translation.count_words(translations)
+
+    def received():
+        sums = {}
+        for batch in translation.split_texts(source, other, probability):
+            for word, translated, pairs, share in zip(*(c.to_pylist() for c in batch.columns)):
+                n, total = sums.get((word, translated), (0, 0.0))
+                sums[word, translated] = n + pairs, total + share
+        return sums
+
+    together = received()
+    assert asked == [30 * 20]
+    monkeypatch.setattr(translation, "CELLS", 100)
+    apart = received()
+    assert together.keys() == apart.keys()
+    assert all(together[k][0] == apart[k][0] and math.isclose(together[k][1], apart[k][1]) for k in apart)
+
+
 def test_learned_words_translate_unseen_texts(spark):
     pairs, known = made_up_pairs(400)
     table = translation.learn_words(spark.createDataFrame(pairs[:300], "text string, translation string"))
