@@ -8,16 +8,20 @@ A model of order 1 foresees each word by its frequency, one of order 2 by the wo
 every word (or pair) of the corpus, so they grow with it and stay distributed. Every task knows the most frequent words
 and pairs, a bounded number, and works out their losses by itself. Most other pairs occur once in the whole corpus, which
 is what a task takes for granted. It sends each of them, as one number, to the task that counts all its occurrences
-and corrects the losses of those that repeat. So each pair is shuffled once, and only sums for each text come back.
+and corrects the losses of those that repeat. So each pair is shuffled once, and only corrections come back. They are
+added up by blocks of texts, so that every step grows in proportion to the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,20 +30,25 @@ from callscope.sources.tables import keep
 
 #: Words and pairs that every task knows, at most: 40 and 24 bytes each.
 SENT_WORDS = 2**20
-SENT_PAIRS = 2**17
+SENT_PAIRS = 2**19
 #: Weight of the single-word model, in words.
 SMOOTHING = 20.0
 #: Words and texts that a task looks at together, about.
 BLOCK_WORDS = 2**19
 BLOCK_TEXTS = 2**14
-#: Pairs that one task counts together, about: 10 bytes each.
-BUCKET_PAIRS = 2_000_000
+#: Groups of pairs that are counted apart. Every block sends a message to each, so their number stays the same until a
+#: group would hold more than BUCKET_PAIRS, of 10 bytes each. The few unknown words need fewer groups.
+BUCKETS = 512
+BUCKET_PAIRS = 8_000_000
+BUCKETS_PER_WORD_BUCKET = 8
 #: What is sent for counting: pairs with a known second word, pairs with another one, and other words before a word.
 PAIRS, WORDS, CONTEXTS, SUMS = range(4)
-LISTS = {"texts": pa.int64(), "targets": pa.bool_(), "rows": pa.int16(), "keys": pa.int64(), "others": pa.int64(),
-         "n_tokens": pa.int64(), "target_sum": pa.float64(), "background_sum": pa.float64()}
-SENT = ("kind int, bucket int, texts array<long>, targets array<boolean>, rows array<short>, keys array<long>, "
-        "others array<long>, n_tokens array<long>, target_sum array<double>, background_sum array<double>")
+#: Sums of some texts of a block. Without rows they are those of all its texts, in order.
+SUMMED = "texts array<long>, n_tokens array<long>, target_sum array<double>, background_sum array<double>"
+#: A row is a text's number in its block, or -1 minus that number if the text belongs to the target.
+SENT = f"kind int, bucket int, block long, rows array<short>, keys array<long>, others array<long>, {SUMMED}"
+LISTS = {"rows": pa.int16(), "keys": pa.int64(), "others": pa.int64(), "texts": pa.int64(), "n_tokens": pa.int64(),
+         "target_sum": pa.float64(), "background_sum": pa.float64()}
 
 
 @dataclass
@@ -162,15 +171,20 @@ def keep_only_result(df: DataFrame, purpose: str) -> DataFrame:
             conf.set(name, value)
 
 
-def message(kind: int, bucket: int, **lists: np.ndarray) -> dict:
-    return {"kind": kind, "bucket": bucket} | lists
+def messages(numbers: dict[str, np.ndarray], first: np.ndarray, names: list[str], **lists: np.ndarray) -> pa.RecordBatch:
+    """One row for each stretch of the given lists, from first[i] to first[i + 1]; the other named lists are null."""
+    n, first = len(first) - 1, pa.array(first, pa.int32())
+    columns = [pa.array(column) for column in numbers.values()]
+    columns += [pa.ListArray.from_arrays(first, pa.array(lists[name], LISTS[name])) if name in lists
+                else pa.nulls(n, pa.list_(LISTS[name])) for name in names]
+    return pa.RecordBatch.from_arrays(columns, names=[*numbers, *names])
 
 
-def to_batch(messages: list[dict]) -> pa.RecordBatch:
-    """Messages as rows; each list that a message lacks is null."""
-    columns = [pa.array([m[name] for m in messages], pa.int32()) for name in ("kind", "bucket")]
-    columns += [pa.array([m.get(name) for m in messages], pa.list_(kind)) for name, kind in LISTS.items()]
-    return pa.RecordBatch.from_arrays(columns, names=["kind", "bucket", *LISTS])
+def block_id(number: int, block: Block) -> int:
+    """The same whenever a task is repeated on the same texts, and different for any other block."""
+    place = np.array([TaskContext.get().partitionId(), number])
+    data = b"".join(x.tobytes() for x in (place, block.texts, block.target))
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
 def add_known(words: Known, pairs: Known, sizes: tuple[float, float], buckets: int, order: int):
@@ -190,50 +204,52 @@ def add_known(words: Known, pairs: Known, sizes: tuple[float, float], buckets: i
                 loss[often] -= np.log(pairs["n" + end][pair[often]] + single[often])
                 loss[once] -= np.log(own[once] + single[once])
                 sums.append(np.bincount(block.row, weights=loss, minlength=n_texts))
-            yield to_batch([message(SUMS, number % buckets, texts=block.texts, target_sum=sums[0], background_sum=sums[1],
-                                    n_tokens=np.bincount(block.row, minlength=n_texts))])
+            name = block_id(number, block)
+            yield messages({"kind": np.array([SUMS], np.int32), "bucket": np.array([name % buckets], np.int32),
+                            "block": np.array([name])}, np.array([0, n_texts]), list(LISTS), texts=block.texts,
+                           n_tokens=np.bincount(block.row, minlength=n_texts), target_sum=sums[0], background_sum=sums[1])
             packed = (word.astype(np.uint64) << np.uint64(44) | block.before.view(np.uint64) >> np.uint64(20))
-            yield from send(block, PAIRS, once, packed.view(np.int64), buckets)
-            yield from send(block, WORDS, word < 0, block.word, buckets)
-            yield from send(block, CONTEXTS, ~seen, block.before, buckets)
+            word_buckets = buckets // BUCKETS_PER_WORD_BUCKET
+            yield send(block, name, PAIRS, once, packed.view(np.int64), buckets)
+            yield send(block, name, WORDS, word < 0, block.word, word_buckets)
+            yield send(block, name, CONTEXTS, ~seen, block.before, word_buckets)
     return run
 
 
-def send(block: Block, kind: int, chosen: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One message for each bucket of keys, with the texts that they come from."""
-    keys, rows, before = keys[chosen], block.row[chosen], block.before[chosen]
+def send(block: Block, name: int, kind: int, chosen: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One message for each bucket of keys, with the texts that they come from in ascending order."""
+    keys, rows = keys[chosen], block.row[chosen]
     scattered = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    bucket = (scattered % np.uint64(buckets)).astype(np.int64)
+    bucket = (scattered % np.uint64(buckets)).astype(np.uint16 if buckets <= 2**16 else np.uint32)
     line = np.argsort(bucket, kind="stable")
-    first = np.flatnonzero(np.diff(bucket[line], prepend=-1))
-    messages = []
-    for part in np.split(line, first[1:]) if len(line) else []:
-        texts, at = np.unique(rows[part], return_inverse=True)
-        messages.append(message(kind, bucket[part[0]], texts=block.texts[texts], targets=block.target[texts],
-                                rows=at.astype(np.int16), keys=keys[part],
-                                **({"others": before[part]} if kind == WORDS else {})))
-    for i in range(0, len(messages), 1000):
-        yield to_batch(messages[i:i + 1000])
+    bucket = bucket[line].astype(np.int32)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    numbers = {"kind": np.full(len(first), kind, np.int32), "bucket": bucket[first], "block": np.full(len(first), name)}
+    lists = {"others": block.before[chosen][line]} if kind == WORDS else {}
+    return messages(numbers, np.append(first, len(line)), list(LISTS), keys=keys[line],
+                    rows=np.where(block.target[rows], ~rows, rows)[line].astype(np.int16), **lists)
+
+
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
 def count_rest(words: Known, sizes: tuple[float, float]):
-    """Counts all that was sent to one bucket, and sums for each text what that adds to its losses."""
+    """Counts all that was sent to one bucket, and answers each message with what that adds to the losses of its texts."""
+    answer = ["rows", "texts", "n_tokens", "target_sum", "background_sum"]
+
     def run(group: pa.Table) -> pa.Table:
         kind = group["kind"][0].as_py()
-        lists = {name: group[name].combine_chunks() for name in LISTS}
-        flat = {name: column.flatten().to_numpy(zero_copy_only=False) for name, column in lists.items()}
         if kind == SUMS:
-            return pa.table({"text_key": flat["texts"], "copies": np.ones(len(flat["texts"]), dtype=np.int64),
-                             **{name: flat[name] for name in ("n_tokens", "target_sum", "background_sum")}})
-        n_texts, n_rows = (lists[name].value_lengths().to_numpy() for name in ("texts", "rows"))
-        at = flat["rows"] + np.repeat(np.cumsum(n_texts) - n_texts, n_rows)
-        texts, text = np.unique(flat["texts"], return_inverse=True)
-        keys, target = flat["keys"], flat["targets"].astype(bool)[at]
+            return group.select(["block", *answer])
+        keys, rows = flat(group["keys"]), flat(group["rows"])
+        target = rows < 0
         _, key = np.unique(keys, return_inverse=True)
-        pair = np.unique(pair_keys(flat["others"], keys), return_inverse=True)[1] if kind == WORDS else key
-        sums = []
+        pair = np.unique(pair_keys(flat(group["others"]), keys), return_inverse=True)[1] if kind == WORDS else key
+        losses = []
         for end, size, own in (("_target", sizes[1], target), ("", sizes[0], np.ones(len(keys)))):
-            n, n_pair = np.bincount(key, weights=own)[key], np.bincount(pair, weights=own)[pair]
+            n = np.bincount(key, weights=own)[key]
+            n_pair = np.bincount(pair, weights=own)[pair] if kind == WORDS else n
             if kind == CONTEXTS:
                 loss = np.log(n + SMOOTHING)
             elif kind == WORDS:
@@ -241,14 +257,31 @@ def count_rest(words: Known, sizes: tuple[float, float]):
             else:
                 single = SMOOTHING * (words["n" + end][keys.view(np.uint64) >> np.uint64(44)] + 1) / size
                 loss = np.log(own + single) - np.log(n_pair + single)
-            sums.append(np.bincount(text[at], weights=loss, minlength=len(texts)))
-        some = (sums[0] != 0) | (sums[1] != 0)
-        none = np.zeros(some.sum(), dtype=np.int64)
-        return pa.table({"text_key": texts[some], "copies": none, "n_tokens": none, "target_sum": sums[0][some],
-                         "background_sum": sums[1][some]})
+            losses.append(loss)
+        some = np.flatnonzero((losses[0] != 0) | (losses[1] != 0))
+        message = np.repeat(np.arange(group.num_rows), group["rows"].combine_chunks().value_lengths().to_numpy())
+        text = (message << 16 | np.where(target, ~rows, rows))[some]
+        first = np.flatnonzero(np.diff(text, prepend=-1))
+        sums = [np.add.reduceat(loss[some], first) if len(first) else loss[some] for loss in losses]
+        text = text[first]
+        return pa.Table.from_batches([messages(
+            {"block": group["block"].to_numpy()}, np.searchsorted(text >> 16, np.arange(group.num_rows + 1)), answer,
+            rows=(text & 0xFFFF).astype(np.int16), target_sum=sums[0], background_sum=sums[1])])
     return run
 
 
+def add_up(group: pa.Table) -> pa.Table:
+    """Adds all answers for a block to the sums that its task knew."""
+    is_own = pc.is_null(group["rows"])
+    own, added = group.filter(is_own), group.filter(pc.invert(is_own))
+    if own.num_rows != 1:
+        raise ValueError("the texts or their order changed between two readings: store them first")
+    texts, rows = flat(own["texts"]), flat(added["rows"])
+    sums = {name: flat(own[name]) + np.bincount(rows, weights=flat(added[name]), minlength=len(texts))
+            for name in ("target_sum", "background_sum")}
+    return pa.table({"text_key": texts, "n_tokens": flat(own["n_tokens"]), **sums})
+
+
 def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: str = "text", order: int = 2,
                              sent_words: int = SENT_WORDS, sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """Adds n_tokens, target_loss, background_loss and loss_difference, which is lower the closer a text is.
@@ -258,7 +291,7 @@ def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: s
     count as often as they occur. Without any target row the target model is the same for all words. `order` is 1 or 2.
     `sent_words` (2**20 at most) and `sent_pairs` bound what each task holds and have no effect on the scores. Columns
     of `docs` that have the names of added ones, or _text_key, are dropped; all others stay. `docs` is read four times,
-    so store it first if it is costly to compute.
+    so store it first if it is costly to compute or may come in another order.
     """
     added = ["n_tokens", "target_loss", "background_loss", "loss_difference"]
     docs = docs.drop(*added, "_text_key")
@@ -275,15 +308,16 @@ def cross_entropy_difference(docs: DataFrame, target_column: str, text_column: s
     sizes = tuple(float((total[c] or 0) + max(total["words"], 1)) for c in ("n", "n_target"))
     known = Known(most_frequent(words, min(sent_words, 2**20)).select("key", *numbers).toArrow())
     frequent = Known(most_frequent(counts.where("is_pair"), sent_pairs).select("key").toArrow())
-    pairs = Known(source.mapInArrow(count_known_pairs(frequent, order), "key long, n long, n_target long")
-                  .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow())
-    buckets = (total["n"] or 0) // BUCKET_PAIRS + 1
-    sums = (source.mapInArrow(add_known(known, pairs, sizes, buckets, order), SENT).groupBy("kind", "bucket")
-            .applyInArrow(count_rest(known, sizes), "text_key long, copies long, n_tokens long, target_sum double, "
-                                                    "background_sum double"))
+    pairs = Known(keep_only_result(
+        source.mapInArrow(count_known_pairs(frequent, order), "key long, n long, n_target long")
+        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "pairs").toArrow())
+    buckets = max(BUCKETS, (total["n"] or 0) // BUCKET_PAIRS)
+    sums = (source.mapInArrow(add_known(known, pairs, sizes, buckets, order), SENT)
+            .groupBy("kind", "bucket").applyInArrow(count_rest(known, sizes), f"block long, rows array<short>, {SUMMED}")
+            .groupBy("block").applyInArrow(add_up, "text_key long, n_tokens long, target_sum double, background_sum double"))
     # Equal texts have equal losses, so the sums over all copies give the means of each.
     scores = sums.groupBy("text_key").agg(
-        F.expr("sum(n_tokens) div sum(copies)").alias("n_tokens"),
+        F.expr("sum(n_tokens) div count(*)").alias("n_tokens"),
         F.try_divide(F.sum("target_sum"), F.sum("n_tokens")).alias("target_loss"),
         F.try_divide(F.sum("background_sum"), F.sum("n_tokens")).alias("background_loss"))
     scores = keep_only_result(scores.withColumnRenamed("text_key", "_text_key"), "scores")
@@ -295,6 +329,7 @@ def resemblance_to_good_documents(spark, root: str) -> DataFrame:
     """How much closer each stored document is to those labelled as good than to the whole corpus, by word pairs."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").join(good, "doc_id", "left")
-    # Stored, so that the join moves the texts once and not for every reading.
-    return cross_entropy_difference(keep_only_result(docs, "marked"), "target", order=2).drop("text", "target")
+    # Stored, so that its size is known: where it is small, the join leaves the texts in place.
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").join(
+        keep_only_result(good, "good"), "doc_id", "left")
+    return cross_entropy_difference(docs, "target", order=2).drop("text", "target")

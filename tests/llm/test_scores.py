@@ -5,9 +5,13 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from callscope.llm import language_model
 from callscope.llm.language_model import cross_entropy_difference, resemblance_to_good_documents
 from callscope.llm.quality import base_failed, judge_quality
 from callscope.llm.secrets import covered_by_words, find_candidates, find_secrets
@@ -95,6 +99,26 @@ def test_losses_match_brute_force(spark, order):
                 assert value == (expected[r.doc_id, kind] and pytest.approx(expected[r.doc_id, kind], rel=1e-5))
 
 
+def test_counting_gives_one_answer_for_each_block_and_bucket():
+    """Not one for each text and bucket: those would grow faster than the corpus."""
+    rng = np.random.default_rng(3)
+    word, row = rng.integers(1, 500, 6000), np.sort(rng.integers(0, 1000, 6000))
+    target = np.arange(1000) % 3 == 0
+    block = language_model.Block(np.zeros_like(word), word, row, np.arange(1000), target)
+    sent = pa.Table.from_batches([language_model.send(block, name, language_model.CONTEXTS, word > 0, word, 8)
+                                  for name in (1, 2)])
+    count, sums = language_model.count_rest(None, (1.0, 1.0)), np.zeros((2, 1000))
+    for bucket in range(8):
+        answers = count(sent.filter(pc.equal(sent["bucket"], bucket)))
+        assert answers["block"].to_pylist() == [1, 2]
+        for answer in answers.to_pylist():
+            np.add.at(sums[0], answer["rows"], answer["target_sum"])
+            np.add.at(sums[1], answer["rows"], answer["background_sum"])
+    for got, own in zip(sums, (target[row], np.ones(6000))):
+        n = 2 * np.bincount(word, weights=own)
+        assert got == pytest.approx(2 * np.bincount(row, weights=np.log(n[word] + 20), minlength=1000))
+
+
 def test_scores_of_odd_rows(spark):
     docs, rows = documents(spark)
     got = {r.doc_id: r for r in cross_entropy_difference(docs.withColumn("t", F.lit(None)), "t").collect()}
